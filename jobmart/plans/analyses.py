@@ -25,11 +25,13 @@ from jobmart.functions import (
 )
 from jobmart.operators import share_of_total, top_k, top_n_per_group
 
-COUNT = F.count(F.lit(1)).cast("bigint")
+def _rows() -> Column:
+    """Row count as bigint."""
+    return F.count(F.lit(1)).cast("bigint")
 
 
 def _count_by(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-    return df.groupBy(*keys).agg(COUNT.alias(name))
+    return df.groupBy(*keys).agg(_rows().alias(name))
 
 
 def top_titles_by_industry(job_industries: DataFrame, n: int = 10) -> DataFrame:
@@ -64,7 +66,7 @@ def top_salaries_by_industry(
         yearly_salaries(postings), "job_id"
     )
     groups = pairs.groupBy("industry_id", "title").agg(
-        F.sum(to_micros("max_salary")).alias("_sum"), COUNT.alias("_n")
+        F.sum(to_micros("max_salary")).alias("_sum"), _rows().alias("_n")
     )
     ranked = top_n_per_group(
         groups.withColumn("_mean", mean_double("_sum", "_n")),
@@ -78,7 +80,7 @@ def top_salaries_by_industry(
 
 
 def _size_shares(df: DataFrame, size: Column, with_order: bool) -> DataFrame:
-    groups = df.groupBy(size.alias("company_size")).agg(COUNT.alias("nb_offres"))
+    groups = df.groupBy(size.alias("company_size")).agg(_rows().alias("nb_offres"))
     shares = share_of_total(groups, "nb_offres")
     cols = [size_label("company_size").alias("company_size_label"), "nb_offres", "pourcentage"]
     if with_order:
@@ -117,7 +119,7 @@ def postings_by_work_type(postings: DataFrame, keep_missing: bool = False) -> Da
     """
     rows = postings if keep_missing else postings.filter(non_blank("formatted_work_type"))
     groups = rows.groupBy(F.col("formatted_work_type").alias("type_emploi")).agg(
-        COUNT.alias("nb_offres")
+        _rows().alias("nb_offres")
     )
     return share_of_total(groups, "nb_offres").orderBy(
         F.desc("nb_offres"), F.asc_nulls_last("type_emploi")
@@ -202,7 +204,7 @@ def postings_by_company(postings: DataFrame, k: int = 20) -> DataFrame:
         .agg(
             F.max("company_name").alias("company_name"),
             F.max("company_size_label").alias("company_size_label"),
-            COUNT.alias("nb_offres"),
+            _rows().alias("nb_offres"),
         )
     )
     return top_k(groups, [F.desc("nb_offres"), F.asc("company_id")], k)
@@ -212,7 +214,7 @@ def salary_by_company_size(postings: DataFrame) -> DataFrame:
     """Mean yearly salary bounds per company size label (NULL size is unknown)."""
     yearly = postings.filter(F.col("pay_period") == F.lit("YEARLY"))
     groups = yearly.groupBy("company_size_label").agg(
-        COUNT.alias("nb_offres"),
+        _rows().alias("nb_offres"),
         F.sum(to_micros("min_salary")).alias("_smin"),
         F.count("min_salary").alias("_nmin"),
         F.sum(to_micros("max_salary")).alias("_smax"),
@@ -237,7 +239,7 @@ def skill_pairs(job_skills: DataFrame, k: int = 20) -> DataFrame:
     sets = job_skills.groupBy("job_id").agg(
         F.array_sort(F.collect_set("skill_abr")).alias("skills")
     )
-    weighted = sets.groupBy("skills").agg(COUNT.alias("jobs"))
+    weighted = sets.groupBy("skills").agg(_rows().alias("jobs"))
     pairs = F.flatten(
         F.transform(
             "skills",
@@ -265,7 +267,7 @@ def salary_percentiles_by_industry(job_industries: DataFrame, postings: DataFram
     pairs = job_industries.select("job_id", "industry_id").join(
         yearly_salaries(postings), "job_id"
     )
-    freq = pairs.groupBy("industry_id", "max_salary").agg(COUNT.alias("_c"))
+    freq = pairs.groupBy("industry_id", "max_salary").agg(_rows().alias("_c"))
     by_value = Window.partitionBy("industry_id").orderBy("max_salary")
     whole = Window.partitionBy("industry_id")
     ranked = freq.select(
@@ -296,6 +298,6 @@ def company_id_repair_audit(bronze_postings: DataFrame, companies: DataFrame) ->
     joined = rows.join(ids, rows["_rid"] == ids["_cid"], "left")
     return (
         joined.groupBy("id_format")
-        .agg(COUNT.alias("nb_lignes"), F.count_if(F.col("_hit")).cast("bigint").alias("nb_matched"))
+        .agg(_rows().alias("nb_lignes"), F.count_if(F.col("_hit")).cast("bigint").alias("nb_matched"))
         .orderBy("id_format")
     )
