@@ -9,14 +9,25 @@ session's warehouse folder and return the resulting table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobmart.plans import analyses as A
+from jobmart.plans import approx as X
+from jobmart.plans import dashboard as D
+from jobmart.plans import merge as M
 from jobmart.plans import quality as Q
+from jobmart.plans import refresh as R
+from jobmart.plans import silver as S
 from jobmart.plans.layers import SourceLayers
 from jobmart.schemas import SOURCE_NAMES, SOURCES
 from jobmart.sources import loads
 from jobmart.sources import raw as raw_sources
+from jobmart.sources.tables import warehouse_root
+from jobmart.streaming.accounting import stream_load_accounting as streaming_accounting
+from jobmart.streaming.postings import stream_clean_postings
+from jobmart.streaming.postings import stream_postings_by_industry as streaming_shares
 
 DEFAULT_INDUSTRY = "4"
 
@@ -98,9 +109,7 @@ silver_company_specialities = _silver("company_specialities")
 
 def silver_job_postings_keep_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean postings where missing views or applies count as zero."""
-    from jobmart.plans.silver import silver_job_postings as build
-
-    return build(layers(spark, source_dir).bronze("job_postings"), keep_null_counts=True)
+    return S.silver_job_postings(layers(spark, source_dir).bronze("job_postings"), keep_null_counts=True)
 
 
 def silver_job_postings_named(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -345,3 +354,89 @@ def check_join_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failing-row counts of every row-level rule, per table and layer."""
     return Q.quality_report(layers(spark, source_dir))
+
+
+# Approximate analyses.
+
+
+def approx_companies_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated published companies per country."""
+    return X.approx_companies_by_country(layers(spark, source_dir).gold("companies"))
+
+
+def approx_salary_percentiles_by_industry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quartiles of yearly maximum salary per posting industry."""
+    L = layers(spark, source_dir)
+    return X.approx_salary_percentiles_by_industry(L.silver("job_industries"), L.silver("job_postings"))
+
+
+def approx_top_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximately the twenty most-posted clean titles."""
+    return X.approx_top_titles(layers(spark, source_dir).silver("job_postings"))
+
+
+# Table maintenance: refreshes, upserts and streams. They write under the
+# session's warehouse folder (``tables.warehouse_root``).
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a stateful job, under the warehouse root."""
+    return f"{warehouse_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild all bronze, silver and gold tables and report their row counts."""
+    return R.full_refresh(spark, source_dir, warehouse_root(spark))
+
+
+def postings_refresh_named(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the postings-only tables and report their row counts."""
+    return R.postings_refresh_named(spark, source_dir, warehouse_root(spark))
+
+
+def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nine dashboard answers in one batch."""
+    return D.dashboard_refresh(layers(spark, source_dir))
+
+
+def _backfill(spark: SparkSession, source_dir: str, spec, name: str, n_batches: int = 4) -> DataFrame:
+    store = M.VersionStore(spark, run_folder(spark, name), spec)
+    raw = raw_sources.read_source(spark, source_dir, spec.source)
+    return M.backfill(store, raw, n_batches)
+
+
+def merge_posting_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean postings built by upserting the postings in consecutive batches."""
+    return _backfill(spark, source_dir, M.POSTINGS, "merge_posting_versions")
+
+
+def merge_company_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest valid headcount per company built by upserting snapshots in batches."""
+    return _backfill(spark, source_dir, M.COMPANY_SNAPSHOTS, "merge_company_snapshots")
+
+
+def merge_company_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean companies built by upserting company records in batches."""
+    return _backfill(spark, source_dir, M.COMPANY_RECORDS, "merge_company_records")
+
+
+def stream_job_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean postings maintained by a stream over the posting files."""
+    path = raw_sources.stream_source_path(source_dir, "job_postings")
+    return stream_clean_postings(spark, path, run_folder(spark, "stream_job_postings")).table()
+
+
+def stream_load_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows parsed, loaded and rejected per source, from eight streams."""
+    paths = {n: raw_sources.stream_source_path(source_dir, n) for n in SOURCE_NAMES}
+    return streaming_accounting(spark, paths, run_folder(spark, "stream_load_accounting"))
+
+
+def stream_postings_by_industry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of job-industry pairs per industry, from streams of postings and industries."""
+    return streaming_shares(
+        spark,
+        raw_sources.stream_source_path(source_dir, "job_postings"),
+        raw_sources.stream_source_path(source_dir, "job_industries"),
+        run_folder(spark, "stream_postings_by_industry"),
+    )

@@ -3,8 +3,8 @@
 A source may be a Parquet table of text columns (how the raw extracts are
 delivered here), a directory of CSV files or a directory of JSON files that
 each hold one root array. All three give the same thing: the source's fields
-as text under its raw names, bound by position for CSV and Parquet and by key
-for JSON. Conversion to types happens afterwards, in ``sources.loads``.
+as text under its raw names, bound by position for CSV and by name for
+Parquet and JSON. Conversion to types happens afterwards, in ``sources.loads``.
 """
 
 from __future__ import annotations
@@ -22,6 +22,16 @@ def source_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{fmt}"
 
 
+def stream_source_path(base: str, name: str) -> str:
+    """Path pattern for streaming one source table under ``base``.
+
+    The streaming file source watches a directory or a glob, not a single
+    file; the glob below matches exactly ``{name}.parquet``, whether that is
+    one file or a directory of part files.
+    """
+    return f"{base.rstrip('/')}/{name}[.]parquet"
+
+
 def read_text_table(spark: SparkSession, path: str, source: Source) -> DataFrame:
     """A Parquet table of text fields under the source's raw column names.
 
