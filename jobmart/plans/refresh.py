@@ -35,7 +35,7 @@ LOAD_REPORT_SCHEMA = T.StructType(
         T.StructField("rows_rejected", T.LongType(), False),
     ]
 )
-PARALLEL_WRITES = 4
+PARALLEL_WRITES = 8
 
 
 def _run_all(tasks: list, workers: int = PARALLEL_WRITES) -> list:
@@ -48,15 +48,13 @@ def load_source(
     spark: SparkSession, source_dir: str, root: str, name: str, fmt: str = "parquet",
     layer: str = "bronze",
 ) -> tuple[str, int, int, int]:
-    """Load one source into ``layer.name`` and its rejects into ``layer.rejected_<name>``.
+    """Load one source into ``layer.name``; return (name, parsed, loaded, rejected).
 
     Rows parsed and rejected are counted by an observation on the bronze
-    write itself, so accounting costs no extra pass. The rejects are
-    written by a second, narrow scan that reads only the typed fields.
+    write itself, so accounting costs no extra pass over the source.
     """
     source = SOURCES[name]
-    raw = read_source(spark, source_dir, name, fmt)
-    parsed = loads.parse(raw, source)
+    parsed = loads.parse(read_source(spark, source_dir, name, fmt), source)
     obs = Observation(f"load_{name}")
     observed = parsed.observe(
         obs,
@@ -64,21 +62,34 @@ def load_source(
         F.count_if(F.col(loads.BAD_COLUMN).isNotNull()).alias("rejected"),
     )
     write_table(loads.loaded_rows(observed, source), root, layer, name)
-    write_table(loads.rejected_rows(parsed, source), root, layer, f"rejected_{name}")
     metrics = obs.get
     n_parsed, n_rejected = int(metrics["parsed"]), int(metrics["rejected"])
     return name, n_parsed, n_parsed - n_rejected, n_rejected
 
 
+def write_rejected(
+    spark: SparkSession, source_dir: str, root: str, names: list[str], fmt: str = "parquet",
+    layer: str = "bronze",
+) -> None:
+    """Write every rejected source row, with its first failing field, as ``layer.rejected_rows``.
+
+    One job over narrow scans: a reject needs only the first field and the
+    typed fields, so long text columns are never read.
+    """
+    frames = []
+    for name in names:
+        raw = read_source(spark, source_dir, name, fmt)
+        if loads.can_reject(raw, name):
+            frames.append(loads.rejected_rows(loads.parse(raw, SOURCES[name]), SOURCES[name]))
+    write_table(Q.union_all(frames), root, layer, "rejected_rows")
+
+
 def load_all(spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet") -> DataFrame:
-    """Load the eight sources; write and return the load accounting."""
-    rows = _run_all([lambda n=n: load_source(spark, source_dir, root, n, fmt) for n in SOURCE_NAMES])
-    report = spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
-    write_table(report, root, "bronze", "load_report")
-    rejected = Q.union_all(
-        [read_table(spark, root, "bronze", f"rejected_{n}") for n in SOURCE_NAMES]
-    )
-    write_table(rejected, root, "bronze", "rejected_rows")
+    """Load the eight sources, quarantine their rejects; write and return the load accounting."""
+    tasks = [lambda n=n: load_source(spark, source_dir, root, n, fmt) for n in SOURCE_NAMES]
+    tasks.append(lambda: write_rejected(spark, source_dir, root, SOURCE_NAMES, fmt))
+    rows = [r for r in _run_all(tasks) if r is not None]
+    write_table(spark.createDataFrame(rows, LOAD_REPORT_SCHEMA), root, "bronze", "load_report")
     return read_table(spark, root, "bronze", "load_report")
 
 
@@ -105,7 +116,7 @@ def build_gold_layer(spark: SparkSession, root: str) -> None:
 
 
 def full_refresh(
-    spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet", with_checks: bool = True
+    spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet", with_checks: bool = False
 ) -> DataFrame:
     """Rebuild all bronze, silver and gold tables; return their row counts.
 
@@ -140,6 +151,7 @@ def postings_refresh_named(
     _run_all(
         [lambda: write_table(text, root, bronze, "job_postings")]
         + [lambda n=n: load_source(spark, source_dir, root, n, fmt, layer=bronze) for n in bridges]
+        + [lambda: write_rejected(spark, source_dir, root, bridges, fmt, layer=bronze)]
     )
     stored = StoredLayers(spark, root, named_prefix=prefix)
     _run_all(

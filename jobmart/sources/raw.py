@@ -47,9 +47,9 @@ def read_csv_files(spark: SparkSession, path: str, source: Source, strict: bool
 
     Quoted fields may hold commas, doubled quotes and newlines, so records
     are parsed in multi-line mode (each file is then one split: land large
-    extracts as many files). In tolerant mode a record with a wrong number
-    of fields keeps its text in ``_corrupt_record``; in strict mode it fails
-    the read.
+    extracts as many files). A record with too few or too many fields is
+    malformed: in tolerant mode the reader keeps its text in
+    ``_corrupt_record``; in strict mode it fails the job.
     """
     schema = source.text_schema()
     if not strict:
@@ -64,6 +64,7 @@ def read_csv_files(spark: SparkSession, path: str, source: Source, strict: bool
     )
     if not strict:
         reader = reader.option("columnNameOfCorruptRecord", CORRUPT)
+        return _with_corrupt(reader.csv(path), source)
     return reader.csv(path)
 
 
@@ -75,13 +76,24 @@ def read_json_files(spark: SparkSession, path: str, source: Source) -> DataFrame
     yields one row with its text in ``_corrupt_record``.
     """
     schema = source.text_schema().add(T.StructField(CORRUPT, T.StringType(), True))
-    return (
+    df = (
         spark.read.schema(schema)
         .option("multiLine", True)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .json(path)
     )
+    return _with_corrupt(df, source)
+
+
+def _with_corrupt(df: DataFrame, source: Source) -> DataFrame:
+    """Expose the reader's corrupt-record text through an expression that also
+    reads the first field: Spark refuses a file scan whose only column is the
+    corrupt-record column, which a count of rejects would otherwise be."""
+    first = source.raw_column_names[0]
+    anchor = F.substring(F.coalesce(F.col(first), F.lit("")), 1, 0)
+    corrupt = F.when(F.col(CORRUPT).isNotNull(), F.concat(F.col(CORRUPT), anchor))
+    return df.select(*source.raw_column_names, corrupt.alias(CORRUPT))
 
 
 def read_source(
