@@ -20,11 +20,11 @@ from jobmart.plans import merge as M
 from jobmart.plans import quality as Q
 from jobmart.plans import refresh as R
 from jobmart.plans import silver as S
-from jobmart.plans.layers import SourceLayers
+from jobmart.plans.layers import SourceLayers, StoredLayers
 from jobmart.schemas import SOURCE_NAMES, SOURCES
 from jobmart.sources import loads
 from jobmart.sources import raw as raw_sources
-from jobmart.sources.tables import warehouse_root
+from jobmart.sources.tables import built_from, warehouse_root
 from jobmart.streaming.accounting import stream_load_accounting as streaming_accounting
 from jobmart.streaming.postings import stream_clean_postings
 from jobmart.streaming.postings import stream_postings_by_industry as streaming_shares
@@ -33,7 +33,15 @@ DEFAULT_INDUSTRY = "4"
 
 
 def layers(spark: SparkSession, source_dir: str) -> SourceLayers:
-    return SourceLayers(spark, source_dir)
+    """The layers over ``source_dir``: read from the warehouse tables when a
+    refresh built them from exactly these source files with these
+    definitions, otherwise computed from the sources."""
+    root = warehouse_root(spark)
+    from_sources = SourceLayers(spark, source_dir)
+    if not built_from(spark, root, R.MAIN_MANIFEST, source_dir, SOURCE_NAMES):
+        return from_sources
+    named = None if built_from(spark, root, R.NAMED_MANIFEST, source_dir, R.NAMED_SOURCES) else from_sources
+    return StoredLayers(spark, root, source_dir, named=named)
 
 
 # Loads (bronze).

@@ -71,12 +71,22 @@ class SourceLayers:
 
 
 class StoredLayers(SourceLayers):
-    """Layers read back from tables written under ``root``."""
+    """Layers read back from tables written under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, named_prefix: str = "postings_"):
-        super().__init__(spark, base=root)
+    Raw sources still come from ``source_dir``. ``named`` supplies the
+    postings-only layers when they have not been written (for instance a
+    ``SourceLayers`` over the same sources); otherwise they are read from the
+    tables under ``named_prefix``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, source_dir: str | None = None,
+        named_prefix: str = "postings_", named: SourceLayers | None = None,
+    ):
+        super().__init__(spark, base=source_dir or root)
         self.root = root
         self.named_prefix = named_prefix
+        self.named = named
 
     def bronze(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, "bronze", name)
@@ -88,12 +98,18 @@ class StoredLayers(SourceLayers):
         return read_table(self.spark, self.root, "gold", name)
 
     def bronze_postings_text(self) -> DataFrame:
+        if self.named is not None:
+            return self.named.bronze_postings_text()
         return read_table(self.spark, self.root, self.named_prefix + "bronze", "job_postings")
 
     def silver_named(self, name: str) -> DataFrame:
+        if self.named is not None:
+            return self.named.silver_named(name)
         return read_table(self.spark, self.root, self.named_prefix + "silver", name)
 
     def gold_named(self, name: str) -> DataFrame:
+        if self.named is not None:
+            return self.named.gold_named(name)
         return read_table(self.spark, self.root, self.named_prefix + "gold", name)
 
 

@@ -24,9 +24,12 @@ from jobmart.plans.layers import StoredLayers, build_gold, build_gold_named
 from jobmart.schemas import JOB_POSTINGS_TEXT, SOURCE_NAMES, SOURCES
 from jobmart.sources import loads
 from jobmart.sources.raw import read_source
-from jobmart.sources.tables import read_table, write_table
+from jobmart.sources.tables import mark_building, mark_ready, read_table, write_table
 
 NAMED_PREFIX = "postings_"
+MAIN_MANIFEST = "_manifest_layers.json"
+NAMED_MANIFEST = "_manifest_postings.json"
+NAMED_SOURCES = ["job_postings", "benefits", "job_skills", "job_industries"]
 LOAD_REPORT_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType(), False),
@@ -95,7 +98,7 @@ def load_all(spark: SparkSession, source_dir: str, root: str, fmt: str = "parque
 
 def build_silver(spark: SparkSession, root: str) -> None:
     """Silver tables from the written bronze tables."""
-    stored = StoredLayers(spark, root)
+    stored = StoredLayers(spark, root, root)
     _run_all(
         [
             lambda n=n: write_table(S.SILVER_BUILDERS[n](stored.bronze(n)), root, "silver", n)
@@ -106,7 +109,7 @@ def build_silver(spark: SparkSession, root: str) -> None:
 
 def build_gold_layer(spark: SparkSession, root: str) -> None:
     """Gold tables from silver, then the two wide tables from gold."""
-    stored = StoredLayers(spark, root)
+    stored = StoredLayers(spark, root, root)
     first = ["job_postings", "companies", "job_skills", "job_industries"]
     _run_all([lambda n=n: write_table(build_gold(stored, n), root, "gold", n) for n in first])
     second = ["benefits", "employee_counts", "company_industries", "company_specialities"]
@@ -123,12 +126,15 @@ def full_refresh(
     With ``with_checks`` the quality report over the written bronze and
     silver tables is written as ``checks.quality_report``.
     """
+    mark_building(spark, root, MAIN_MANIFEST)
     load_all(spark, source_dir, root, fmt)
     build_silver(spark, root)
     build_gold_layer(spark, root)
-    stored = StoredLayers(spark, root)
+    stored = StoredLayers(spark, root, source_dir)
     if with_checks:
         write_table(Q.quality_report(stored), root, "checks", "quality_report")
+    if fmt == "parquet":
+        mark_ready(spark, root, MAIN_MANIFEST, source_dir, SOURCE_NAMES)
     return Q.check_volumes(stored)
 
 
@@ -142,6 +148,8 @@ def postings_refresh_named(
     place.
     """
     bronze, silver, gold = prefix + "bronze", prefix + "silver", prefix + "gold"
+    manifest = f"_manifest_{prefix.rstrip('_')}.json"
+    mark_building(spark, root, manifest)
     text = loads.load_strict_text(
         read_source(spark, source_dir, "job_postings", fmt, strict=True), JOB_POSTINGS_TEXT
     )
@@ -153,7 +161,7 @@ def postings_refresh_named(
         + [lambda n=n: load_source(spark, source_dir, root, n, fmt, layer=bronze) for n in bridges]
         + [lambda: write_rejected(spark, source_dir, root, bridges, fmt, layer=bronze)]
     )
-    stored = StoredLayers(spark, root, named_prefix=prefix)
+    stored = StoredLayers(spark, root, source_dir, named_prefix=prefix)
     _run_all(
         [lambda: write_table(S.silver_job_postings_named(stored.bronze_postings_text()), root, silver, "job_postings")]
         + [
@@ -166,6 +174,8 @@ def postings_refresh_named(
     names = ["job_postings", "benefits", "job_skills", "job_industries"]
     _run_all([lambda n=n: write_table(build_gold_named(stored, n), root, gold, n) for n in names])
     write_table(build_gold_named(stored, "job_postings_full"), root, gold, "job_postings_full")
+    if fmt == "parquet":
+        mark_ready(spark, root, manifest, source_dir, NAMED_SOURCES)
     frames = []
     for n in names:
         for layer_name, layer in (("bronze", bronze), ("silver", silver), ("gold", gold)):

@@ -8,6 +8,11 @@ it from the session.
 
 from __future__ import annotations
 
+import hashlib
+import json
+from functools import cache
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 ROOT_CONF = "jobmart.warehouse.dir"
@@ -54,3 +59,102 @@ def write_table(df: DataFrame, root: str, layer: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, layer, name))
+
+
+# Manifest of a refresh: which sources (and which version of this library's
+# definitions) the layer tables under a root were built from. Readers serve
+# from the written tables only while the manifest still matches.
+
+SERVE_CONF = "jobmart.serve.from.warehouse"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def source_fingerprint(spark: SparkSession, source_dir: str, names: list[str], suffix: str = ".parquet") -> list:
+    """(name, file, size, modification time) of every file of the named sources.
+
+    File-system metadata only; no file is opened.
+    """
+    out = []
+    for name in names:
+        p, fs = _fs(spark, f"{source_dir.rstrip('/')}/{name}{suffix}")
+        if not fs.exists(p):
+            out.append([name, None, None, None])
+            continue
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            st = files.next()
+            out.append([name, st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())])
+    return sorted(out, key=lambda r: (r[0], r[1] or ""))
+
+
+@cache
+def definitions_fingerprint() -> str:
+    """Hash of this library's code, so tables built by other definitions are never served."""
+    root = Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for f in sorted(root.rglob("*")):
+        if f.suffix in (".py", ".sql") and "__pycache__" not in f.parts:
+            digest.update(str(f.relative_to(root)).encode())
+            digest.update(f.read_bytes())
+    return digest.hexdigest()
+
+
+def write_manifest(spark: SparkSession, root: str, name: str, payload: dict) -> None:
+    """Replace the small manifest file ``{root}/{name}``."""
+    p, fs = _fs(spark, f"{root.rstrip('/')}/{name}")
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(json.dumps(payload).encode()))
+    finally:
+        out.close()
+
+
+def read_manifest(spark: SparkSession, root: str, name: str) -> dict | None:
+    p, fs = _fs(spark, f"{root.rstrip('/')}/{name}")
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        reader = spark.sparkContext._jvm.java.io.BufferedReader(
+            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        text = "".join(iter(reader.readLine, None))
+    finally:
+        stream.close()
+    return json.loads(text)
+
+
+def built_from(spark: SparkSession, root: str, name: str, source_dir: str, sources: list[str]) -> bool:
+    """Whether the tables under ``root`` were built from these sources by these definitions."""
+    if spark.conf.get(SERVE_CONF, "true").lower() != "true":
+        return False
+    manifest = read_manifest(spark, root, name)
+    return (
+        manifest is not None
+        and manifest.get("state") == "ready"
+        and manifest.get("definitions") == definitions_fingerprint()
+        and manifest.get("sources") == source_fingerprint(spark, source_dir, sources)
+    )
+
+
+def mark_building(spark: SparkSession, root: str, name: str) -> None:
+    write_manifest(spark, root, name, {"state": "building"})
+
+
+def mark_ready(spark: SparkSession, root: str, name: str, source_dir: str, sources: list[str]) -> None:
+    write_manifest(
+        spark,
+        root,
+        name,
+        {
+            "state": "ready",
+            "source_dir": source_dir,
+            "definitions": definitions_fingerprint(),
+            "sources": source_fingerprint(spark, source_dir, sources),
+        },
+    )
