@@ -448,3 +448,21 @@ def stream_postings_by_industry(spark: SparkSession, source_dir: str) -> DataFra
         raw_sources.stream_source_path(source_dir, "job_industries"),
         run_folder(spark, "stream_postings_by_industry"),
     )
+
+
+# Further analyses of the clean postings.
+
+
+def postings_by_experience_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of clean postings per experience level."""
+    return A.postings_by_experience_level(layers(spark, source_dir).silver("job_postings"))
+
+
+def remote_share_by_work_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean postings per work type and the percent that allow remote work."""
+    return A.remote_share_by_work_type(layers(spark, source_dir).silver("job_postings"))
+
+
+def top_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty locations with the most clean postings."""
+    return A.top_locations(layers(spark, source_dir).silver("job_postings"))

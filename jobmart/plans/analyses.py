@@ -19,6 +19,7 @@ from jobmart.functions import (
     mean_double,
     mean_half_up,
     non_blank,
+    percent_half_up,
     repair_id,
     size_label,
     to_micros,
@@ -301,3 +302,32 @@ def company_id_repair_audit(bronze_postings: DataFrame, companies: DataFrame) ->
         .agg(_rows().alias("nb_lignes"), F.count_if(F.col("_hit")).cast("bigint").alias("nb_matched"))
         .orderBy("id_format")
     )
+
+
+def postings_by_experience_level(postings: DataFrame) -> DataFrame:
+    """Share of clean postings per experience level, missing levels left out, largest first."""
+    rows = postings.filter(non_blank("formatted_experience_level"))
+    groups = rows.groupBy("formatted_experience_level").agg(_rows().alias("nb_offres"))
+    return share_of_total(groups, "nb_offres").orderBy(
+        F.desc("nb_offres"), F.asc("formatted_experience_level")
+    )
+
+
+def remote_share_by_work_type(postings: DataFrame) -> DataFrame:
+    """Per non-blank work type: clean postings and the percent allowing remote work."""
+    groups = (
+        postings.filter(non_blank("formatted_work_type"))
+        .groupBy(F.col("formatted_work_type").alias("type_emploi"))
+        .agg(
+            _rows().alias("nb_offres"),
+            F.count_if(F.col("remote_allowed")).cast("bigint").alias("nb_remote"),
+        )
+    )
+    return groups.withColumn("pourcentage_remote", percent_half_up("nb_remote", "nb_offres")).orderBy(
+        F.desc("nb_offres"), F.asc("type_emploi")
+    )
+
+
+def top_locations(postings: DataFrame, k: int = 20) -> DataFrame:
+    """The locations with the most clean postings."""
+    return _top_values(postings, "location", "nb_offres", k)
