@@ -64,6 +64,34 @@ def share_of_total(df: DataFrame, count_col: str, name: str = "pourcentage") ->
     return df.withColumn(name, percent_half_up(F.col(count_col), total))
 
 
+NULL_KEY_BUCKETS = 1024
+
+
+def left_join_spreading_nulls(
+    fact: DataFrame, dim: DataFrame, key: str, spread_by: list[str], buckets: int = NULL_KEY_BUCKETS
+) -> DataFrame:
+    """``fact LEFT JOIN dim USING (key)``, with NULL-keyed fact rows spread over many tasks.
+
+    A NULL key never matches, yet a sort-merge join routes every such row to
+    the one task that owns hash(NULL); when unmatched rows are a large share
+    of the fact table, that task receives all of them. Joining on
+    ``(key, spread)``, where ``spread`` is 0 for a present key and a hash
+    bucket of ``spread_by`` for a missing one, leaves every match as it was
+    and spreads the missing-key rows over ``buckets`` partitions. The bucket
+    comes from the row's own values, not a random draw, so a retried task
+    routes each row exactly as before. ``spread_by`` should be unique in
+    ``fact`` (its key), so that repeated rows cannot gather in one bucket.
+    """
+    spread = "_spread"
+
+    def with_spread(df: DataFrame, cols: list[str]) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets))
+        return df.withColumn(spread, F.when(F.col(key).isNull(), bucket).otherwise(F.lit(0)))
+
+    joined = with_spread(fact, spread_by).join(with_spread(dim, [key]), [key, spread], "left")
+    return joined.drop(spread)
+
+
 def project(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*[col(n) for n in names])
 

@@ -291,15 +291,23 @@ def salary_percentiles_by_industry(job_industries: DataFrame, postings: DataFram
 
 
 def company_id_repair_audit(bronze_postings: DataFrame, companies: DataFrame) -> DataFrame:
-    """Raw posting company ids by format, and how many reach a company after repair."""
-    ids = companies.select(F.col("company_id").alias("_cid"), F.lit(True).alias("_hit"))
-    rows = bronze_postings.select(
+    """Raw posting company ids by format, and how many reach a company after repair.
+
+    Postings are counted per (format, repaired id) before the join, so
+    repeated ids and missing ids collapse on the map side and the join sees
+    one row per distinct id instead of one per posting.
+    """
+    ids = companies.select(F.col("company_id").alias("_rid"), F.lit(True).alias("_hit")).distinct()
+    per_id = bronze_postings.groupBy(
         id_format("company_id").alias("id_format"), repair_id("company_id").alias("_rid")
-    )
-    joined = rows.join(ids, rows["_rid"] == ids["_cid"], "left")
+    ).agg(_rows().alias("_n"))
+    joined = per_id.join(ids, "_rid", "left")
     return (
         joined.groupBy("id_format")
-        .agg(_rows().alias("nb_lignes"), F.count_if(F.col("_hit")).cast("bigint").alias("nb_matched"))
+        .agg(
+            F.sum("_n").cast("bigint").alias("nb_lignes"),
+            F.sum(F.when(F.col("_hit"), F.col("_n")).otherwise(F.lit(0))).cast("bigint").alias("nb_matched"),
+        )
         .orderBy("id_format")
     )
 

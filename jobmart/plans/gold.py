@@ -4,7 +4,9 @@ Every join is an equi-join on one text key whose parent side is unique by
 construction (one silver row per job or company). No side is forced to
 broadcast: companies grow with the data, so the planner (with adaptive
 execution) broadcasts a side only once its measured size is under the
-threshold and otherwise shuffles, splitting skewed partitions.
+threshold and otherwise shuffles, splitting skewed partitions. Postings
+without a known company (NULL ``company_id``) are spread over many tasks
+instead of all meeting in the task that owns the NULL key.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions import size_label
-from jobmart.operators import widen
+from jobmart.operators import left_join_spreading_nulls, widen
 
 GOLD_JOB_POSTINGS_COLUMNS = [
     "job_id", "company_id", "company_name", "company_size", "company_size_label", "title",
@@ -29,7 +31,7 @@ def gold_job_postings(postings: DataFrame, companies: DataFrame) -> DataFrame:
     dim = companies.select(
         "company_id", F.col("name").alias("company_name"), "company_size"
     )
-    joined = postings.join(dim, "company_id", "left")
+    joined = left_join_spreading_nulls(postings, dim, "company_id", spread_by=["job_id"])
     return joined.withColumn("company_size_label", size_label("company_size")).select(
         *GOLD_JOB_POSTINGS_COLUMNS
     )

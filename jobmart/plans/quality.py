@@ -193,14 +193,19 @@ def check_headcount_by_size(employee_counts: DataFrame) -> DataFrame:
 
 
 def check_join_coverage(bronze_postings, bronze_companies, silver_postings, silver_companies) -> DataFrame:
-    """Postings whose company id finds a company, before and after id repair."""
+    """Postings whose company id finds a company, before and after id repair.
+
+    Postings are counted per company id before the join, so a busy or
+    missing id is one row on the join's input, whatever its posting count.
+    """
 
     def coverage(layer: str, child: DataFrame, parent: DataFrame) -> DataFrame:
-        keys = parent.select(F.col("company_id").alias("_cid")).distinct().withColumn("_hit", F.lit(True))
-        joined = child.select("company_id").join(keys, F.col("company_id") == F.col("_cid"), "left")
+        keys = parent.select("company_id").distinct().withColumn("_hit", F.lit(True))
+        per_id = child.groupBy("company_id").agg(F.count(F.lit(1)).alias("_n"))
+        joined = per_id.join(keys, "company_id", "left")
         return joined.agg(
-            F.count(F.lit(1)).cast("bigint").alias("total_rows"),
-            F.count_if(F.col("_hit")).cast("bigint").alias("matched_rows"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
+            F.coalesce(F.sum(F.when(F.col("_hit"), F.col("_n"))), F.lit(0)).cast("bigint").alias("matched_rows"),
         ).select(F.lit(layer).alias("layer"), "total_rows", "matched_rows")
 
     return coverage("bronze", bronze_postings, bronze_companies).unionByName(
