@@ -38,6 +38,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return warehouse_root(spark) + "/_checkpoints"
 
 
+def stream_progress_path(spark: SparkSession, output_root: str) -> str:
+    """Progress folder, under the checkpoint folder, of the stream that writes ``output_root``.
+
+    Derived from the output folder, so a restarted stream that writes the
+    same output resumes from its own progress, and two streams writing
+    different outputs never share one.
+    """
+    tag = hashlib.sha1(output_root.rstrip("/").encode()).hexdigest()[:20]
+    return f"{checkpoint_root(spark)}/streams/{tag}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` write under the session's checkpoint folder."""
     sc = spark.sparkContext

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobmart.plans.quality import union_all
 from jobmart.schemas import SOURCE_NAMES, SOURCES
 from jobmart.sources import loads
+from jobmart.sources.tables import stream_progress_path
 
 
 def stream_load_accounting(
@@ -55,7 +56,7 @@ def stream_load_accounting(
     query = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(publish)
-        .option("checkpointLocation", f"{root}/_progress")
+        .option("checkpointLocation", stream_progress_path(spark, root))
         .trigger(availableNow=True)
         .start()
     )

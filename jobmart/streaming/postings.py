@@ -11,6 +11,7 @@ from jobmart.plans import gold as G
 from jobmart.plans import silver as S
 from jobmart.plans.merge import POSTINGS, StoreSpec, VersionStore, path_exists
 from jobmart.schemas import JOB_INDUSTRIES, JOB_POSTINGS, SOURCES
+from jobmart.sources.tables import stream_progress_path
 
 INDUSTRY_PAIRS = StoreSpec(
     source="job_industries",
@@ -49,7 +50,10 @@ def stream_clean_postings(
     """
     store = VersionStore(spark, f"{root}/postings", POSTINGS)
     stream = _stream(spark, postings_path, JOB_POSTINGS.text_schema(), files_per_trigger)
-    _run(stream.writeStream.foreachBatch(lambda df, bid: store.merge_raw(df, bid)), f"{root}/_progress")
+    _run(
+        stream.writeStream.foreachBatch(lambda df, bid: store.merge_raw(df, bid)),
+        stream_progress_path(spark, root),
+    )
     return store
 
 
@@ -93,7 +97,7 @@ def stream_postings_by_industry(
         )
         shares.write.mode("overwrite").parquet(result_path)
 
-    _run(postings.unionByName(pairs).writeStream.foreachBatch(apply), f"{root}/_progress")
+    _run(postings.unionByName(pairs).writeStream.foreachBatch(apply), stream_progress_path(spark, root))
     return spark.read.parquet(result_path).orderBy(F.desc("nb_offres"), F.asc("industry_id"))
 
 
