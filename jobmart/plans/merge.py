@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.operators import keep_first
@@ -50,6 +50,7 @@ class StoreSpec:
     order: list[str]  # SQL sort items making the choice total
     prepare: Callable[[DataFrame], DataFrame]  # rows eligible to be chosen
     publish: Callable[[DataFrame], DataFrame]  # chosen rows (with _key) -> clean rows
+    bucket_key: str | None = None  # SQL expression rows are bucketed by; the key if None
 
 
 POSTINGS = StoreSpec(
@@ -103,8 +104,13 @@ class VersionStore:
     def committed(self, batch_id: int) -> bool:
         return path_exists(self.spark, self._commit_path(batch_id))
 
+    def bucket_of(self, expression: str | None = None) -> Column:
+        """The bucket column of rows, from ``expression`` or the store's bucket key."""
+        by = expression or self.spec.bucket_key or self.spec.key
+        return F.expr(f"pmod(xxhash64({by}), {self.buckets})")
+
     def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.selectExpr(*self.columns, f"pmod(xxhash64({self.spec.key}), {self.buckets}) AS {BUCKET}")
+        return df.select(*self.columns, self.bucket_of().alias(BUCKET))
 
     def merge_raw(self, raw: DataFrame, batch_id: int) -> None:
         """Load a batch of raw text rows, quarantine its rejects and merge the rest."""
@@ -146,10 +152,21 @@ class VersionStore:
     def state(self) -> DataFrame:
         return self.spark.read.parquet(self.state_path).select(*self.columns)
 
-    def table(self) -> DataFrame:
-        """The clean table: the chosen rows, validated and normalised."""
-        chosen = self.state().selectExpr("*", f"{self.spec.key} AS {S.KEY}")
-        return self.spec.publish(chosen)
+    def table(self, buckets: DataFrame | None = None) -> DataFrame:
+        """The clean table: the chosen rows, validated and normalised.
+
+        With ``buckets`` (a frame with a ``_bucket`` column), only the rows
+        of those buckets; the state is partitioned by bucket, so the others
+        are not read. Empty before the first row has been merged.
+        """
+        if path_exists(self.spark, self.state_path):
+            state = self.spark.read.parquet(self.state_path)
+            if buckets is not None:
+                state = state.join(buckets.select(BUCKET).distinct(), BUCKET, "left_semi")
+            state = state.select(*self.columns)
+        else:
+            state = self.spark.createDataFrame([], SOURCES[self.spec.source].spark_schema())
+        return self.spec.publish(state.selectExpr("*", f"{self.spec.key} AS {S.KEY}"))
 
     def rejected(self) -> DataFrame:
         return self.spark.read.parquet(self.rejected_path)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobmart.plans import analyses as A
+from jobmart.operators import share_of_total
 from jobmart.plans import gold as G
 from jobmart.plans import silver as S
-from jobmart.plans.merge import POSTINGS, StoreSpec, VersionStore, path_exists
-from jobmart.schemas import JOB_INDUSTRIES, JOB_POSTINGS, SOURCES
+from jobmart.plans.merge import BUCKET, POSTINGS, StoreSpec, VersionStore
+from jobmart.schemas import JOB_INDUSTRIES, JOB_POSTINGS
 from jobmart.sources.tables import stream_progress_path
 
 INDUSTRY_PAIRS = StoreSpec(
@@ -19,6 +19,7 @@ INDUSTRY_PAIRS = StoreSpec(
     order=[S.asc("job_id"), S.asc("industry_id")],
     prepare=S.silver_job_industries,
     publish=lambda chosen: chosen.select("job_id", "industry_id"),
+    bucket_key="trim(job_id)",
 )
 
 
@@ -68,8 +69,14 @@ def stream_postings_by_industry(
 
     Both sources are read as one stream (each row tagged with its kind), so
     every micro-batch updates the clean postings and the clean pairs
-    together and then rewrites the share table: a pair counts only while
-    its job is among the clean postings.
+    together: a pair counts only while its job is among the clean postings.
+    Both stores bucket their rows by job, and pair counts are kept per
+    (bucket, industry). A micro-batch recounts only the buckets of the jobs
+    it carries, from the merged stores, and replaces those buckets' counts;
+    the shares are then summed from the counts, which hold at most one row
+    per bucket and industry. The work per batch thus follows the jobs the
+    batch touches, not everything seen so far, and recounting from the
+    stores makes a replayed batch give the same counts.
     """
     postings_store = VersionStore(spark, f"{root}/postings", POSTINGS)
     pairs_store = VersionStore(spark, f"{root}/pairs", INDUSTRY_PAIRS)
@@ -85,25 +92,53 @@ def stream_postings_by_industry(
         F.lit(None).cast(posting_type).alias("posting"),
         F.struct(*JOB_INDUSTRIES.names).alias("pair"),
     )
-    result_path = f"{root}/shares"
+    counts_path, result_path = f"{root}/industry_counts", f"{root}/shares"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        postings_store.merge_raw(batch.filter("kind = 'posting'").select("posting.*"), batch_id)
-        pairs_store.merge_raw(batch.filter("kind = 'pair'").select("pair.*"), batch_id)
+        posting_rows = batch.filter("kind = 'posting'").select("posting.*")
+        pair_rows = batch.filter("kind = 'pair'").select("pair.*")
+        postings_store.merge_raw(posting_rows, batch_id)
+        pairs_store.merge_raw(pair_rows, batch_id)
+        by_job = postings_store.bucket_of("trim(job_id)").alias(BUCKET)
+        touched = posting_rows.select(by_job).unionByName(pair_rows.select(by_job)).distinct()
+        recount_buckets(postings_store, pairs_store, touched, counts_path)
         batch.unpersist()
-        shares = A.postings_by_industry(
-            G.gold_job_industries(_table_or_empty(pairs_store), _table_or_empty(postings_store))
-        )
-        shares.write.mode("overwrite").parquet(result_path)
+        shares_from_counts(spark.read.parquet(counts_path)).write.mode("overwrite").parquet(result_path)
 
     _run(postings.unionByName(pairs).writeStream.foreachBatch(apply), stream_progress_path(spark, root))
     return spark.read.parquet(result_path).orderBy(F.desc("nb_offres"), F.asc("industry_id"))
 
 
-def _table_or_empty(store: VersionStore) -> DataFrame:
-    """The store's clean table, or an empty one before its first row arrives."""
-    if path_exists(store.spark, store.state_path):
-        return store.table()
-    schema = SOURCES[store.spec.source].spark_schema().add(S.KEY, T.StringType())
-    return store.spec.publish(store.spark.createDataFrame([], schema))
+def recount_buckets(
+    postings_store: VersionStore, pairs_store: VersionStore, touched: DataFrame, counts_path: str
+) -> None:
+    """Replace the pair counts of the ``touched`` job buckets, recounted from the stores.
+
+    Each touched bucket also gets a zero row without an industry, so a
+    bucket whose pairs all stopped counting still replaces its old counts.
+    """
+    clean_pairs = G.gold_job_industries(pairs_store.table(touched), postings_store.table(touched))
+    counts = clean_pairs.groupBy(
+        postings_store.bucket_of("job_id").alias(BUCKET), "industry_id"
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("nb_offres"))
+    placeholders = touched.select(
+        BUCKET, F.lit(None).cast("string").alias("industry_id"), F.lit(0).cast("bigint").alias("nb_offres")
+    )
+    (
+        counts.unionByName(placeholders)
+        .write.option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .partitionBy(BUCKET)
+        .parquet(counts_path)
+    )
+
+
+def shares_from_counts(counts: DataFrame) -> DataFrame:
+    """Industry shares from per-bucket pair counts."""
+    per_industry = (
+        counts.filter(F.col("industry_id").isNotNull())
+        .groupBy("industry_id")
+        .agg(F.sum("nb_offres").cast("bigint").alias("nb_offres"))
+    )
+    return share_of_total(per_industry, "nb_offres").orderBy(F.desc("nb_offres"), F.asc("industry_id"))

@@ -20,7 +20,7 @@ from jobmart import jobs
 from jobmart.plans import merge as M
 from jobmart.plans import refresh as R
 from jobmart.plans.layers import StoredLayers
-from jobmart.schemas import SOURCE_NAMES
+from jobmart.schemas import JOB_INDUSTRIES, JOB_POSTINGS, SOURCE_NAMES
 from jobmart.sources.raw import read_source
 from jobmart.streaming.accounting import stream_load_accounting
 from jobmart.streaming.postings import stream_clean_postings, stream_postings_by_industry
@@ -157,3 +157,56 @@ def test_stream_accounting_ends_at_the_load_report(spark, scratch):
     assert_same_rows(collect(got), expected, "accounting")
     again = stream_load_accounting(spark, paths, root)
     assert_same_rows(collect(again), expected, "restart")
+
+
+def test_stream_of_shares_restarts_as_files_keep_arriving(spark, scratch, arriving):
+    landing, root = fresh(scratch, "landing"), fresh(scratch, "shares")
+    _landing_with(spark, arriving, "job_postings", [0, 1], landing)
+    _landing_with(spark, arriving, "job_industries", [0], landing)
+    watched = (f"{landing}/job_postings", f"{landing}/job_industries")
+    stream_postings_by_industry(spark, *watched, root, files_per_trigger=1)
+    _landing_with(spark, arriving, "job_postings", [2], landing)
+    _landing_with(spark, arriving, "job_industries", [1, 2], landing)
+    got = stream_postings_by_industry(spark, *watched, root, files_per_trigger=1)
+    assert_same_rows(collect(got), collect(jobs.postings_by_industry(spark, data_dir(SMALL))), "restart")
+
+
+def _posting_rows(spark, rows):
+    """Made-up postings for the test: every field text, unnamed fields NULL."""
+    names = JOB_POSTINGS.raw_column_names
+    base = {"title": "Analyst", "location": "Paris", "views": "3", "applies": "1"}
+    full = [tuple({**base, **r}.get(n) for n in names) for r in rows]
+    return spark.createDataFrame(full, JOB_POSTINGS.text_schema())
+
+
+def _drop_file(df, staging, dest):
+    """Write ``df`` as one Parquet file and place it in the watched folder as ``dest``."""
+    df.coalesce(1).write.parquet(staging)
+    (data_file,) = [f for f in os.listdir(staging) if f.endswith(".parquet")]
+    os.makedirs(os.path.dirname(dest), exist_ok=True)
+    shutil.copyfile(f"{staging}/{data_file}", dest)
+
+
+def test_stream_of_shares_drops_pairs_of_a_job_that_turns_invalid(spark, scratch):
+    landing, root = fresh(scratch, "landing"), fresh(scratch, "shares")
+    pairs = spark.createDataFrame(
+        [("j1", "4"), ("j2", "4"), ("j2", "9"), ("j3", "9")], JOB_INDUSTRIES.text_schema()
+    )
+    _drop_file(pairs, fresh(scratch, "staging"), f"{landing}/job_industries/batch-0.parquet")
+    first = _posting_rows(
+        spark,
+        [
+            {"job_id": "j1", "listed_time": "1", "min_salary": "10", "max_salary": "20"},
+            {"job_id": "j2", "listed_time": "1"},
+            {"job_id": "j3", "listed_time": "1"},
+        ],
+    )
+    _drop_file(first, fresh(scratch, "staging"), f"{landing}/job_postings/batch-0.parquet")
+    watched = (f"{landing}/job_postings", f"{landing}/job_industries")
+    before = collect(stream_postings_by_industry(spark, *watched, root))
+    assert sorted(before) == [("4", 2, 50.0), ("9", 2, 50.0)]
+    # A newer version of j1 whose minimum salary exceeds its maximum removes j1.
+    later = _posting_rows(spark, [{"job_id": "j1", "listed_time": "2", "min_salary": "30", "max_salary": "20"}])
+    _drop_file(later, fresh(scratch, "staging"), f"{landing}/job_postings/batch-1.parquet")
+    after = collect(stream_postings_by_industry(spark, *watched, root))
+    assert sorted(after) == [("4", 1, 33.33), ("9", 2, 66.67)]
