@@ -26,7 +26,7 @@ from jobmart.sources import loads
 from jobmart.sources import raw as raw_sources
 from jobmart.sources.tables import built_from, warehouse_root
 from jobmart.streaming.accounting import stream_load_accounting as streaming_accounting
-from jobmart.streaming.postings import stream_clean_postings
+from jobmart.streaming.postings import stream_clean_postings, stream_into_store
 from jobmart.streaming.postings import stream_postings_by_industry as streaming_shares
 
 DEFAULT_INDUSTRY = "4"
@@ -287,6 +287,17 @@ def salary_percentiles_by_industry(spark: SparkSession, source_dir: str) -> Data
     return A.salary_percentiles_by_industry(L.silver("job_industries"), L.silver("job_postings"))
 
 
+def salary_quartiles_by_currency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact quartiles of yearly maximum salary per currency."""
+    return A.salary_quartiles_by_currency(layers(spark, source_dir).silver("job_postings"))
+
+
+def postings_by_company_size_and_industry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per posting industry, postings per company size class with their share of the industry."""
+    L = layers(spark, source_dir)
+    return A.postings_by_company_size_and_industry(L.gold("job_industries"), L.gold("job_postings"))
+
+
 def company_id_repair_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw posting company ids by format, and how many reach a company after repair."""
     L = layers(spark, source_dir)
@@ -434,6 +445,14 @@ def stream_job_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     return stream_clean_postings(spark, path, run_folder(spark, "stream_job_postings")).table()
 
 
+def stream_company_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest valid headcount per company, maintained by a stream over the snapshot files."""
+    path = raw_sources.stream_source_path(source_dir, "employee_counts")
+    return stream_into_store(
+        spark, path, run_folder(spark, "stream_company_snapshots"), M.COMPANY_SNAPSHOTS
+    ).table()
+
+
 def stream_load_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows parsed, loaded and rejected per source, from eight streams."""
     paths = {n: raw_sources.stream_source_path(source_dir, n) for n in SOURCE_NAMES}

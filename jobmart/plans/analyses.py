@@ -257,36 +257,77 @@ def skill_pairs(job_skills: DataFrame, k: int = 20) -> DataFrame:
     return top_k(counts, [F.desc("nb_offres"), F.asc("skill_a"), F.asc("skill_b")], k)
 
 
-def salary_percentiles_by_industry(job_industries: DataFrame, postings: DataFrame) -> DataFrame:
-    """Exact nearest-rank quartiles of yearly ``max_salary`` per industry.
-
-    Values are first counted per (industry, salary), so a busy industry
-    contributes one row per distinct salary, not per posting; a running
-    count over those rows then finds, for p in 25/50/75, the smallest
-    salary whose running count reaches ceil(p * n / 100).
+def nearest_rank_quartiles(values: DataFrame, group: str, value: str) -> DataFrame:
+    """Exact nearest-rank quartiles of ``value`` per ``group``: (group, nb_offres, p25, p50, p75).
+
+    Values are first counted per (group, value), so a busy group contributes
+    one row per distinct value, not per row; a running count over those rows
+    then finds, for p in 25/50/75, the smallest value whose running count
+    reaches ceil(p * n / 100). No group's raw values are ever sorted or
+    gathered in one task.
     """
-    pairs = job_industries.select("job_id", "industry_id").join(
-        yearly_salaries(postings), "job_id"
-    )
-    freq = pairs.groupBy("industry_id", "max_salary").agg(_rows().alias("_c"))
-    by_value = Window.partitionBy("industry_id").orderBy("max_salary")
-    whole = Window.partitionBy("industry_id")
+    freq = values.groupBy(group, value).agg(_rows().alias("_c"))
+    by_value = Window.partitionBy(group).orderBy(value)
+    whole = Window.partitionBy(group)
     ranked = freq.select(
-        "industry_id",
-        "max_salary",
+        group,
+        value,
         F.sum("_c").over(by_value.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
         F.sum("_c").over(whole).alias("_n"),
     )
     n = F.col("_n")
     targets = {"p25": (n + 3) / 4, "p50": (n + 1) / 2, "p75": (n * 3 + 3) / 4}
     aggs = [
-        F.min(F.when(F.col("_cum") >= F.floor(t), F.col("max_salary"))).alias(name)
+        F.min(F.when(F.col("_cum") >= F.floor(t), F.col(value))).alias(name)
         for name, t in targets.items()
     ]
-    return (
-        ranked.groupBy("industry_id")
-        .agg(F.max("_n").cast("bigint").alias("nb_offres"), *aggs)
-        .orderBy("industry_id")
+    return ranked.groupBy(group).agg(F.max("_n").cast("bigint").alias("nb_offres"), *aggs)
+
+
+def salary_percentiles_by_industry(job_industries: DataFrame, postings: DataFrame) -> DataFrame:
+    """Exact nearest-rank quartiles of yearly ``max_salary`` per industry."""
+    pairs = job_industries.select("job_id", "industry_id").join(
+        yearly_salaries(postings), "job_id"
+    )
+    return nearest_rank_quartiles(pairs, "industry_id", "max_salary").orderBy("industry_id")
+
+
+def salary_quartiles_by_currency(postings: DataFrame) -> DataFrame:
+    """Exact quartiles of yearly ``max_salary`` per currency, postings without one left out.
+
+    Salary rankings elsewhere mix currencies; this shows how far apart they
+    are before any comparison across currencies is read.
+    """
+    yearly = postings.filter(
+        (F.col("pay_period") == F.lit("YEARLY"))
+        & F.col("max_salary").isNotNull()
+        & non_blank("currency")
+    )
+    return nearest_rank_quartiles(yearly, "currency", "max_salary").orderBy("currency")
+
+
+def postings_by_company_size_and_industry(job_industries: DataFrame, postings: DataFrame) -> DataFrame:
+    """Per posting industry, postings per company size class with their share of the industry.
+
+    Unknown sizes (an unknown marker or no matched company) form one class,
+    ordered last. The share window is partitioned by industry and runs over
+    at most nine aggregated rows per industry.
+    """
+    known = F.col("company_size").between(0, 7)
+    sized = job_industries.select("job_id", "industry_id").join(
+        postings.select(
+            "job_id",
+            F.when(known, F.col("company_size")).alias("company_size_order"),
+            "company_size_label",
+        ),
+        "job_id",
+    )
+    groups = sized.groupBy("industry_id", "company_size_order", "company_size_label").agg(
+        _rows().alias("nb_offres")
+    )
+    total = F.sum("nb_offres").over(Window.partitionBy("industry_id"))
+    return groups.withColumn("pourcentage", percent_half_up(F.col("nb_offres"), total)).orderBy(
+        F.asc("industry_id"), F.asc_nulls_last("company_size_order")
     )
 
 

@@ -10,7 +10,7 @@ from jobmart.operators import share_of_total
 from jobmart.plans import gold as G
 from jobmart.plans import silver as S
 from jobmart.plans.merge import BUCKET, POSTINGS, StoreSpec, VersionStore
-from jobmart.schemas import JOB_INDUSTRIES, JOB_POSTINGS
+from jobmart.schemas import JOB_INDUSTRIES, JOB_POSTINGS, SOURCES
 from jobmart.sources.tables import stream_progress_path
 
 INDUSTRY_PAIRS = StoreSpec(
@@ -39,18 +39,18 @@ def _run(query_writer, checkpoint: str, available_now: bool = True):
     return query
 
 
-def stream_clean_postings(
-    spark: SparkSession, postings_path: str, root: str, files_per_trigger: int | None = None
+def stream_into_store(
+    spark: SparkSession, path: str, root: str, spec: StoreSpec, files_per_trigger: int | None = None
 ) -> VersionStore:
-    """Ingest posting files as they arrive into the clean postings store.
+    """Ingest the source files arriving under ``path`` into the upsert store of ``spec``.
 
     Each micro-batch is loaded like the tolerant load (rejects quarantined
-    under the batch id) and merged into the store; a row arriving weeks
-    after a newer version of its job never replaces it. Runs until every
-    file present has been processed, then returns the store.
+    under the batch id) and merged into the store, so a row arriving after
+    a newer row of its key never replaces it. Runs until every file present
+    has been processed, then returns the store.
     """
-    store = VersionStore(spark, f"{root}/postings", POSTINGS)
-    stream = _stream(spark, postings_path, JOB_POSTINGS.text_schema(), files_per_trigger)
+    store = VersionStore(spark, f"{root}/{spec.source}", spec)
+    stream = _stream(spark, path, SOURCES[spec.source].text_schema(), files_per_trigger)
     _run(
         stream.writeStream.foreachBatch(lambda df, bid: store.merge_raw(df, bid)),
         stream_progress_path(spark, root),
@@ -58,6 +58,17 @@ def stream_clean_postings(
     return store
 
 
+def stream_clean_postings(
+    spark: SparkSession, postings_path: str, root: str, files_per_trigger: int | None = None
+) -> VersionStore:
+    """Ingest posting files as they arrive into the clean postings store.
+
+    A posting version arriving weeks after a newer version of its job never
+    replaces it.
+    """
+    return stream_into_store(spark, postings_path, root, POSTINGS, files_per_trigger)
+
+
 def stream_postings_by_industry(
     spark: SparkSession,
     postings_path: str,

@@ -23,7 +23,11 @@ from jobmart.plans.layers import StoredLayers
 from jobmart.schemas import JOB_INDUSTRIES, JOB_POSTINGS, SOURCE_NAMES
 from jobmart.sources.raw import read_source
 from jobmart.streaming.accounting import stream_load_accounting
-from jobmart.streaming.postings import stream_clean_postings, stream_postings_by_industry
+from jobmart.streaming.postings import (
+    stream_clean_postings,
+    stream_into_store,
+    stream_postings_by_industry,
+)
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -112,9 +116,9 @@ def test_company_upserts_equal_the_batch_tables(spark, scratch, spec, name):
 
 @pytest.fixture(scope="module")
 def arriving(spark, scratch):
-    """The small postings and industries split into several files, as if arriving over time."""
+    """The small postings, industries and snapshots split into several files, as if arriving over time."""
     folder = fresh(scratch, "arriving")
-    for name in ["job_postings", "job_industries"]:
+    for name in ["job_postings", "job_industries", "employee_counts"]:
         raw = read_source(spark, data_dir(SMALL), name)
         for i, part in enumerate(M.row_order_batches(raw, 3)):
             part.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}/part-{i}")
@@ -210,3 +214,15 @@ def test_stream_of_shares_drops_pairs_of_a_job_that_turns_invalid(spark, scratch
     _drop_file(later, fresh(scratch, "staging"), f"{landing}/job_postings/batch-1.parquet")
     after = collect(stream_postings_by_industry(spark, *watched, root))
     assert sorted(after) == [("4", 1, 33.33), ("9", 2, 66.67)]
+
+
+def test_stream_of_snapshots_restarts_to_the_batch_table(spark, scratch, arriving):
+    landing, root = fresh(scratch, "landing"), fresh(scratch, "snapshots")
+    _landing_with(spark, arriving, "employee_counts", [2], landing)
+    stream_into_store(spark, f"{landing}/employee_counts", root, M.COMPANY_SNAPSHOTS, files_per_trigger=1)
+    _landing_with(spark, arriving, "employee_counts", [0, 1], landing)
+    store = stream_into_store(
+        spark, f"{landing}/employee_counts", root, M.COMPANY_SNAPSHOTS, files_per_trigger=1
+    )
+    expected = collect(jobs.silver_employee_counts(spark, data_dir(SMALL)))
+    assert_same_rows(collect(store.table()), expected, "snapshots")
