@@ -257,31 +257,78 @@ def skill_pairs(job_skills: DataFrame, k: int = 20) -> DataFrame:
     return top_k(counts, [F.desc("nb_offres"), F.asc("skill_a"), F.asc("skill_b")], k)
 
 
-def nearest_rank_quartiles(values: DataFrame, group: str, value: str) -> DataFrame:
+QUARTILE_BUCKETS = 128
+
+
+def nearest_rank_quartiles(
+    values: DataFrame, group: str, value: str, buckets: int = QUARTILE_BUCKETS
+) -> DataFrame:
     """Exact nearest-rank quartiles of ``value`` per ``group``: (group, nb_offres, p25, p50, p75).
 
-    Values are first counted per (group, value), so a busy group contributes
-    one row per distinct value, not per row; a running count over those rows
-    then finds, for p in 25/50/75, the smallest value whose running count
-    reaches ceil(p * n / 100). No group's raw values are ever sorted or
-    gathered in one task.
+    For p in 25/50/75 the answer is the smallest value whose running count
+    reaches ceil(p * n / 100). No group is ranked in one task:
+
+    1. rows are counted per (group, value), so repeated values collapse on
+       the map side;
+    2. each group's distinct values are cut into ``buckets`` ordered buckets
+       at approximate quantiles (a mergeable sketch per group); the cut
+       points only balance the work, the answer does not depend on them;
+    3. bucket totals give each bucket's rank range, and so the bucket that
+       holds each target rank;
+    4. only those buckets (at most three per group) are ranked, one window
+       partition per bucket and quartile.
+
+    NULL values are left out.
     """
-    freq = values.groupBy(group, value).agg(_rows().alias("_c"))
-    by_value = Window.partitionBy(group).orderBy(value)
-    whole = Window.partitionBy(group)
-    ranked = freq.select(
+    freq = (
+        values.filter(F.col(value).isNotNull())
+        .groupBy(group, value)
+        .agg(_rows().alias("_c"))
+    )
+    fractions = [i / buckets for i in range(1, buckets)]
+    cuts = freq.groupBy(group).agg(
+        F.percentile_approx(value, fractions, 10_000).alias("_cuts")
+    )
+    bucketed = freq.join(cuts, group).select(
         group,
         value,
-        F.sum("_c").over(by_value.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
-        F.sum("_c").over(whole).alias("_n"),
+        "_c",
+        F.size(F.filter("_cuts", lambda cut: cut < F.col(value))).alias("_b"),
+    )
+    totals = bucketed.groupBy(group, "_b").agg(F.sum("_c").alias("_bc"))
+    running = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = totals.select(
+        group,
+        "_b",
+        (F.sum("_bc").over(running) - F.col("_bc")).alias("_start"),
+        F.sum("_bc").over(running).alias("_end"),
+        F.sum("_bc").over(Window.partitionBy(group)).alias("_n"),
     )
     n = F.col("_n")
     targets = {"p25": (n + 3) / 4, "p50": (n + 1) / 2, "p75": (n * 3 + 3) / 4}
-    aggs = [
-        F.min(F.when(F.col("_cum") >= F.floor(t), F.col(value))).alias(name)
-        for name, t in targets.items()
-    ]
-    return ranked.groupBy(group).agg(F.max("_n").cast("bigint").alias("nb_offres"), *aggs)
+    wanted = ranges.select(
+        group,
+        "_b",
+        "_n",
+        F.explode(
+            F.array(*[F.struct(F.lit(k).alias("_q"), F.floor(t).alias("_rank")) for k, t in targets.items()])
+        ).alias("_t"),
+        "_start",
+        "_end",
+    ).filter((F.col("_t._rank") > F.col("_start")) & (F.col("_t._rank") <= F.col("_end")))
+    wanted = wanted.select(
+        group, "_b", "_n", F.col("_t._q").alias("_q"), (F.col("_t._rank") - F.col("_start")).alias("_local")
+    )
+    inside = Window.partitionBy(group, "_b", "_q").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    reached = (
+        bucketed.join(wanted, [group, "_b"])
+        .withColumn("_cum", F.sum("_c").over(inside))
+        .filter(F.col("_cum") >= F.col("_local"))
+    )
+    return reached.groupBy(group).agg(
+        F.max("_n").cast("bigint").alias("nb_offres"),
+        *[F.min(F.when(F.col("_q") == F.lit(k), F.col(value))).alias(k) for k in targets],
+    )
 
 
 def salary_percentiles_by_industry(job_industries: DataFrame, postings: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The shared DataFrame operators against plain Spark equivalents on small built inputs."""
+"""Shared operators against plain Spark or brute-force equivalents on small built inputs."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from jobmart.operators import left_join_spreading_nulls
+from jobmart.plans.analyses import nearest_rank_quartiles
 
 
 def _rows(df):
@@ -45,3 +46,24 @@ def test_left_join_spreading_nulls_spreads_missing_keys(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def _nearest_rank(values, p):
+    ordered = sorted(values)
+    rank = -(-p * len(ordered) // 100)  # ceil(p * n / 100)
+    return ordered[rank - 1]
+
+
+def test_nearest_rank_quartiles_match_brute_force(spark):
+    rows = [("hot", float((i * 7919) % 1000)) for i in range(3000)]  # many repeats, many distinct values
+    rows += [("one", 5.0), ("two", 1.0), ("two", 2.0), ("three", 3.0), ("three", 1.0), ("three", 2.0)]
+    rows += [("same", 9.0)] * 50 + [("nulls", None), ("nulls", 4.0), ("nulls", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    groups: dict[str, list[float]] = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    want = {(g, len(vs), _nearest_rank(vs, 25), _nearest_rank(vs, 50), _nearest_rank(vs, 75)) for g, vs in groups.items()}
+    for buckets in (2, 4, 128):
+        got = {tuple(r) for r in nearest_rank_quartiles(df, "g", "v", buckets=buckets).collect()}
+        assert got == want, buckets
