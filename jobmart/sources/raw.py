@@ -16,6 +16,14 @@ from pyspark.sql import types as T
 from jobmart.schemas import SOURCE_NAMES, SOURCES, Source
 
 CORRUPT = "_corrupt_record"
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("size_bytes", T.LongType()),
+        T.StructField("modified", T.TimestampType()),
+    ]
+)
 
 
 def source_path(base: str, name: str, fmt: str = "parquet") -> str:
@@ -118,20 +126,31 @@ def read_source(
 def list_source_files(spark: SparkSession, base: str) -> DataFrame:
     """Manifest of the landing area: one row per source file with its size.
 
-    Only file metadata is read; the ``content`` column of the binary-file
-    source is never selected, so no file body is loaded.
+    A source is ``{base}/{name}.{ext}``, either one file or a folder of part
+    files (hidden files such as ``_SUCCESS`` are left out); both are listed,
+    and ``table_name`` is the source the top-level entry belongs to. Only
+    file metadata is read: the ``content`` column of the binary-file source
+    is never selected, so no file body is loaded.
     """
-    pattern = "{" + ",".join(SOURCE_NAMES) + "}.*"
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(base.rstrip("/"))
+    qualified = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString()
+    entries = f"{qualified}/{{{','.join(SOURCE_NAMES)}}}.*"
+    matches = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(
+        jvm.org.apache.hadoop.fs.Path(entries)
+    )
+    if matches is None or len(matches) == 0:
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
     files = (
         spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", False)
-        .load(base)
+        .option("recursiveFileLookup", True)
+        .load(entries)
         .select("path", "length", "modificationTime")
     )
-    file_name = F.element_at(F.split(F.col("path"), "/"), -1)
+    relative = F.substring(F.col("path"), len(qualified) + 2, 1 << 30)
+    top_entry = F.element_at(F.split(relative, "/"), 1)
     return files.select(
-        F.regexp_extract(file_name, r"^([a-z_]+)\.", 1).alias("table_name"),
+        F.regexp_extract(top_entry, r"^([a-z_]+)\.", 1).alias("table_name"),
         F.col("path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified"),

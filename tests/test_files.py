@@ -133,3 +133,35 @@ def test_file_load_equals_table_load(spark, files_copy, name):
     assert_same_rows(
         [tuple(r) for r in from_files.collect()], [tuple(r) for r in from_table.collect()], name
     )
+
+
+def test_source_manifest_lists_single_files_and_part_folders(spark, scratch):
+    folder = os.path.join(scratch, "manifest-landing")
+    os.makedirs(os.path.join(folder, "job_skills.parquet"), exist_ok=True)
+    files = {
+        "benefits.csv": "job_id,inferred,type\n1,true,Dental\n",
+        "job_skills.parquet/part-0.parquet": "x" * 10,
+        "job_skills.parquet/part-1.parquet": "y" * 20,
+        "job_skills.parquet/_SUCCESS": "",
+        "notes.txt": "not a source",
+    }
+    for rel, body in files.items():
+        with open(os.path.join(folder, rel), "w") as f:
+            f.write(body)
+    got = {
+        (r["table_name"], os.path.relpath(r["path"].removeprefix("file:"), folder), r["size_bytes"])
+        for r in jobs.list_source_files(spark, folder).collect()
+    }
+    assert got == {
+        ("benefits", "benefits.csv", len(files["benefits.csv"])),
+        ("job_skills", "job_skills.parquet/part-0.parquet", 10),
+        ("job_skills", "job_skills.parquet/part-1.parquet", 20),
+    }
+
+
+def test_source_manifest_of_an_empty_landing_area_is_empty(spark, scratch):
+    folder = os.path.join(scratch, "empty-landing")
+    os.makedirs(folder, exist_ok=True)
+    manifest = jobs.list_source_files(spark, folder)
+    assert manifest.columns == ["table_name", "path", "size_bytes", "modified"]
+    assert manifest.count() == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 
@@ -160,3 +161,28 @@ def test_approximate_top_titles_within_bounds(spark, folder):
     for title, c in counts.items():
         if c > c20 + 2 * e:
             assert title in got
+
+
+def test_dashboard_answers_equal_the_single_queries_in_order(spark):
+    folder = data_dir(FOLDER)
+    single = {
+        "top_titles_by_industry": jobs.top_titles_by_industry,
+        "top_salaries_by_industry": jobs.top_salaries_by_industry,
+        "postings_by_known_company_size": jobs.postings_by_known_company_size,
+        "postings_by_industry": jobs.postings_by_industry,
+        "postings_by_work_type": jobs.postings_by_work_type,
+        "top_company_industries": jobs.top_company_industries,
+        "top_company_specialities": jobs.top_company_specialities,
+        "top_companies_by_followers": jobs.top_companies_by_followers,
+        "companies_by_country_top15": jobs.companies_by_country_top15,
+    }
+    served: dict[str, list] = {}
+    for name, position, row in collect(jobs.dashboard_refresh(spark, folder)):
+        served.setdefault(name, []).append((position, row))
+    assert set(served) == set(single)
+    for name, job in single.items():
+        df = job(spark, folder)
+        positions = [p for p, _ in sorted(served[name])]
+        assert positions == list(range(1, len(positions) + 1)), name
+        got = [tuple(json.loads(r).get(c) for c in df.columns) for _, r in sorted(served[name])]
+        assert got == collect(df), name
