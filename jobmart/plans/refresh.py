@@ -38,6 +38,13 @@ LOAD_REPORT_SCHEMA = T.StructType(
         T.StructField("rows_rejected", T.LongType(), False),
     ]
 )
+VOLUMES_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType(), False),
+        T.StructField("layer", T.StringType(), False),
+        T.StructField("row_count", T.LongType(), False),
+    ]
+)
 PARALLEL_WRITES = 8
 
 
@@ -47,6 +54,23 @@ def _run_all(tasks: list, workers: int = PARALLEL_WRITES) -> list:
         return [f.result() for f in [pool.submit(t) for t in tasks]]
 
 
+def write_counted(df: DataFrame, root: str, layer: str, name: str) -> int:
+    """Replace table ``layer.name`` with ``df`` and return the number of rows written.
+
+    The rows are counted by an observation on the write itself, in its
+    final stage, so counting costs no second pass over the written table.
+    """
+    obs = Observation(f"rows_{layer}_{name}")
+    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), root, layer, name)
+    return int(obs.get["rows"])
+
+
+def write_volumes(spark: SparkSession, root: str, layer: str, counts: list[tuple[str, str, int]]) -> DataFrame:
+    """Write the row counts of a refresh as table ``layer.volumes`` and return it."""
+    write_table(spark.createDataFrame(counts, VOLUMES_SCHEMA), root, layer, "volumes")
+    return read_table(spark, root, layer, "volumes")
+
+
 def load_source(
     spark: SparkSession, source_dir: str, root: str, name: str, fmt: str = "parquet",
     layer: str = "bronze",
@@ -87,35 +111,43 @@ def write_rejected(
     write_table(Q.union_all(frames), root, layer, "rejected_rows")
 
 
-def load_all(spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet") -> DataFrame:
-    """Load the eight sources, quarantine their rejects; write and return the load accounting."""
+def load_all(spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet") -> dict[str, int]:
+    """Load the eight sources and quarantine their rejects; write the load accounting.
+
+    Returns the rows loaded into each bronze table.
+    """
     tasks = [lambda n=n: load_source(spark, source_dir, root, n, fmt) for n in SOURCE_NAMES]
     tasks.append(lambda: write_rejected(spark, source_dir, root, SOURCE_NAMES, fmt))
     rows = [r for r in _run_all(tasks) if r is not None]
     write_table(spark.createDataFrame(rows, LOAD_REPORT_SCHEMA), root, "bronze", "load_report")
-    return read_table(spark, root, "bronze", "load_report")
+    return {name: loaded for name, _, loaded, _ in rows}
 
 
-def build_silver(spark: SparkSession, root: str) -> None:
-    """Silver tables from the written bronze tables."""
+def build_silver(spark: SparkSession, root: str) -> dict[str, int]:
+    """Silver tables from the written bronze tables; returns their row counts."""
     stored = StoredLayers(spark, root, root)
-    _run_all(
+    counts = _run_all(
         [
-            lambda n=n: write_table(S.SILVER_BUILDERS[n](stored.bronze(n)), root, "silver", n)
+            lambda n=n: write_counted(S.SILVER_BUILDERS[n](stored.bronze(n)), root, "silver", n)
             for n in SOURCE_NAMES
         ]
     )
+    return dict(zip(SOURCE_NAMES, counts))
 
 
-def build_gold_layer(spark: SparkSession, root: str) -> None:
-    """Gold tables from silver, then the two wide tables from gold."""
+def build_gold_layer(spark: SparkSession, root: str) -> dict[str, int]:
+    """Gold tables from silver, then the two wide tables from gold; returns their row counts."""
     stored = StoredLayers(spark, root, root)
-    first = ["job_postings", "companies", "job_skills", "job_industries"]
-    _run_all([lambda n=n: write_table(build_gold(stored, n), root, "gold", n) for n in first])
-    second = ["benefits", "employee_counts", "company_industries", "company_specialities"]
-    _run_all([lambda n=n: write_table(build_gold(stored, n), root, "gold", n) for n in second])
-    wide = ["companies_full", "job_postings_full"]
-    _run_all([lambda n=n: write_table(build_gold(stored, n), root, "gold", n) for n in wide])
+    counts: dict[str, int] = {}
+    waves = [
+        ["job_postings", "companies", "job_skills", "job_industries"],
+        ["benefits", "employee_counts", "company_industries", "company_specialities"],
+        ["companies_full", "job_postings_full"],
+    ]
+    for wave in waves:
+        written = _run_all([lambda n=n: write_counted(build_gold(stored, n), root, "gold", n) for n in wave])
+        counts.update(zip(wave, written))
+    return counts
 
 
 def full_refresh(
@@ -123,19 +155,26 @@ def full_refresh(
 ) -> DataFrame:
     """Rebuild all bronze, silver and gold tables; return their row counts.
 
-    With ``with_checks`` the quality report over the written bronze and
-    silver tables is written as ``checks.quality_report``.
+    The counts are those of the rows written, observed on each write, and
+    are kept as ``checks.volumes``. With ``with_checks`` the quality report
+    over the written bronze and silver tables is written as
+    ``checks.quality_report``.
     """
     mark_building(spark, root, MAIN_MANIFEST)
-    load_all(spark, source_dir, root, fmt)
-    build_silver(spark, root)
-    build_gold_layer(spark, root)
-    stored = StoredLayers(spark, root, source_dir)
+    layers = {
+        "bronze": load_all(spark, source_dir, root, fmt),
+        "silver": build_silver(spark, root),
+        "gold": build_gold_layer(spark, root),
+    }
     if with_checks:
+        stored = StoredLayers(spark, root, source_dir)
         write_table(Q.quality_report(stored), root, "checks", "quality_report")
+    volumes = write_volumes(
+        spark, root, "checks", [(n, layer, layers[layer][n]) for n in SOURCE_NAMES for layer in layers]
+    )
     if fmt == "parquet":
         mark_ready(spark, root, MAIN_MANIFEST, source_dir, SOURCE_NAMES)
-    return Q.check_volumes(stored)
+    return volumes
 
 
 def postings_refresh_named(
@@ -153,36 +192,30 @@ def postings_refresh_named(
     text = loads.load_strict_text(
         read_source(spark, source_dir, "job_postings", fmt, strict=True), JOB_POSTINGS_TEXT
     )
-    # Touch every field so the reader parses (and validates) whole records.
-    text.select(F.xxhash64(*text.columns).alias("h")).agg(F.count("h")).collect()
+    # Touch every field so the reader parses (and validates) whole records;
+    # the count is the bronze table's row count.
+    n_text = text.select(F.xxhash64(*text.columns).alias("h")).agg(F.count("h")).collect()[0][0]
     bridges = ["benefits", "job_skills", "job_industries"]
-    _run_all(
-        [lambda: write_table(text, root, bronze, "job_postings")]
-        + [lambda n=n: load_source(spark, source_dir, root, n, fmt, layer=bronze) for n in bridges]
+    loaded = _run_all(
+        [lambda n=n: load_source(spark, source_dir, root, n, fmt, layer=bronze) for n in bridges]
+        + [lambda: write_table(text, root, bronze, "job_postings")]
         + [lambda: write_rejected(spark, source_dir, root, bridges, fmt, layer=bronze)]
     )
+    counts = {"bronze": {"job_postings": int(n_text)}, "silver": {}, "gold": {}}
+    counts["bronze"].update({name: n_loaded for name, _, n_loaded, _ in loaded[: len(bridges)]})
     stored = StoredLayers(spark, root, source_dir, named_prefix=prefix)
-    _run_all(
-        [lambda: write_table(S.silver_job_postings_named(stored.bronze_postings_text()), root, silver, "job_postings")]
-        + [
-            lambda n=n: write_table(
-                S.SILVER_BUILDERS[n](read_table(spark, root, bronze, n)), root, silver, n
-            )
-            for n in bridges
-        ]
-    )
+    silver_tables = {"job_postings": S.silver_job_postings_named(stored.bronze_postings_text())}
+    silver_tables.update({n: S.SILVER_BUILDERS[n](read_table(spark, root, bronze, n)) for n in bridges})
+    written = _run_all([lambda n=n, df=df: write_counted(df, root, silver, n) for n, df in silver_tables.items()])
+    counts["silver"].update(zip(silver_tables, written))
     names = ["job_postings", "benefits", "job_skills", "job_industries"]
-    _run_all([lambda n=n: write_table(build_gold_named(stored, n), root, gold, n) for n in names])
+    written = _run_all([lambda n=n: write_counted(build_gold_named(stored, n), root, gold, n) for n in names])
+    counts["gold"].update(zip(names, written))
     write_table(build_gold_named(stored, "job_postings_full"), root, gold, "job_postings_full")
+    volumes = write_volumes(
+        spark, root, prefix + "checks", [(n, layer, counts[layer][n]) for n in names for layer in counts]
+    )
     if fmt == "parquet":
         mark_ready(spark, root, manifest, source_dir, NAMED_SOURCES)
-    frames = []
-    for n in names:
-        for layer_name, layer in (("bronze", bronze), ("silver", silver), ("gold", gold)):
-            frames.append(
-                Q.row_count(read_table(spark, root, layer, n)).select(
-                    F.lit(n).alias("table_name"), F.lit(layer_name).alias("layer"), "row_count"
-                )
-            )
-    return Q.union_all(frames)
+    return volumes
 

@@ -75,6 +75,8 @@ def test_postings_refresh(spark, scratch):
     assert counts[("job_postings", "silver")] == L.silver_named("job_postings").count()
     assert counts[("benefits", "gold")] == L.gold_named("benefits").count()
     assert len(counts) == 12
+    for (table, layer), n in counts.items():
+        assert spark.read.parquet(f"{root}/postings_{layer}/{table}").count() == n, (table, layer)
 
 
 @pytest.mark.parametrize("n_batches", [1, 3, 7])
