@@ -24,7 +24,7 @@ from jobmart.plans.layers import SourceLayers, StoredLayers
 from jobmart.schemas import SOURCE_NAMES, SOURCES
 from jobmart.sources import loads
 from jobmart.sources import raw as raw_sources
-from jobmart.sources.tables import built_from, warehouse_root
+from jobmart.sources.tables import built_from, read_table, table_exists, warehouse_root
 from jobmart.streaming.accounting import stream_load_accounting as streaming_accounting
 from jobmart.streaming.postings import stream_clean_postings, stream_into_store
 from jobmart.streaming.postings import stream_postings_by_industry as streaming_shares
@@ -308,8 +308,16 @@ def company_id_repair_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_volumes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row counts per source table in bronze, silver and gold."""
-    return Q.check_volumes(layers(spark, source_dir))
+    """Row counts per source table in bronze, silver and gold.
+
+    While the warehouse tables are served, these are the counts the refresh
+    observed as it wrote them (``checks.volumes``), so no table is scanned;
+    otherwise every layer is counted.
+    """
+    L = layers(spark, source_dir)
+    if isinstance(L, StoredLayers) and table_exists(spark, L.root, "checks", "volumes"):
+        return read_table(spark, L.root, "checks", "volumes")
+    return Q.check_volumes(L)
 
 
 def check_key_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -72,6 +72,11 @@ def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFra
     return spark.read.parquet(table_path(root, layer, name))
 
 
+def table_exists(spark: SparkSession, root: str, layer: str, name: str) -> bool:
+    p, fs = _fs(spark, table_path(root, layer, name))
+    return bool(fs.exists(p))
+
+
 # Manifest of a refresh: which sources (and which version of this library's
 # definitions) the layer tables under a root were built from. Readers serve
 # from the written tables only while the manifest still matches.
