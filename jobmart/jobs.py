@@ -24,7 +24,14 @@ from jobmart.plans.layers import SourceLayers, StoredLayers
 from jobmart.schemas import SOURCE_NAMES, SOURCES
 from jobmart.sources import loads
 from jobmart.sources import raw as raw_sources
-from jobmart.sources.tables import built_from, read_table, table_exists, warehouse_root
+from jobmart.sources.tables import (
+    built_from,
+    mark_building,
+    read_table,
+    table_exists,
+    warehouse_root,
+    write_table,
+)
 from jobmart.streaming.accounting import stream_load_accounting as streaming_accounting
 from jobmart.streaming.postings import stream_clean_postings, stream_into_store
 from jobmart.streaming.postings import stream_postings_by_industry as streaming_shares
@@ -44,15 +51,47 @@ def layers(spark: SparkSession, source_dir: str) -> SourceLayers:
     return StoredLayers(spark, root, source_dir, named=named)
 
 
+def _served(spark: SparkSession, source_dir: str, named: bool = False) -> StoredLayers | None:
+    """The stored layers when the warehouse tables (main, or postings-script with
+    ``named``) were refreshed from exactly these sources by these definitions."""
+    L = layers(spark, source_dir)
+    if isinstance(L, StoredLayers) and (not named or L.named is None):
+        return L
+    return None
+
+
+def _publish(spark: SparkSession, source_dir: str, layer: str, name: str, write, named: bool = False) -> DataFrame:
+    """Replace table ``layer.name`` under the warehouse root and return it as written.
+
+    ``write(root)`` builds the table from the sources and writes it. While the
+    warehouse tables are served, the stored table already is what ``write``
+    would produce, and it is returned as it is. Otherwise the warehouse is
+    first marked as being rebuilt, so no reader serves a mix of tables built
+    from different sources, and the table is replaced.
+    """
+    root = warehouse_root(spark)
+    if _served(spark, source_dir, named) is not None and table_exists(spark, root, layer, name):
+        return read_table(spark, root, layer, name)
+    mark_building(spark, root, R.NAMED_MANIFEST if named else R.MAIN_MANIFEST)
+    write(root)
+    return read_table(spark, root, layer, name)
+
+
 # Loads (bronze).
 
 
 def _bronze(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return layers(spark, source_dir).bronze(name)
+        def write(root: str) -> None:
+            R.write_load_counts(spark, root, "bronze", [R.load_source(spark, source_dir, root, name)])
+
+        return _publish(spark, source_dir, "bronze", name, write)
 
     job.__name__ = f"load_{name}"
-    job.__doc__ = f"Bronze {name}: the tolerant load of the raw {name} source."
+    job.__doc__ = (
+        f"Load raw {name} into bronze table {name}, replacing it: rejected rows are skipped, and rows "
+        f"parsed, loaded and rejected are counted on the write and kept in bronze table load_report."
+    )
     return job
 
 
@@ -67,25 +106,30 @@ load_company_specialities = _bronze("company_specialities")
 
 
 def load_job_postings_strict(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Postings as 27 text columns under their header names; a malformed record fails the load."""
-    return layers(spark, source_dir).bronze_postings_text()
+    """Postings as 27 text columns under their header names, written as the postings
+    script's bronze table; a malformed record fails the load before anything is written."""
+    bronze = R.NAMED_PREFIX + "bronze"
+    return _publish(
+        spark, source_dir, bronze, "job_postings",
+        lambda root: R.load_strict_postings(spark, source_dir, root, bronze), named=True,
+    )
 
 
 def load_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows parsed, loaded and rejected per source."""
     L = layers(spark, source_dir)
+    if isinstance(L, StoredLayers):
+        return R.read_load_counts(spark, L.root)
     return Q.union_all([loads.load_accounting(L.raw(n), n) for n in SOURCE_NAMES])
 
 
 def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every row a tolerant load rejects, with the first field that failed."""
-    L = layers(spark, source_dir)
-    frames = [
-        loads.rejected_rows(loads.parse(L.raw(n), SOURCES[n]), SOURCES[n])
-        for n in SOURCE_NAMES
-        if loads.can_reject(L.raw(n), n)
-    ]
-    return Q.union_all(frames)
+    """Every row a tolerant load rejects, with the first field that failed, written as
+    the quarantine table bronze.rejected_rows."""
+    return _publish(
+        spark, source_dir, "bronze", "rejected_rows",
+        lambda root: R.write_rejected(spark, source_dir, root, SOURCE_NAMES),
+    )
 
 
 def list_source_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,10 +142,13 @@ def list_source_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _silver(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return layers(spark, source_dir).silver(name)
+        def write(root: str) -> None:
+            write_table(layers(spark, source_dir).silver(name), root, "silver", name)
+
+        return _publish(spark, source_dir, "silver", name, write)
 
     job.__name__ = f"silver_{name}"
-    job.__doc__ = f"Silver {name}: cleaned and deduplicated bronze {name}."
+    job.__doc__ = f"Silver {name}: cleaned and deduplicated bronze {name}, written as silver table {name}."
     return job
 
 
@@ -121,8 +168,14 @@ def silver_job_postings_keep_null_counts(spark: SparkSession, source_dir: str) -
 
 
 def silver_job_postings_named(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Postings-script clean postings, keeping the raw company field as a name."""
-    return layers(spark, source_dir).silver_named("job_postings")
+    """Postings-script clean postings, keeping the raw company field as a name; written
+    as the postings script's silver table."""
+    silver = R.NAMED_PREFIX + "silver"
+
+    def write(root: str) -> None:
+        write_table(layers(spark, source_dir).silver_named("job_postings"), root, silver, "job_postings")
+
+    return _publish(spark, source_dir, silver, "job_postings", write, named=True)
 
 
 # Gold.
@@ -130,10 +183,13 @@ def silver_job_postings_named(spark: SparkSession, source_dir: str) -> DataFrame
 
 def _gold(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return layers(spark, source_dir).gold(name)
+        def write(root: str) -> None:
+            write_table(layers(spark, source_dir).gold(name), root, "gold", name)
+
+        return _publish(spark, source_dir, "gold", name, write)
 
     job.__name__ = f"gold_{name}"
-    job.__doc__ = f"Gold {name}."
+    job.__doc__ = f"Gold {name}, written as gold table {name}."
     return job
 
 
@@ -150,11 +206,16 @@ gold_job_postings_full = _gold("job_postings_full")
 
 
 def _gold_named(name: str):
+    gold = R.NAMED_PREFIX + "gold"
+
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return layers(spark, source_dir).gold_named(name)
+        def write(root: str) -> None:
+            write_table(layers(spark, source_dir).gold_named(name), root, gold, name)
+
+        return _publish(spark, source_dir, gold, name, write, named=True)
 
     job.__name__ = f"gold_{name}_named"
-    job.__doc__ = f"Postings-script gold {name}."
+    job.__doc__ = f"Postings-script gold {name}, written as the postings script's gold table {name}."
     return job
 
 
@@ -379,8 +440,13 @@ def check_join_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Failing-row counts of every row-level rule, per table and layer."""
-    return Q.quality_report(layers(spark, source_dir))
+    """Failing-row counts of every row-level rule, per table and layer, written as
+    table checks.quality_report (a refresh counts them on its own writes)."""
+
+    def write(root: str) -> None:
+        write_table(Q.quality_report(layers(spark, source_dir)), root, "checks", "quality_report")
+
+    return _publish(spark, source_dir, "checks", "quality_report", write)
 
 
 # Approximate analyses.

@@ -213,7 +213,11 @@ def check_join_coverage(bronze_postings, bronze_companies, silver_postings, silv
     )
 
 
-def _table_rules(table: str) -> dict[str, Column]:
+QUALITY_REPORT_SCHEMA = "check_name string, table_name string, layer string, nb_lignes bigint"
+
+
+def table_rules(table: str) -> dict[str, Column]:
+    """The row-level rules of the quality report that apply to ``table``, by check name."""
     rules = {"blank_required": any_blank(REQUIRED[table])}
     if table == "job_postings":
         rules["salary_order"] = salary_order_violation()
@@ -237,7 +241,7 @@ def quality_report(layers) -> DataFrame:
         for layer in LAYERS:
             df = getattr(layers, layer)(table)
             frames.append(
-                _counts(df, _table_rules(table), {"table_name": table, "layer": layer}, "nb_lignes")
+                _counts(df, table_rules(table), {"table_name": table, "layer": layer}, "nb_lignes")
                 .withColumnRenamed("_rule", "check_name")
                 .select("check_name", "table_name", "layer", "nb_lignes")
             )

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,7 @@ from jobmart.plans.layers import StoredLayers, build_gold, build_gold_named
 from jobmart.schemas import JOB_POSTINGS_TEXT, SOURCE_NAMES, SOURCES
 from jobmart.sources import loads
 from jobmart.sources.raw import read_source
-from jobmart.sources.tables import mark_building, mark_ready, read_table, write_table
+from jobmart.sources.tables import mark_building, mark_ready, read_table, table_path, write_table
 
 NAMED_PREFIX = "postings_"
 MAIN_MANIFEST = "_manifest_layers.json"
@@ -54,15 +54,38 @@ def _run_all(tasks: list, workers: int = PARALLEL_WRITES) -> list:
         return [f.result() for f in [pool.submit(t) for t in tasks]]
 
 
-def write_counted(df: DataFrame, root: str, layer: str, name: str) -> int:
-    """Replace table ``layer.name`` with ``df`` and return the number of rows written.
+def write_counted(
+    df: DataFrame, root: str, layer: str, name: str, rules: dict[str, Column] | None = None
+) -> tuple[int, dict[str, int]]:
+    """Replace table ``layer.name`` with ``df``; return its row count and rule failure counts.
 
-    The rows are counted by an observation on the write itself, in its
-    final stage, so counting costs no second pass over the written table.
+    Rows, and rows failing each of ``rules``, are counted by an observation
+    on the write itself, in its final stage, so counting costs no second
+    pass over the written table.
     """
+    rules = rules or {}
     obs = Observation(f"rows_{layer}_{name}")
-    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), root, layer, name)
-    return int(obs.get["rows"])
+    metrics = [F.count(F.lit(1)).alias("_rows")] + [
+        F.count_if(rule).alias(check) for check, rule in rules.items()
+    ]
+    write_table(df.observe(obs, *metrics), root, layer, name)
+    got = obs.get
+    return int(got["_rows"]), {check: int(got[check]) for check in rules}
+
+
+def write_load_counts(spark: SparkSession, root: str, layer: str, rows: list[tuple]) -> None:
+    """Replace the rows of these sources in table ``layer.load_report`` (one partition per source)."""
+    (
+        spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
+        .write.option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .partitionBy("table_name")
+        .parquet(table_path(root, layer, "load_report"))
+    )
+
+
+def read_load_counts(spark: SparkSession, root: str, layer: str = "bronze") -> DataFrame:
+    return read_table(spark, root, layer, "load_report").select(*LOAD_REPORT_SCHEMA.names)
 
 
 def write_volumes(spark: SparkSession, root: str, layer: str, counts: list[tuple[str, str, int]]) -> DataFrame:
@@ -73,27 +96,49 @@ def write_volumes(spark: SparkSession, root: str, layer: str, counts: list[tuple
 
 def load_source(
     spark: SparkSession, source_dir: str, root: str, name: str, fmt: str = "parquet",
-    layer: str = "bronze",
+    layer: str = "bronze", failures: dict | None = None,
 ) -> tuple[str, int, int, int]:
     """Load one source into ``layer.name``; return (name, parsed, loaded, rejected).
 
     Rows parsed and rejected are counted by an observation on the bronze
-    write itself, so accounting costs no extra pass over the source.
+    write itself, so accounting costs no extra pass over the source. With
+    ``failures`` (a dict), the loaded rows failing each quality rule of the
+    table are counted on the same write and stored in it.
     """
     source = SOURCES[name]
     parsed = loads.parse(read_source(spark, source_dir, name, fmt), source)
-    obs = Observation(f"load_{name}")
+    obs = Observation(f"load_{layer}_{name}")
     observed = parsed.observe(
         obs,
         F.count(F.lit(1)).alias("parsed"),
         F.count_if(F.col(loads.BAD_COLUMN).isNotNull()).alias("rejected"),
     )
-    write_table(loads.loaded_rows(observed, source), root, layer, name)
+    rules = Q.table_rules(name) if failures is not None else None
+    _, failing = write_counted(loads.loaded_rows(observed, source), root, layer, name, rules)
+    if failures is not None:
+        failures.update(failing)
     metrics = obs.get
     n_parsed, n_rejected = int(metrics["parsed"]), int(metrics["rejected"])
     return name, n_parsed, n_parsed - n_rejected, n_rejected
 
 
+def load_strict_postings(
+    spark: SparkSession, source_dir: str, root: str, layer: str, fmt: str = "parquet"
+) -> int:
+    """Load the postings as 27 text columns into ``layer.job_postings``; return the row count.
+
+    Every record is parsed and checked before anything is written, so a
+    malformed record fails the load and leaves the earlier table in place.
+    """
+    text = loads.load_strict_text(
+        read_source(spark, source_dir, "job_postings", fmt, strict=True), JOB_POSTINGS_TEXT
+    )
+    # Touch every field so the reader parses (and validates) whole records.
+    n_text = text.select(F.xxhash64(*text.columns).alias("h")).agg(F.count("h")).collect()[0][0]
+    write_table(text, root, layer, "job_postings")
+    return int(n_text)
+
+
 def write_rejected(
     spark: SparkSession, source_dir: str, root: str, names: list[str], fmt: str = "parquet",
     layer: str = "bronze",
@@ -111,28 +156,39 @@ def write_rejected(
     write_table(Q.union_all(frames), root, layer, "rejected_rows")
 
 
-def load_all(spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet") -> dict[str, int]:
+def load_all(
+    spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet"
+) -> tuple[dict[str, int], dict[str, dict[str, int]]]:
     """Load the eight sources and quarantine their rejects; write the load accounting.
 
-    Returns the rows loaded into each bronze table.
+    Returns the rows loaded into each bronze table and, per table, the
+    loaded rows failing each quality rule.
     """
-    tasks = [lambda n=n: load_source(spark, source_dir, root, n, fmt) for n in SOURCE_NAMES]
+    failures: dict[str, dict[str, int]] = {n: {} for n in SOURCE_NAMES}
+    tasks = [
+        lambda n=n: load_source(spark, source_dir, root, n, fmt, failures=failures[n]) for n in SOURCE_NAMES
+    ]
     tasks.append(lambda: write_rejected(spark, source_dir, root, SOURCE_NAMES, fmt))
     rows = [r for r in _run_all(tasks) if r is not None]
-    write_table(spark.createDataFrame(rows, LOAD_REPORT_SCHEMA), root, "bronze", "load_report")
-    return {name: loaded for name, _, loaded, _ in rows}
+    write_load_counts(spark, root, "bronze", rows)
+    return {name: loaded for name, _, loaded, _ in rows}, failures
 
 
-def build_silver(spark: SparkSession, root: str) -> dict[str, int]:
-    """Silver tables from the written bronze tables; returns their row counts."""
+def build_silver(spark: SparkSession, root: str) -> tuple[dict[str, int], dict[str, dict[str, int]]]:
+    """Silver tables from the written bronze tables; returns row and rule failure counts."""
     stored = StoredLayers(spark, root, root)
-    counts = _run_all(
+    written = _run_all(
         [
-            lambda n=n: write_counted(S.SILVER_BUILDERS[n](stored.bronze(n)), root, "silver", n)
+            lambda n=n: write_counted(
+                S.SILVER_BUILDERS[n](stored.bronze(n)), root, "silver", n, Q.table_rules(n)
+            )
             for n in SOURCE_NAMES
         ]
     )
-    return dict(zip(SOURCE_NAMES, counts))
+    return (
+        {n: rows for n, (rows, _) in zip(SOURCE_NAMES, written)},
+        {n: failing for n, (_, failing) in zip(SOURCE_NAMES, written)},
+    )
 
 
 def build_gold_layer(spark: SparkSession, root: str) -> dict[str, int]:
@@ -146,29 +202,30 @@ def build_gold_layer(spark: SparkSession, root: str) -> dict[str, int]:
     ]
     for wave in waves:
         written = _run_all([lambda n=n: write_counted(build_gold(stored, n), root, "gold", n) for n in wave])
-        counts.update(zip(wave, written))
+        counts.update({n: rows for n, (rows, _) in zip(wave, written)})
     return counts
 
 
-def full_refresh(
-    spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet", with_checks: bool = False
-) -> DataFrame:
+def full_refresh(spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet") -> DataFrame:
     """Rebuild all bronze, silver and gold tables; return their row counts.
 
     The counts are those of the rows written, observed on each write, and
-    are kept as ``checks.volumes``. With ``with_checks`` the quality report
-    over the written bronze and silver tables is written as
+    are kept as ``checks.volumes``. The quality rules are counted on the
+    bronze and silver writes in the same way and kept as
     ``checks.quality_report``.
     """
     mark_building(spark, root, MAIN_MANIFEST)
-    layers = {
-        "bronze": load_all(spark, source_dir, root, fmt),
-        "silver": build_silver(spark, root),
-        "gold": build_gold_layer(spark, root),
-    }
-    if with_checks:
-        stored = StoredLayers(spark, root, source_dir)
-        write_table(Q.quality_report(stored), root, "checks", "quality_report")
+    bronze_rows, bronze_failing = load_all(spark, source_dir, root, fmt)
+    silver_rows, silver_failing = build_silver(spark, root)
+    layers = {"bronze": bronze_rows, "silver": silver_rows, "gold": build_gold_layer(spark, root)}
+    failing = {"bronze": bronze_failing, "silver": silver_failing}
+    report = [
+        (check, n, layer, failing[layer][n][check])
+        for n in SOURCE_NAMES
+        for layer in failing
+        for check in Q.table_rules(n)
+    ]
+    write_table(spark.createDataFrame(report, Q.QUALITY_REPORT_SCHEMA), root, "checks", "quality_report")
     volumes = write_volumes(
         spark, root, "checks", [(n, layer, layers[layer][n]) for n in SOURCE_NAMES for layer in layers]
     )
@@ -189,28 +246,22 @@ def postings_refresh_named(
     bronze, silver, gold = prefix + "bronze", prefix + "silver", prefix + "gold"
     manifest = f"_manifest_{prefix.rstrip('_')}.json"
     mark_building(spark, root, manifest)
-    text = loads.load_strict_text(
-        read_source(spark, source_dir, "job_postings", fmt, strict=True), JOB_POSTINGS_TEXT
-    )
-    # Touch every field so the reader parses (and validates) whole records;
-    # the count is the bronze table's row count.
-    n_text = text.select(F.xxhash64(*text.columns).alias("h")).agg(F.count("h")).collect()[0][0]
+    n_text = load_strict_postings(spark, source_dir, root, bronze, fmt)
     bridges = ["benefits", "job_skills", "job_industries"]
     loaded = _run_all(
         [lambda n=n: load_source(spark, source_dir, root, n, fmt, layer=bronze) for n in bridges]
-        + [lambda: write_table(text, root, bronze, "job_postings")]
         + [lambda: write_rejected(spark, source_dir, root, bridges, fmt, layer=bronze)]
     )
-    counts = {"bronze": {"job_postings": int(n_text)}, "silver": {}, "gold": {}}
+    counts = {"bronze": {"job_postings": n_text}, "silver": {}, "gold": {}}
     counts["bronze"].update({name: n_loaded for name, _, n_loaded, _ in loaded[: len(bridges)]})
     stored = StoredLayers(spark, root, source_dir, named_prefix=prefix)
     silver_tables = {"job_postings": S.silver_job_postings_named(stored.bronze_postings_text())}
     silver_tables.update({n: S.SILVER_BUILDERS[n](read_table(spark, root, bronze, n)) for n in bridges})
     written = _run_all([lambda n=n, df=df: write_counted(df, root, silver, n) for n, df in silver_tables.items()])
-    counts["silver"].update(zip(silver_tables, written))
+    counts["silver"].update({n: rows for n, (rows, _) in zip(silver_tables, written)})
     names = ["job_postings", "benefits", "job_skills", "job_industries"]
     written = _run_all([lambda n=n: write_counted(build_gold_named(stored, n), root, gold, n) for n in names])
-    counts["gold"].update(zip(names, written))
+    counts["gold"].update({n: rows for n, (rows, _) in zip(names, written)})
     write_table(build_gold_named(stored, "job_postings_full"), root, gold, "job_postings_full")
     volumes = write_volumes(
         spark, root, prefix + "checks", [(n, layer, counts[layer][n]) for n in names for layer in counts]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from jobmart import jobs
 from jobmart.plans import analyses as A
+from jobmart.plans import quality as Q
 from jobmart.plans.layers import SourceLayers
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -73,16 +74,28 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_rankings_limit_rows_before_the_shuffle(spark):
+def test_rankings_limit_rows_before_the_shuffle(spark, L):
     plan = _plan(jobs.top_titles_by_industry(spark, data_dir(FOLDER)))
     assert "WindowGroupLimit" in plan
-    silver_plan = _plan(jobs.silver_job_postings(spark, data_dir(FOLDER)))
+    # The plan that builds the silver postings table, not the written table read back.
+    silver_plan = _plan(L.silver("job_postings"))
     assert "WindowGroupLimit" in silver_plan
 
 
-@pytest.mark.parametrize("name", ["top_titles_by_industry", "skill_pairs", "gold_job_postings_full", "quality_report"])
-def test_no_python_and_no_cartesian_product(spark, name):
-    plan = _plan(getattr(jobs, name)(spark, data_dir(FOLDER)))
+PLANS = {
+    "top_titles_by_industry": lambda L: A.top_titles_by_industry(L.gold("job_industries")),
+    "skill_pairs": lambda L: A.skill_pairs(L.gold("job_skills")),
+    "salary_percentiles_by_industry": lambda L: A.salary_percentiles_by_industry(
+        L.silver("job_industries"), L.silver("job_postings")
+    ),
+    "gold_job_postings_full": lambda L: L.gold("job_postings_full"),
+    "quality_report": lambda L: Q.quality_report(L),
+}
+
+
+@pytest.mark.parametrize("name", sorted(PLANS))
+def test_no_python_and_no_cartesian_product(L, name):
+    plan = _plan(PLANS[name](L))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 

@@ -55,7 +55,7 @@ def test_refresh_writes_the_defined_tables(spark, refreshed):
     stored = StoredLayers(spark, root)
     for name in ["job_postings", "companies", "job_postings_full", "companies_full"]:
         assert_same_rows(collect(stored.gold(name)), collect(jobs.layers(spark, data_dir(SMALL)).gold(name)), name)
-    report = collect(stored.spark.read.parquet(f"{root}/bronze/load_report"))
+    report = collect(R.read_load_counts(spark, root))
     assert_same_rows(report, collect(jobs.load_report(spark, data_dir(SMALL))), "load_report")
     rejected = collect(stored.spark.read.parquet(f"{root}/bronze/rejected_rows"))
     assert_same_rows(rejected, collect(jobs.quarantine_rejected_rows(spark, data_dir(SMALL))), "rejected")
