@@ -31,6 +31,7 @@ from jobmart.sources.tables import ensure_checkpoint_dir
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
+BUCKETS_CONF = "jobmart.upsert.buckets"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -81,14 +82,33 @@ COMPANY_SNAPSHOTS = StoreSpec(
 
 
 class VersionStore:
-    """One chosen source row per key, kept under ``root`` and updated per batch."""
+    """One chosen source row per key, kept under ``root`` and updated per batch.
 
-    def __init__(self, spark: SparkSession, root: str, spec: StoreSpec, buckets: int = DEFAULT_BUCKETS):
+    The number of key buckets bounds how much one batch rewrites: a batch
+    rewrites the buckets its keys fall in. It is ``buckets`` if given, else
+    the session's ``jobmart.upsert.buckets`` (default 64); a store keeps the
+    count it was first written with, so reopening it never re-buckets keys.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, spec: StoreSpec, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.spec = spec
-        self.buckets = buckets
         self.columns = SOURCES[spec.source].names
+        recorded = self._recorded_buckets()
+        if recorded is not None:
+            self.buckets = recorded
+        else:
+            self.buckets = buckets or int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
+
+    @property
+    def _buckets_path(self) -> str:
+        return f"{self.root}/_buckets"
+
+    def _recorded_buckets(self) -> int | None:
+        if not path_exists(self.spark, self._buckets_path):
+            return None
+        return int(self.spark.read.parquet(self._buckets_path).first()["buckets"])
 
     @property
     def state_path(self) -> str:
@@ -122,6 +142,10 @@ class VersionStore:
         """Merge a batch of bronze rows; replaying a committed batch does nothing."""
         if self.committed(batch_id):
             return
+        if not path_exists(self.spark, self._buckets_path):
+            self.spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(
+                self._buckets_path
+            )
         if rejected is not None:
             (
                 rejected.withColumn("batch_id", F.lit(batch_id))

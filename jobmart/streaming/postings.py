@@ -90,7 +90,8 @@ def stream_postings_by_industry(
     stores makes a replayed batch give the same counts.
     """
     postings_store = VersionStore(spark, f"{root}/postings", POSTINGS)
-    pairs_store = VersionStore(spark, f"{root}/pairs", INDUSTRY_PAIRS)
+    # Both stores must bucket jobs alike, so the pairs take the postings' count.
+    pairs_store = VersionStore(spark, f"{root}/pairs", INDUSTRY_PAIRS, buckets=postings_store.buckets)
     posting_type = JOB_POSTINGS.text_schema()
     pair_type = JOB_INDUSTRIES.text_schema()
     postings = _stream(spark, postings_path, posting_type, files_per_trigger).select(

@@ -105,6 +105,20 @@ def test_each_upsert_equals_the_table_of_rows_so_far(spark, scratch):
     assert_same_rows(collect(store.table()), collect(expected), "replays")
 
 
+def test_a_store_keeps_the_bucket_count_it_was_written_with(spark, scratch):
+    root = fresh(scratch, "buckets")
+    raw = read_source(spark, data_dir(SMALL), "job_postings")
+    M.VersionStore(spark, root, M.POSTINGS, buckets=4).merge_raw(raw, 0)
+    spark.conf.set(M.BUCKETS_CONF, "16")
+    try:
+        assert M.VersionStore(spark, root, M.POSTINGS).buckets == 4
+        assert M.VersionStore(spark, fresh(scratch, "buckets"), M.POSTINGS).buckets == 16
+    finally:
+        spark.conf.unset(M.BUCKETS_CONF)
+    states = os.listdir(f"{root}/state")
+    assert sorted(d for d in states if d.startswith("_bucket=")) == [f"_bucket={i}" for i in range(4)]
+
+
 @pytest.mark.parametrize(
     "spec,name",
     [(M.COMPANY_RECORDS, "silver_companies"), (M.COMPANY_SNAPSHOTS, "silver_employee_counts")],
