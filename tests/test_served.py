@@ -51,3 +51,26 @@ def test_changed_sources_are_not_served(spark, served, scratch):
         os.makedirs(copy, exist_ok=True)
         shutil.copyfile(f"{data_dir(FOLDER)}/{t}.parquet", f"{copy}/{t}.parquet")
     assert type(jobs.layers(spark, copy)) is SourceLayers
+
+
+def test_a_single_table_from_other_sources_stops_serving(spark, scratch):
+    root = os.path.join(scratch, "mixed-warehouse")
+    copy = os.path.join(scratch, "small-copy")
+    os.makedirs(copy, exist_ok=True)
+    for t in SOURCE_TABLES:
+        shutil.copyfile(f"{data_dir('sf0.001')}/{t}.parquet", f"{copy}/{t}.parquet")
+    previous = spark.conf.get(ROOT_CONF, None)
+    spark.conf.set(ROOT_CONF, root)
+    try:
+        jobs.full_refresh(spark, data_dir("sf0.001")).collect()
+        assert isinstance(jobs.layers(spark, data_dir("sf0.001")), StoredLayers)
+        stored = jobs.gold_companies(spark, data_dir("sf0.001")).count()
+        assert isinstance(jobs.layers(spark, data_dir("sf0.001")), StoredLayers)
+        written = jobs.gold_companies(spark, copy)
+        assert written.count() == stored
+        assert type(jobs.layers(spark, data_dir("sf0.001"))) is SourceLayers
+    finally:
+        if previous is None:
+            spark.conf.unset(ROOT_CONF)
+        else:
+            spark.conf.set(ROOT_CONF, previous)
