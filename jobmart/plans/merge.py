@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators import keep_first
 from jobmart.plans import silver as S
-from jobmart.schemas import COMPANIES, EMPLOYEE_COUNTS, JOB_POSTINGS, SOURCES
+from jobmart.schemas import COMPANIES, JOB_POSTINGS, SOURCES
 from jobmart.sources import loads
 from jobmart.sources.tables import ensure_checkpoint_dir
 

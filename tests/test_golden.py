@@ -15,7 +15,6 @@ import pytest
 from jobmart import jobs
 from jobmart.plans import silver as S
 from jobmart.schemas import JOB_POSTINGS, SOURCES
-from tests.compare import assert_same_rows
 
 N = None
 
