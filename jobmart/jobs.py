@@ -556,6 +556,11 @@ def remote_share_by_work_type(spark: SparkSession, source_dir: str) -> DataFrame
     return A.remote_share_by_work_type(layers(spark, source_dir).silver("job_postings"))
 
 
+def postings_by_listing_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean postings, and those allowing remote work, per month of listing."""
+    return A.postings_by_listing_month(layers(spark, source_dir).silver("job_postings"))
+
+
 def top_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty locations with the most clean postings."""
     return A.top_locations(layers(spark, source_dir).silver("job_postings"))

@@ -427,3 +427,22 @@ def remote_share_by_work_type(postings: DataFrame) -> DataFrame:
 def top_locations(postings: DataFrame, k: int = 20) -> DataFrame:
     """The locations with the most clean postings."""
     return _top_values(postings, "location", "nb_offres", k)
+
+
+MILLIS_PER_DAY = 86_400_000
+
+
+def postings_by_listing_month(postings: DataFrame) -> DataFrame:
+    """Clean postings, and those allowing remote work, per month of listing (UTC).
+
+    ``listed_time`` is in epoch milliseconds; the month comes from the whole
+    UTC day, so it does not depend on the session time zone. Postings
+    without a listing time are left out.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("listed_time") / F.lit(MILLIS_PER_DAY)).cast("int"))
+    return (
+        postings.filter(F.col("listed_time").isNotNull())
+        .groupBy(F.date_format(day, "yyyy-MM").alias("listing_month"))
+        .agg(_rows().alias("nb_offres"), F.count_if(F.col("remote_allowed")).cast("bigint").alias("nb_remote"))
+        .orderBy("listing_month")
+    )

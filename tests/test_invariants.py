@@ -199,3 +199,15 @@ def test_dashboard_answers_equal_the_single_queries_in_order(spark):
         assert positions == list(range(1, len(positions) + 1)), name
         got = [tuple(json.loads(r).get(c) for c in df.columns) for _, r in sorted(served[name])]
         assert got == collect(df), name
+
+
+def test_listing_months_do_not_depend_on_the_session_time_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = collect(jobs.postings_by_listing_month(spark, data_dir(FOLDER)))
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        ahead = collect(jobs.postings_by_listing_month(spark, data_dir(FOLDER)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert utc == ahead and len(utc) > 1
