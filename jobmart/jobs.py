@@ -353,6 +353,11 @@ def salary_quartiles_by_currency(spark: SparkSession, source_dir: str) -> DataFr
     return A.salary_quartiles_by_currency(layers(spark, source_dir).silver("job_postings"))
 
 
+def salary_by_experience_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact quartiles of yearly maximum salary per experience level."""
+    return A.salary_by_experience_level(layers(spark, source_dir).silver("job_postings"))
+
+
 def postings_by_company_size_and_industry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per posting industry, postings per company size class with their share of the industry."""
     L = layers(spark, source_dir)

@@ -353,6 +353,22 @@ def salary_quartiles_by_currency(postings: DataFrame) -> DataFrame:
     return nearest_rank_quartiles(yearly, "currency", "max_salary").orderBy("currency")
 
 
+def salary_by_experience_level(postings: DataFrame) -> DataFrame:
+    """Exact quartiles of yearly ``max_salary`` per experience level, missing levels left out.
+
+    Shows how pay rises with seniority; currencies are mixed, as in every
+    salary ranking here.
+    """
+    yearly = postings.filter(
+        (F.col("pay_period") == F.lit("YEARLY"))
+        & F.col("max_salary").isNotNull()
+        & non_blank("formatted_experience_level")
+    )
+    return nearest_rank_quartiles(yearly, "formatted_experience_level", "max_salary").orderBy(
+        "formatted_experience_level"
+    )
+
+
 def postings_by_company_size_and_industry(job_industries: DataFrame, postings: DataFrame) -> DataFrame:
     """Per posting industry, postings per company size class with their share of the industry.
 
