@@ -342,6 +342,12 @@ def skill_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.skill_pairs(layers(spark, source_dir).gold("job_skills"))
 
 
+def skill_pairs_by_industry(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten skill pairs most often requested together in each posting industry."""
+    L = layers(spark, source_dir)
+    return A.skill_pairs_by_industry(L.gold("job_skills"), L.gold("job_industries"))
+
+
 def salary_percentiles_by_industry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact quartiles of yearly maximum salary per posting industry."""
     L = layers(spark, source_dir)

@@ -229,18 +229,14 @@ def salary_by_company_size(postings: DataFrame) -> DataFrame:
     ).orderBy("company_size_label")
 
 
-def skill_pairs(job_skills: DataFrame, k: int = 20) -> DataFrame:
-    """Pairs of skill codes most often requested together.
+def _skill_sets(job_skills: DataFrame) -> DataFrame:
+    """Each job's distinct skills as one sorted array (bounded by the skill vocabulary)."""
+    return job_skills.groupBy("job_id").agg(F.array_sort(F.collect_set("skill_abr")).alias("skills"))
 
-    Each job's distinct skills become one sorted set (bounded by the skill
-    vocabulary), identical sets are counted once with a weight, and only
-    then are a set's pairs listed, so the work grows with the number of
-    distinct skill sets rather than with the number of jobs.
-    """
-    sets = job_skills.groupBy("job_id").agg(
-        F.array_sort(F.collect_set("skill_abr")).alias("skills")
-    )
-    weighted = sets.groupBy("skills").agg(_rows().alias("jobs"))
+
+def _pairs_of_sets(weighted: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, skill_a, skill_b, nb_offres) from rows of (keys, skills, jobs): each set's
+    pairs (skill_a < skill_b) listed once and weighted by the jobs holding that set."""
     pairs = F.flatten(
         F.transform(
             "skills",
@@ -250,13 +246,44 @@ def skill_pairs(job_skills: DataFrame, k: int = 20) -> DataFrame:
             ),
         )
     )
-    exploded = weighted.select(F.explode(pairs).alias("p"), "jobs").select("p.*", "jobs")
-    counts = exploded.groupBy("skill_a", "skill_b").agg(
-        F.sum("jobs").cast("bigint").alias("nb_offres")
-    )
+    exploded = weighted.select(*keys, F.explode(pairs).alias("p"), "jobs").select(*keys, "p.*", "jobs")
+    return exploded.groupBy(*keys, "skill_a", "skill_b").agg(F.sum("jobs").cast("bigint").alias("nb_offres"))
+
+
+def skill_pairs(job_skills: DataFrame, k: int = 20) -> DataFrame:
+    """Pairs of skill codes most often requested together.
+
+    Each job's distinct skills become one sorted set (bounded by the skill
+    vocabulary), identical sets are counted once with a weight, and only
+    then are a set's pairs listed, so the work grows with the number of
+    distinct skill sets rather than with the number of jobs.
+    """
+    weighted = _skill_sets(job_skills).groupBy("skills").agg(_rows().alias("jobs"))
+    counts = _pairs_of_sets(weighted, [])
     return top_k(counts, [F.desc("nb_offres"), F.asc("skill_a"), F.asc("skill_b")], k)
 
 
+def skill_pairs_by_industry(job_skills: DataFrame, job_industries: DataFrame, n: int = 10) -> DataFrame:
+    """The skill pairs most often requested together within each posting industry.
+
+    As for ``skill_pairs``, but identical skill sets are counted once per
+    industry, and the ten pairs of each industry are ranked (``rang``).
+    """
+    weighted = (
+        _skill_sets(job_skills)
+        .join(job_industries.select("job_id", "industry_id"), "job_id")
+        .groupBy("industry_id", "skills")
+        .agg(_rows().alias("jobs"))
+    )
+    counts = _pairs_of_sets(weighted, ["industry_id"])
+    ranked = top_n_per_group(
+        counts, ["industry_id"], [F.desc("nb_offres"), F.asc("skill_a"), F.asc("skill_b")], n
+    )
+    return ranked.select("industry_id", "skill_a", "skill_b", "nb_offres", "rang").orderBy(
+        "industry_id", "rang"
+    )
+
+
 QUARTILE_BUCKETS = 128
 
 
