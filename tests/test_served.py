@@ -13,6 +13,7 @@ import shutil
 import pytest
 
 from jobmart import jobs
+from jobmart.plans import refresh as R
 from jobmart.plans.layers import SourceLayers, StoredLayers
 from jobmart.plans.reference_sql import reference_names, reference_sql
 from jobmart.sources.tables import ROOT_CONF
@@ -74,3 +75,26 @@ def test_a_single_table_from_other_sources_stops_serving(spark, scratch):
             spark.conf.unset(ROOT_CONF)
         else:
             spark.conf.set(ROOT_CONF, previous)
+
+
+def test_table_jobs_write_their_tables_when_nothing_is_served(spark, scratch):
+    root = os.path.join(scratch, "single-tables")
+    previous = spark.conf.get(ROOT_CONF, None)
+    spark.conf.set(ROOT_CONF, root)
+    try:
+        folder = data_dir("sf0.001")
+        loaded = jobs.load_benefits(spark, folder)
+        assert os.path.isdir(os.path.join(root, "bronze", "benefits"))
+        report = {r["table_name"]: tuple(r) for r in jobs.load_report(spark, folder).collect()}
+        assert [tuple(r) for r in R.read_load_counts(spark, root).collect()] == [report["benefits"]]
+        assert report["benefits"][2] == loaded.count()
+        jobs.load_companies(spark, folder)
+        assert sorted(r["table_name"] for r in R.read_load_counts(spark, root).collect()) == ["benefits", "companies"]
+        quality = jobs.quality_report(spark, folder)
+        assert os.path.isdir(os.path.join(root, "checks", "quality_report"))
+        assert quality.count() == 28
+    finally:
+        if previous is None:
+            spark.conf.unset(ROOT_CONF)
+        else:
+            spark.conf.set(ROOT_CONF, previous)
