@@ -10,12 +10,15 @@ the environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.llm import exact_dedup, language_id, packing, simhash
-from jobmart.llm.storage import stored
+from jobmart.llm import byte_bpe, exact_dedup, language_id, packing, simhash, token_files, warc
+from jobmart.llm.storage import new_folder, stored
 
 SEQUENCE_TOKENS = 1024
 
@@ -59,3 +62,36 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     prints = simhash.with_fingerprint(_table(spark, source_dir, "documents")).select("doc_id", "simhash")
     grouped = simhash.group_fingerprints(stored(prints))
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_file_contents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the token files of all documents hold, read back from them."""
+    path = new_folder(spark)
+    token_files.write_token_files(_table(spark, source_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    found = token_files.read_token_files(spark, path)
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def archive_contents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The records of the archives of all pages, read back from them."""
+    path = new_folder(spark)
+    warc.write_archives(_table(spark, source_dir, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+@F.arrow_udf("string")
+def _ids_sha256(ids: pa.Array) -> pa.Array:
+    """SHA-256 of the decimal ids joined by commas."""
+    return pa.array([sha256(",".join(map(str, np.frombuffer(i.as_py(), "<u4").tolist())).encode()).hexdigest() for i in ids])
+
+
+def byte_bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checksums of each document's byte-level BPE ids and of the text decoded from them."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    ids = _table(spark, source_dir, "documents").select("doc_id", byte_bpe.encode_text(F.col("text"), ranks).alias("ids"))
+    return ids.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        _ids_sha256("ids").alias("ids_sha256"),
+        F.sha2(byte_bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
