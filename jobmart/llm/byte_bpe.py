@@ -99,6 +99,8 @@ class BytePairEncoder:
             else:
                 dead[at] = 1
                 untried.pop()
+                if not found:
+                    raise ValueError("the ranks aren't those of merges: no tokens fit together")
                 at -= len(self.tokens[found.pop()])
         return found
 

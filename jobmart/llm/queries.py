@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from jobmart.llm import byte_bpe, exact_dedup, language_id, packing, simhash, token_files, warc
+from jobmart.llm import byte_bpe, exact_dedup, html_text, language_id, language_model, nearest, packing, simhash, token_files, warc
 from jobmart.llm.storage import new_folder, stored
 
 SEQUENCE_TOKENS = 1024
@@ -79,7 +80,7 @@ def archive_contents(spark: SparkSession, source_dir: str) -> DataFrame:
     return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _ids_sha256(ids: pa.Array) -> pa.Array:
     """SHA-256 of the decimal ids joined by commas."""
     return pa.array([sha256(",".join(map(str, np.frombuffer(i.as_py(), "<u4").tolist())).encode()).hexdigest() for i in ids])
@@ -95,3 +96,20 @@ def byte_bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
         _ids_sha256("ids").alias("ids_sha256"),
         F.sha2(byte_bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of each page."""
+    found = html_text.extract_text(_table(spark, source_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest vectors found for every fiftieth vector."""
+    return nearest.nearest(_table(spark, source_dir, "embeddings"), "vec_id % 50 = 0", k=5)
+
+
+def document_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The probability of each document under a language model of the documents outside one fold of five."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", (fold("doc_id", 5) == 1).alias("held_out"), "text")
+    return language_model.score_texts(docs, language_model.learn_language(docs.where("NOT held_out")))
