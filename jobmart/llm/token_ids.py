@@ -9,12 +9,17 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import cache
+from unicodedata import is_normalized
 
 import numpy as np
 
 #: Words whose ids a worker keeps, twice this at most.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 500_000
+#: Byte-level vocabularies write each byte as a character: itself if it is printable, else the next one from 256 on.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_CHARACTERS = dict(zip((b for b in range(256) if b not in PRINTABLE), range(256, 512), strict=False))
 
 
 class WordCache(dict):
@@ -52,19 +57,29 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.spaces = self.whole("a b") != self.whole("a") + self.whole("b")
         self.folds = self.whole("A") == self.whole("a")
+        self.lead = " ".translate(BYTE_CHARACTERS) * self.spaces
+        self.marks = {mark: self.whole(mark) for mark in (".", ",")}
+        self.plain = all(self._letters(w) == self.whole(" " * self.spaces + w) for w in ("a", "tokens", "été"))
         self.words = WordCache(self._word)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _letters(self, word: str) -> bytes:
+        """Ids of a word of letters that normalising leaves as it is; nothing splits it, so merging is all there is to do."""
+        written = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        ids = [t.id for t in self.tokenizer.model.tokenize(self.lead + written)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _word(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[:-1].isalpha():  # a split comes before the mark
-            return self.words[word[:-1]] + self.whole(word[-1])
-        if self.spaces:
-            return self.whole(" " + word)
-        if self.folds and word.isascii() and word != word.lower():
-            return self.words[word.lower()]
-        return self.whole(word) if word else b""
+        if word.isalpha():
+            if self.folds and not word.islower() and word.isascii():
+                return self.words[word.lower()]
+            if self.plain and (not self.folds or word.isascii() or word == word.lower() and is_normalized("NFC", word)):
+                return self._letters(word)
+        elif word[-1:] in self.marks and word[:-1].isalpha():  # a split comes before the mark
+            return self.words[word[:-1]] + self.marks[word[-1]]
+        return self.whole(" " + word) if self.spaces else self.whole(word) if word else b""
 
     def encode(self, text: str) -> bytes:
         if self.spaces:
