@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from uuid import uuid4
 from zlib import crc32
 
 import numpy as np
@@ -29,7 +30,12 @@ SEQUENCE_WORDS = 48
 SEQUENCES = 192
 UPDATES = 150
 #: Words that are labelled together.
-BATCH_WORDS = 1_000_000
+BATCH_WORDS = 500_000
+#: Long texts are labelled in runs of so many words, each with some words more on either side. What lies
+#: beyond those has no measurable effect on a word's label.
+RUN_WORDS, BESIDE_WORDS = 512, 32
+#: Words whose scores a worker keeps, twice this at most.
+KEPT_WORDS = 250_000
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -38,12 +44,15 @@ def letters(word: str) -> str:
     return word.lower() if word.isalpha() else _NO_LETTERS.sub("", word).lower()
 
 
-def features(word: str) -> list[int]:
-    """Feature numbers of a word in lower-case letters."""
-    marked = f"<{word}>"
-    names = [f"={word}", *(f"p{word[:n]}" for n in (2, 3)), *(f"s{word[-n:]}" for n in (2, 3, 4))]
-    names += [marked[i : i + n] for n in (2, 3) for i in range(min(len(marked), 40) - n + 1)]
-    return [crc32(n.encode()) % FEATURES for n in names]
+def features(word: str) -> np.ndarray:
+    """Feature numbers of a word in lower-case letters: the word, its first and last bytes, and all runs of three."""
+    marked = f"<{word}>".encode()
+    found = [crc32(marked, 1), crc32(marked[:4], 2), crc32(marked[-3:], 3), crc32(marked[-5:], 4)]
+    found += [crc32(marked[i : i + 3]) for i in range(min(len(marked), 60) - 2)]
+    return np.array(found) % FEATURES
+
+
+_KNOWN_WORDS: dict[str, WordCache] = {}
 
 
 @dataclass
@@ -51,20 +60,25 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray  # by feature and language
     transitions: np.ndarray  # scores of going from one language to another
-    words: WordCache = field(default=None, repr=False)
+    name: str = field(default_factory=lambda: uuid4().hex)
 
-    def __getstate__(self):
-        return {**self.__dict__, "words": None}
+    def word_scores(self) -> WordCache:
+        """Scores of words as bytes, none for words without letters; a worker process keeps them over tasks."""
+        if self.name not in _KNOWN_WORDS:
+            _KNOWN_WORDS.clear()
+            _KNOWN_WORDS[self.name] = WordCache(self._word, KEPT_WORDS)
+        return _KNOWN_WORDS[self.name]
 
     def _word(self, word: str) -> bytes:
         known = letters(word)
-        return self.weights[features(known)].sum(axis=0).astype(np.float32).tobytes() if known else b""
+        if known != word:
+            return _KNOWN_WORDS[self.name][known] if known else b""
+        return np.add.reduce(self.weights.take(features(known), axis=0), axis=0).tobytes()
 
     def scores(self, text: str) -> np.ndarray:
         """Scores by word and language; words without letters are left out."""
-        if self.words is None:
-            self.words = WordCache(self._word)
-        return np.frombuffer(b"".join(map(self.words.__getitem__, text.split())), np.float32).reshape(-1, len(self.languages))
+        words = map(self.word_scores().__getitem__, text.split())
+        return np.frombuffer(b"".join(words), np.float32).reshape(-1, len(self.languages))
 
 
 def posteriors(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,9 +161,12 @@ def learn_languages(labelled: DataFrame, text_column: str = "text", language_col
 
     That sample is all that reaches the driver.
     """
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("language")).dropna().distinct()
-    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.xxhash64("text"), "text"))
-    return train([tuple(r) for r in rows.withColumn("_rank", rank).where(F.col("_rank") <= texts).select("text", "language").collect()])
+    language, mark = F.col(language_column).alias("language"), F.xxhash64(text_column).alias("mark")
+    rows = labelled.where(F.col(text_column).isNotNull() & F.col(language_column).isNotNull()).select(language, mark, F.col(text_column).alias("text"))
+    rank = F.row_number().over(Window.partitionBy("language").orderBy("mark"))
+    chosen = rows.select("language", "mark").distinct().withColumn("_rank", rank).where(F.col("_rank") <= texts).drop("_rank")
+    sample = rows.join(F.broadcast(chosen), ["language", "mark"]).dropDuplicates(["language", "mark"]).orderBy("language", "mark")
+    return train([tuple(r) for r in sample.select("text", "language").collect()])
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
@@ -162,28 +179,36 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_column: str =
 
     @F.arrow_udf("lang_pred string, lang_score double")
     def identify(texts: pa.Array) -> pa.Array:
-        best, score = np.full(len(texts), -1), np.zeros(len(texts))
-        waiting: list[tuple[int, np.ndarray]] = []
+        sums, totals = np.zeros((len(texts), max(1, len(model.languages)))), np.zeros(len(texts))
+        runs: list[tuple[int, np.ndarray, int, int]] = []  # row, scores, and the part of them that counts
 
         def label() -> None:
-            waiting.sort(key=lambda x: -len(x[1]))
-            lengths = np.array([len(x) for _, x in waiting])
-            found, _ = posteriors(np.concatenate([x for _, x in waiting]), lengths, model.transitions)
-            means = np.add.reduceat(found, np.cumsum(lengths) - lengths, dtype=np.float64) / lengths[:, None]
-            rows = [row for row, _ in waiting]
-            best[rows], score[rows] = means.argmax(axis=1), means.max(axis=1).clip(0, 1)
-            waiting.clear()
+            runs.sort(key=lambda run: -len(run[1]))
+            lengths = np.array([len(run[1]) for run in runs])
+            found, _ = posteriors(np.concatenate([run[1] for run in runs]), lengths, model.transitions)
+            starts = np.cumsum(lengths) - lengths
+            edges = np.stack([starts + [run[2] for run in runs], starts + [run[3] for run in runs]], axis=1).ravel()
+            found = np.concatenate([found, np.zeros((1, found.shape[1]), np.float32)])
+            np.add.at(sums, [run[0] for run in runs], np.add.reduceat(found, edges, dtype=np.float64)[::2])
+            runs.clear()
 
         words = 0
         for row, text in enumerate(texts):
-            if model.languages and len(scores := model.scores(text.as_py() or "")):
-                waiting.append((row, scores))
-                words += len(scores)
-                if words >= BATCH_WORDS:
-                    label()
-                    words = 0
-        if waiting:
+            if not model.languages:
+                break
+            scores = model.scores(text.as_py() or "")
+            totals[row] = len(scores)
+            for start in range(0, len(scores), RUN_WORDS):
+                first, end = max(0, start - BESIDE_WORDS), min(len(scores), start + RUN_WORDS)
+                runs.append((row, scores[first : end + BESIDE_WORDS], start - first, end - first))
+            words += len(scores)
+            if words >= BATCH_WORDS:
+                label()
+                words = 0
+        if runs:
             label()
+        best = np.where(totals > 0, sums.argmax(axis=1), -1)
+        score = (sums.max(axis=1) / np.maximum(totals, 1)).clip(0, 1)
         names = np.array([*model.languages, UNDETERMINED], object)
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang_pred", "lang_score"])
 
