@@ -16,17 +16,17 @@ from jobmart.schemas import (
     NULL_TOKENS,
     SIZE_LABELS,
     TRUE_WORDS,
-    UNKNOWN_COMPANY_NAME,
     UNKNOWN_SIZE_LABEL,
 )
 
 # Plain decimal text: optional sign, digits, optional fraction; no exponent,
-# no separators, no surrounding spaces.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# no separators, no surrounding spaces or line breaks ("$" would allow one at
+# the end).
+DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 # Plain decimal text whose value is zero.
-ZERO_TEXT = r"^[+-]?0+(\.0+)?$"
-INTEGER_TEXT = r"^[0-9]+$"
-FLOAT_INTEGER_TEXT = r"^[0-9]+\.0+$"
+ZERO_TEXT = r"\A[+-]?0+(\.0+)?\z"
+INTEGER_TEXT = r"\A[0-9]+\z"
+FLOAT_INTEGER_TEXT = r"\A[0-9]+\.0+\z"
 
 
 def col(c: str | Column) -> Column:
@@ -83,55 +83,10 @@ def sql_repair_id(x: str) -> str:
     return f"CASE WHEN {t} RLIKE {sql_str(DECIMAL_TEXT)} THEN CAST(try_cast({t} AS DECIMAL(38,0)) AS STRING) END"
 
 
-def null_tokens(c: str | Column, tokens: list[str] = NULL_TOKENS) -> Column:
-    """NULL when the text is one of the loader's null tokens (exact match)."""
-    c = col(c)
-    return F.when(~c.isin(tokens), c)
-
-
-def clean_field(c: str | Column) -> Column:
-    """A CSV field as loaded: surrounding spaces removed, null tokens to NULL."""
-    return null_tokens(F.trim(col(c)))
-
-
 def is_decimal_text(c: str | Column) -> Column:
     return col(c).rlike(DECIMAL_TEXT)
 
 
-def to_bigint(c: str | Column) -> Column:
-    """Plain decimal text to bigint, rounding half away from zero; NULL if not convertible."""
-    c = col(c)
-    return F.when(is_decimal_text(c), c.try_cast("decimal(38,0)").try_cast("bigint"))
-
-
-def to_double(c: str | Column) -> Column:
-    """Plain decimal text to double; NULL if not convertible."""
-    c = col(c)
-    return F.when(is_decimal_text(c), c.try_cast("double"))
-
-
-def to_boolean(c: str | Column) -> Column:
-    """Boolean words in any case, or a decimal number (zero false); NULL otherwise."""
-    c = col(c)
-    low = F.lower(c)
-    return (
-        F.when(low.isin(TRUE_WORDS), F.lit(True))
-        .when(low.isin(FALSE_WORDS), F.lit(False))
-        .when(c.rlike(ZERO_TEXT), F.lit(False))
-        .when(is_decimal_text(c), F.lit(True))
-    )
-
-
-CONVERTERS = {"bigint": to_bigint, "double": to_double, "boolean": to_boolean}
-
-
-def convert(c: str | Column, type_name: str) -> Column:
-    """Text to a declared bronze type; text passes through unchanged."""
-    if type_name == "string":
-        return col(c)
-    return CONVERTERS[type_name](c)
-
-
 def repair_id(c: str | Column) -> Column:
     """Float-formatted key to integer text: ``'1003.0'`` becomes ``'1003'``.
 
@@ -168,15 +123,6 @@ def any_blank(cols: list[str]) -> Column:
     return ~all_non_blank(cols)
 
 
-def upper_trim(c: str | Column) -> Column:
-    return F.upper(F.trim(col(c)))
-
-
-def default_name(c: str | Column, label: str = UNKNOWN_COMPANY_NAME) -> Column:
-    """Trimmed text, or the default label when NULL or empty."""
-    return F.coalesce(F.nullif(F.trim(col(c)), F.lit("")), F.lit(label))
-
-
 def size_label(c: str | Column) -> Column:
     """Readable label of a company size class 0..7; anything else is unknown."""
     c = col(c)
@@ -186,11 +132,6 @@ def size_label(c: str | Column) -> Column:
     return expr.otherwise(F.lit(UNKNOWN_SIZE_LABEL))
 
 
-def lt(a: str | Column, b: str | Column) -> Column:
-    """``a < b`` where a NULL side is not a violation."""
-    return F.coalesce(col(a) < col(b), F.lit(False))
-
-
 def gt(a: str | Column, b: str | Column) -> Column:
     """``a > b`` where a NULL side is not a violation."""
     return F.coalesce(col(a) > col(b), F.lit(False))

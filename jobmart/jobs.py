@@ -9,7 +9,7 @@ session's warehouse folder and return the resulting table.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +20,7 @@ from jobmart.plans import merge as M
 from jobmart.plans import quality as Q
 from jobmart.plans import refresh as R
 from jobmart.plans import silver as S
-from jobmart.plans.layers import SourceLayers, StoredLayers
+from jobmart.plans.layers import RebuiltLayers, SourceLayers, StoredLayers
 from jobmart.schemas import SOURCE_NAMES
 from jobmart.sources import loads
 from jobmart.sources import raw as raw_sources
@@ -28,7 +28,7 @@ from jobmart.sources.tables import (
     built_from,
     mark_building,
     read_table,
-    table_exists,
+    source_fingerprint,
     warehouse_root,
     write_table,
 )
@@ -63,16 +63,14 @@ def _served(spark: SparkSession, source_dir: str, named: bool = False) -> Stored
 def _publish(spark: SparkSession, source_dir: str, layer: str, name: str, write, named: bool = False) -> DataFrame:
     """Replace table ``layer.name`` under the warehouse root and return it as written.
 
-    ``write(root)`` builds the table from the sources and writes it. While the
-    warehouse tables are served, the stored table already is what ``write``
-    would produce, and it is returned as it is. Otherwise the warehouse is
-    first marked as being rebuilt, so no reader serves a mix of tables built
-    from different sources, and the table is replaced.
+    ``write(root)`` builds the table from the sources and writes it, on every
+    call. Unless the warehouse was refreshed from the same sources, it is first
+    marked as being rebuilt, so that no reader is served a mix of tables built
+    from different sources.
     """
     root = warehouse_root(spark)
-    if _served(spark, source_dir, named) is not None and table_exists(spark, root, layer, name):
-        return read_table(spark, root, layer, name)
-    mark_building(spark, root, R.NAMED_MANIFEST if named else R.MAIN_MANIFEST)
+    if _served(spark, source_dir, named) is None:
+        mark_building(spark, root, R.NAMED_MANIFEST if named else R.MAIN_MANIFEST)
     write(root)
     return read_table(spark, root, layer, name)
 
@@ -143,7 +141,7 @@ def list_source_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def _silver(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         def write(root: str) -> None:
-            write_table(layers(spark, source_dir).silver(name), root, "silver", name)
+            RebuiltLayers(spark, source_dir, root).silver(name)
 
         return _publish(spark, source_dir, "silver", name, write)
 
@@ -173,7 +171,7 @@ def silver_job_postings_named(spark: SparkSession, source_dir: str) -> DataFrame
     silver = R.NAMED_PREFIX + "silver"
 
     def write(root: str) -> None:
-        write_table(layers(spark, source_dir).silver_named("job_postings"), root, silver, "job_postings")
+        RebuiltLayers(spark, source_dir, root, R.NAMED_PREFIX).silver_named("job_postings")
 
     return _publish(spark, source_dir, silver, "job_postings", write, named=True)
 
@@ -184,7 +182,7 @@ def silver_job_postings_named(spark: SparkSession, source_dir: str) -> DataFrame
 def _gold(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         def write(root: str) -> None:
-            write_table(layers(spark, source_dir).gold(name), root, "gold", name)
+            write_table(RebuiltLayers(spark, source_dir, root).gold(name), root, "gold", name)
 
         return _publish(spark, source_dir, "gold", name, write)
 
@@ -210,7 +208,7 @@ def _gold_named(name: str):
 
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         def write(root: str) -> None:
-            write_table(layers(spark, source_dir).gold_named(name), root, gold, name)
+            write_table(RebuiltLayers(spark, source_dir, root, R.NAMED_PREFIX).gold_named(name), root, gold, name)
 
         return _publish(spark, source_dir, gold, name, write, named=True)
 
@@ -380,16 +378,8 @@ def company_id_repair_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_volumes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row counts per source table in bronze, silver and gold.
-
-    While the warehouse tables are served, these are the counts the refresh
-    observed as it wrote them (``checks.volumes``), so no table is scanned;
-    otherwise every layer is counted.
-    """
-    L = layers(spark, source_dir)
-    if isinstance(L, StoredLayers) and table_exists(spark, L.root, "checks", "volumes"):
-        return read_table(spark, L.root, "checks", "volumes")
-    return Q.check_volumes(L)
+    """Row counts per source table in bronze, silver and gold, counted on each call."""
+    return Q.check_volumes(layers(spark, source_dir))
 
 
 def check_key_uniqueness(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -483,9 +473,13 @@ def approx_top_titles(spark: SparkSession, source_dir: str) -> DataFrame:
 # session's warehouse folder (``tables.warehouse_root``).
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one run of a stateful job, under the warehouse root."""
-    return f"{warehouse_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+def store_folder(spark: SparkSession, source_dir: str, name: str, *version) -> str:
+    """Where a stateful job over ``source_dir`` keeps its state, so that calling it again resumes.
+
+    A different ``version`` of the sources gets a folder of its own.
+    """
+    tag = hashlib.sha1(repr((source_dir.rstrip("/"), *version)).encode()).hexdigest()[:16]
+    return f"{warehouse_root(spark)}/stores/{name}-{tag}"
 
 
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -504,9 +498,12 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _backfill(spark: SparkSession, source_dir: str, spec, name: str, n_batches: int = 4) -> DataFrame:
-    store = M.VersionStore(spark, run_folder(spark, name), spec)
+    """Upsert a source in batches and publish its silver table; batches done before a stop are left as they are."""
+    version = source_fingerprint(spark, source_dir, [spec.source])
+    store = M.VersionStore(spark, store_folder(spark, source_dir, name, version), spec)
     raw = raw_sources.read_source(spark, source_dir, spec.source)
-    return M.backfill(store, raw, n_batches)
+    write = lambda root: write_table(M.backfill(store, raw, n_batches), root, "silver", spec.source)
+    return _publish(spark, source_dir, "silver", spec.source, write)
 
 
 def merge_posting_versions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -527,21 +524,21 @@ def merge_company_records(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_job_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean postings maintained by a stream over the posting files."""
     path = raw_sources.stream_source_path(source_dir, "job_postings")
-    return stream_clean_postings(spark, path, run_folder(spark, "stream_job_postings")).table()
+    return stream_clean_postings(spark, path, store_folder(spark, source_dir, "stream_job_postings")).table()
 
 
 def stream_company_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest valid headcount per company, maintained by a stream over the snapshot files."""
     path = raw_sources.stream_source_path(source_dir, "employee_counts")
     return stream_into_store(
-        spark, path, run_folder(spark, "stream_company_snapshots"), M.COMPANY_SNAPSHOTS
+        spark, path, store_folder(spark, source_dir, "stream_company_snapshots"), M.COMPANY_SNAPSHOTS
     ).table()
 
 
 def stream_load_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows parsed, loaded and rejected per source, from eight streams."""
     paths = {n: raw_sources.stream_source_path(source_dir, n) for n in SOURCE_NAMES}
-    return streaming_accounting(spark, paths, run_folder(spark, "stream_load_accounting"))
+    return streaming_accounting(spark, paths, store_folder(spark, source_dir, "stream_load_accounting"))
 
 
 def stream_postings_by_industry(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -550,7 +547,7 @@ def stream_postings_by_industry(spark: SparkSession, source_dir: str) -> DataFra
         spark,
         raw_sources.stream_source_path(source_dir, "job_postings"),
         raw_sources.stream_source_path(source_dir, "job_industries"),
-        run_folder(spark, "stream_postings_by_industry"),
+        store_folder(spark, source_dir, "stream_postings_by_industry"),
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.functions import col, percent_half_up
+from jobmart.functions import percent_half_up
 
 
 def keep_first(df: DataFrame, key: str, order: list[str], key_name: str = "_key") -> DataFrame:
@@ -92,10 +92,6 @@ def left_join_spreading_nulls(
     return joined.drop(spread)
 
 
-def project(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.select(*[col(n) for n in names])
-
-
 def widen(base: DataFrame, children: list[DataFrame], key: str) -> DataFrame:
     """Left-join several child tables on one key: one row per combination.
 

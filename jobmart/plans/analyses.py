@@ -142,11 +142,12 @@ def top_company_specialities(company_specialities: DataFrame, k: int = 10) -> Da
     return _top_values(company_specialities, "speciality", "nb_entreprises", k)
 
 
-def top_companies_by_followers(employee_counts: DataFrame, k: int = 10) -> DataFrame:
-    """Companies with the most followers in their latest valid snapshot."""
-    return top_k(employee_counts, [F.desc("follower_count"), F.asc("company_id")], k).select(
-        "company_name", "follower_count", "employee_count", "company_size_label", "country"
-    )
+FOLLOWER_COLUMNS = ["company_name", "follower_count", "employee_count", "company_size_label", "country"]
+
+
+def top_companies_by_followers(employee_counts: DataFrame, k: int = 10, columns: list[str] = FOLLOWER_COLUMNS) -> DataFrame:
+    """Companies with the most followers in their latest valid snapshot; ties go to the smaller id."""
+    return top_k(employee_counts, [F.desc("follower_count"), F.asc("company_id")], k).select(columns)
 
 
 def companies_by_country(companies: DataFrame, k: int = 20) -> DataFrame:

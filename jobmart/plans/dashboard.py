@@ -46,8 +46,8 @@ def _answers(layers) -> dict[str, tuple[DataFrame, list[Column]]]:
             [F.desc("nb_entreprises"), F.asc("speciality")],
         ),
         "top_companies_by_followers": (
-            A.top_companies_by_followers(g("employee_counts")),
-            [F.desc("follower_count"), F.asc("company_name")],
+            A.top_companies_by_followers(g("employee_counts"), columns=[*A.FOLLOWER_COLUMNS, "company_id"]),
+            [F.desc("follower_count"), F.asc("company_id")],
         ),
         "companies_by_country_top15": (
             A.companies_by_country(g("companies"), 15),
@@ -60,12 +60,13 @@ def dashboard_refresh(layers) -> DataFrame:
     """All nine dashboard answers in one table; each answer is a bounded top list."""
     frames = []
     for name, (df, order) in _answers(layers).items():
+        shown = A.FOLLOWER_COLUMNS if name == "top_companies_by_followers" else df.columns
         position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
         frames.append(
             df.select(
                 F.lit(name).alias("query_name"),
                 position.alias("position"),
-                F.to_json(F.struct(*df.columns)).alias("row"),
+                F.to_json(F.struct(*shown), {"ignoreNullFields": "false"}).alias("row"),
             )
         )
     return union_all(frames)

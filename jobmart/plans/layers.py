@@ -14,7 +14,7 @@ from jobmart.plans import silver as S
 from jobmart.schemas import JOB_POSTINGS_TEXT, SOURCE_NAMES
 from jobmart.sources.loads import load_strict_text, load_tolerant
 from jobmart.sources.raw import read_source
-from jobmart.sources.tables import read_table
+from jobmart.sources.tables import read_table, write_table
 
 GOLD_NAMES = SOURCE_NAMES + ["companies_full", "job_postings_full"]
 NAMED_NAMES = ["job_postings", "benefits", "job_skills", "job_industries", "job_postings_full"]
@@ -70,6 +70,31 @@ class SourceLayers:
         return self._memo("gold_named", name, lambda: build_gold_named(self, name))
 
 
+class RebuiltLayers(SourceLayers):
+    """Layers for writing tables under ``root`` anew from the sources.
+
+    A silver table is written when it is first needed and read back, so all
+    that builds on it scans and cleans its source once.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, root: str, named_prefix: str = "postings_"):
+        super().__init__(spark, base)
+        self.root, self.named_prefix = root, named_prefix
+
+    def _written(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+        write_table(df, self.root, layer, name)
+        return read_table(self.spark, self.root, layer, name)
+
+    def silver(self, name: str) -> DataFrame:
+        return self._memo("written", name, lambda: self._written("silver", name, super(RebuiltLayers, self).silver(name)))
+
+    def silver_named(self, name: str) -> DataFrame:
+        if name != "job_postings":
+            return self.silver(name)
+        build = super().silver_named
+        return self._memo("written_named", name, lambda: self._written(self.named_prefix + "silver", name, build(name)))
+
+
 class StoredLayers(SourceLayers):
     """Layers read back from tables written under ``root``.
 

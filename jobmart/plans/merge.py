@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmart.operators import keep_first
@@ -197,23 +197,20 @@ class VersionStore:
 
 
 def row_order_batches(raw: DataFrame, n: int) -> list[DataFrame]:
-    """Cut a table into ``n`` consecutive batches in row order (for backfills).
+    """Cut a table read from files into ``n`` consecutive batches of equal size, in row order (for backfills).
 
-    Rows are numbered in scan order; the cut points are quantiles of that
-    number, so each batch is a contiguous run of rows of similar size.
+    A row's place is its number in its file after all rows of the files before.
+    That doesn't depend on how Spark packs files into tasks, so batches read at
+    different times, on more or fewer cores, never overlap or leave rows out.
     """
-    numbered = raw.withColumn("_row", F.monotonically_increasing_id())
-    cuts = numbered.approxQuantile("_row", [i / n for i in range(1, n)], 0.001) if n > 1 else []
-    bounds = [None, *cuts, None]
-    batches = []
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("_row") >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("_row") < F.lit(hi))
-        batches.append(numbered.filter(cond).drop("_row"))
-    return batches
+    placed = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    files = placed.groupBy("_file").agg((F.max("_index") + 1).alias("_rows"))
+    before = F.sum("_rows").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
+    total = F.sum("_rows").over(Window.partitionBy())
+    starts = files.select("_file", F.coalesce(before, F.lit(0)).alias("_before"), total.alias("_total"))
+    batch = F.floor((F.col("_before") + F.col("_index")) * n / F.col("_total"))
+    numbered = placed.join(starts, "_file").withColumn("_batch", batch)
+    return [numbered.filter(F.col("_batch") == i).select(raw.columns) for i in range(n)]
 
 
 def backfill(store: VersionStore, raw: DataFrame, n_batches: int = 4) -> DataFrame:

@@ -1,7 +1,9 @@
 """Layer tables: where bronze, silver and gold tables live and how they are written.
 
-Each table is a Parquet directory ``{root}/{layer}/{name}``. A write replaces
-the table in full, so a rerun after a stop rebuilds it from its inputs.
+Each table has a folder ``{root}/{layer}/{name}``. A write puts the whole table
+into a new version folder inside it and then names that version in the file
+``_current``, by one atomic rename: readers see the old table or the new one,
+and a write that stops halfway changes nothing.
 ``root`` must be storage every executor can reach; ``warehouse_root`` reads
 it from the session.
 """
@@ -10,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from functools import cache
 from pathlib import Path
 
@@ -61,20 +64,63 @@ def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
+CURRENT = "_current"
+# Versions that this process has written, by table folder. The latest and the one before stay.
+_written: dict[str, list[str]] = {}
+
+
 def write_table(df: DataFrame, root: str, layer: str, name: str) -> str:
-    """Replace table ``layer.name`` under ``root`` with ``df``; returns its path."""
-    path = table_path(root, layer, name)
-    df.write.mode("overwrite").parquet(path)
-    return path
+    """Replace table ``layer.name`` under ``root`` with ``df``; returns the path of the new version."""
+    spark, path = df.sparkSession, table_path(root, layer, name)
+    version = f"v-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/{version}")
+    replace_file(spark, f"{path}/{CURRENT}", version)
+    versions = _written.setdefault(path, [])
+    versions.append(version)
+    for old in versions[:-2]:
+        p, fs = _fs(spark, f"{path}/{old}")
+        fs.delete(p, True)
+    del versions[:-2]
+    return f"{path}/{version}"
 
 
 def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, layer, name))
+    """The table as last written; tables kept in partitions have no versions and are read as they are."""
+    path = table_path(root, layer, name)
+    version = read_file(spark, f"{path}/{CURRENT}")
+    return spark.read.parquet(f"{path}/{version}" if version else path)
 
 
 def table_exists(spark: SparkSession, root: str, layer: str, name: str) -> bool:
-    p, fs = _fs(spark, table_path(root, layer, name))
-    return bool(fs.exists(p))
+    return read_file(spark, f"{table_path(root, layer, name)}/{CURRENT}") is not None
+
+
+def replace_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file under another name and rename it over ``path``, which is atomic."""
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    (new, fs), (target, _) = _fs(spark, f"{path}.{uuid.uuid4().hex}"), _fs(spark, path)
+    out = fs.create(new, True)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+    kind = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = gateway.new_array(kind, 1)
+    options[0] = kind.OVERWRITE
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(fs.makeQualified(new), fs.makeQualified(target), options)
+
+
+def read_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file; None if there is none."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 # Manifest of a refresh: which sources (and which version of this library's
@@ -91,30 +137,34 @@ def _fs(spark: SparkSession, path: str):
 
 
 def source_fingerprint(spark: SparkSession, source_dir: str, names: list[str], suffix: str = ".parquet") -> list:
-    """(name, file, size, modification time) of every file of the named sources.
+    """(name, path, files, bytes, modification time) of each named source.
 
-    File-system metadata only; no file is opened.
+    The file system sums up a source that is a folder, so the cost doesn't grow
+    with its files. Adding, removing or replacing a file changes the folder's
+    time; data files are never edited in place.
     """
     out = []
     for name in names:
         p, fs = _fs(spark, f"{source_dir.rstrip('/')}/{name}{suffix}")
         if not fs.exists(p):
-            out.append([name, None, None, None])
+            out.append([name, None, None, None, None])
             continue
-        files = fs.listFiles(p, True)
-        while files.hasNext():
-            st = files.next()
-            out.append([name, st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())])
-    return sorted(out, key=lambda r: (r[0], r[1] or ""))
+        total, status = fs.getContentSummary(p), fs.getFileStatus(p)
+        out.append([name, status.getPath().toString(), int(total.getFileCount()), int(total.getLength()), int(status.getModificationTime())])
+    return out
+
+
+#: What the layer tables are made by, relative to the package.
+DEFINITIONS = ["schemas.py", "functions", "operators", "sources", "plans/silver.py", "plans/gold.py", "plans/layers.py", "plans/refresh.py"]
 
 
 @cache
 def definitions_fingerprint() -> str:
-    """Hash of this library's code, so tables built by other definitions are never served."""
+    """Hash of the code that defines the layer tables, so tables built by other definitions are never served."""
     root = Path(__file__).resolve().parent.parent
     digest = hashlib.sha1()
-    for f in sorted(root.rglob("*")):
-        if f.suffix in (".py", ".sql") and "__pycache__" not in f.parts:
+    for part in DEFINITIONS:
+        for f in [root / part] if part.endswith(".py") else sorted((root / part).rglob("*.py")):
             digest.update(str(f.relative_to(root)).encode())
             digest.update(f.read_bytes())
     return digest.hexdigest()
@@ -122,27 +172,15 @@ def definitions_fingerprint() -> str:
 
 def write_manifest(spark: SparkSession, root: str, name: str, payload: dict) -> None:
     """Replace the small manifest file ``{root}/{name}``."""
-    p, fs = _fs(spark, f"{root.rstrip('/')}/{name}")
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(json.dumps(payload).encode()))
-    finally:
-        out.close()
+    replace_file(spark, f"{root.rstrip('/')}/{name}", json.dumps(payload))
 
 
 def read_manifest(spark: SparkSession, root: str, name: str) -> dict | None:
-    p, fs = _fs(spark, f"{root.rstrip('/')}/{name}")
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
+    """The manifest; None if there is none or it can't be read, so that nothing is served by it."""
     try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        text = "".join(iter(reader.readLine, None))
-    finally:
-        stream.close()
-    return json.loads(text)
+        return json.loads(read_file(spark, f"{root.rstrip('/')}/{name}") or "null")
+    except ValueError:
+        return None
 
 
 def built_from(spark: SparkSession, root: str, name: str, source_dir: str, sources: list[str]) -> bool:

@@ -22,6 +22,7 @@ from jobmart.plans import refresh as R
 from jobmart.plans.layers import StoredLayers
 from jobmart.schemas import JOB_INDUSTRIES, JOB_POSTINGS, SOURCE_NAMES
 from jobmart.sources.raw import read_source
+from jobmart.sources.tables import read_table
 from jobmart.streaming.accounting import stream_load_accounting
 from jobmart.streaming.postings import (
     stream_clean_postings,
@@ -57,7 +58,7 @@ def test_refresh_writes_the_defined_tables(spark, refreshed):
         assert_same_rows(collect(stored.gold(name)), collect(jobs.layers(spark, data_dir(SMALL)).gold(name)), name)
     report = collect(R.read_load_counts(spark, root))
     assert_same_rows(report, collect(jobs.load_report(spark, data_dir(SMALL))), "load_report")
-    rejected = collect(stored.spark.read.parquet(f"{root}/bronze/rejected_rows"))
+    rejected = collect(read_table(stored.spark, root, "bronze", "rejected_rows"))
     assert_same_rows(rejected, collect(jobs.quarantine_rejected_rows(spark, data_dir(SMALL))), "rejected")
 
 
@@ -76,7 +77,7 @@ def test_postings_refresh(spark, scratch):
     assert counts[("benefits", "gold")] == L.gold_named("benefits").count()
     assert len(counts) == 12
     for (table, layer), n in counts.items():
-        assert spark.read.parquet(f"{root}/postings_{layer}/{table}").count() == n, (table, layer)
+        assert read_table(spark, root, f"postings_{layer}", table).count() == n, (table, layer)
 
 
 @pytest.mark.parametrize("n_batches", [1, 3, 7])
