@@ -30,6 +30,8 @@ class BytePairEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.split = ranks, regex.compile(pattern)
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self.sizes = {rank: len(token) for token, rank in ranks.items()}
+        self.marks = {mark: self.ranks[mark.encode()].to_bytes(4, "little") for mark in (".", ",")}
         self.automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self.automaton.add_word(token.decode("latin-1"), rank)
@@ -82,16 +84,15 @@ class BytePairEncoder:
             return [self.ranks[piece]]
         starting: list[list[int]] = [[] for _ in piece]
         for end, token in self.automaton.iter(piece.decode("latin-1")):
-            if self.last_merge(token):
-                starting[end + 1 - len(self.tokens[token])].append(token)
+            starting[end + 1 - self.sizes[token]].append(token)
         found, at, dead = [], 0, bytearray(len(piece) + 1)
         untried = [starting[0].copy()]  # for each position on the way, tokens to try, longest last
         while at < len(piece):
             options = untried[-1]
             while options:
                 token = options.pop()
-                end = at + len(self.tokens[token])
-                if not dead[end] and (not found or self.compatible(found[-1], token)):
+                end = at + self.sizes[token]
+                if not dead[end] and self.last_merge(token) and (not found or self.compatible(found[-1], token)):
                     found.append(token)
                     at = end
                     untried.append(starting[at].copy() if at < len(piece) else [])
@@ -101,7 +102,7 @@ class BytePairEncoder:
                 untried.pop()
                 if not found:
                     raise ValueError("the ranks aren't those of merges: no tokens fit together")
-                at -= len(self.tokens[found.pop()])
+                at -= self.sizes[found.pop()]
         return found
 
     def _pieces(self, text: str) -> bytes:
@@ -109,6 +110,10 @@ class BytePairEncoder:
         return np.array(ids, "<u4").tobytes()
 
     def _word(self, word: str) -> bytes:
+        if word[-1:] in self.marks and word[:-1].isalpha():  # a split comes before the mark
+            return self.words[word[:-1]] + self.marks[word[-1]]
+        if word.isalpha():
+            return np.array(self.encode_piece(b" " + word.encode()), "<u4").tobytes()
         return self._pieces(" " + word)
 
     def encode(self, text: str) -> bytes:
