@@ -4,7 +4,7 @@ How pieces fill sequences depends on their lengths alone, and there are at most
 ``capacity`` different ones. So the plan is made from the number of pieces of
 each length, a table whose size doesn't grow with the data, and says for each
 length which sequences its pieces go to. Spark then numbers the pieces of each
-length and looks their places up.
+length, without their tokens, and looks their places up.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.llm.storage import stored
+from jobmart.llm.storage import small_or_shuffled, stored
 from jobmart.llm.token_ids import text_encoder
 
 #: Pieces that are numbered in one group on average.
@@ -167,7 +167,8 @@ def pack(pieces: DataFrame, capacity: int, length_column: str = "length") -> Dat
     are an error. Sequences have no gaps and hold ``capacity`` at most. All
     columns are kept, but for earlier ones of those two names.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"))
+    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    pieces = stored(pieces.select(columns).withColumn("_row", F.monotonically_increasing_id()))
     counts = dict(pieces.groupBy(length_column).count().limit(capacity + 1).collect())
     if any(n is None or not 1 <= n <= capacity for n in counts):
         raise ValueError(f"lengths have to be from 1 to {capacity}")
@@ -182,11 +183,10 @@ def pack(pieces: DataFrame, capacity: int, length_column: str = "length") -> Dat
 
     # Number the pieces of each length within groups of bounded size, each from where the groups before it end.
     groups = max(1, math.ceil(sum(counts.values()) / GROUP_PIECES))
-    columns = [F.col(f"`{c}`") for c in pieces.columns]
-    grouped = pieces.withColumn("_group", F.pmod(F.xxhash64(*columns), F.lit(groups)))
-    before = Window.partitionBy(length_column).orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    starts = grouped.groupBy(length_column, "_group").count().select(length_column, "_group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    within = F.row_number().over(Window.partitionBy(length_column, "_group").orderBy(*columns)) - 1
-    numbered = grouped.withColumn("_number", within).join(starts, [length_column, "_group"])
-    placed = numbered.withColumn("_place", place(F.col(length_column).cast("long"), F.col("_number") + F.col("_before")))
-    return placed.select(*columns, "_place.sequence_id", "_place.offset")
+    rows = pieces.select("_row", F.col(length_column).cast("long").alias("_length"), F.pmod(F.xxhash64("_row"), F.lit(groups)).alias("_group"))
+    before = Window.partitionBy("_length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_length", "_group").count().select("_length", "_group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_length", "_group").orderBy("_row")) - 1
+    numbered = rows.withColumn("_number", within).join(starts, ["_length", "_group"])
+    places = stored(numbered.select("_row", place("_length", F.col("_number") + F.col("_before")).alias("_place")).select("_row", "_place.*"))
+    return pieces.join(small_or_shuffled(places), "_row").select(*(F.col(f"`{c}`") for c in columns), "sequence_id", "offset")
