@@ -23,6 +23,8 @@ from jobmart.llm.token_ids import text_encoder
 
 #: Pieces that are numbered in one group on average.
 GROUP_PIECES = 500_000
+#: Texts whose tokens a worker holds at a time.
+BATCH_TEXTS = 500
 
 
 class Slot(NamedTuple):
@@ -141,7 +143,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, id
 
     def cut(batches):
         encode = text_encoder(tokenizer).encode
-        for batch in batches:
+        for batch in (b.slice(i, BATCH_TEXTS) for b in batches for i in range(0, b.num_rows, BATCH_TEXTS)):
             rows, numbers, starts, pieces = [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 ids = encode(text.as_py() or "") + end

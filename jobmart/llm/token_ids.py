@@ -16,7 +16,7 @@ from unicodedata import is_normalized
 import numpy as np
 
 #: Words whose ids a worker keeps, twice this at most.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 200_000
 #: Byte-level vocabularies write each byte as a character: itself if it is printable, else the next one from 256 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARACTERS = dict(zip((b for b in range(256) if b not in PRINTABLE), range(256, 512), strict=False))
