@@ -15,12 +15,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobmart.llm.storage import stored
 from jobmart.llm.token_ids import text_encoder
 
 #: Longest code; the decoding table has two to this power entries.
 LONGEST_CODE = 18
 CHECKPOINT_IDS = 256
 BLOCK_IDS = 1_000_000
+#: Texts whose ids a worker holds at a time, but for a block's.
+BATCH_TEXTS = 500
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -87,23 +90,32 @@ class HuffmanCode:
         return found.T.ravel()[:count]
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, end_id: int, text_column: str = "text") -> DataFrame:
-    """``token, count`` over all texts, with an end id for each."""
+def encode_texts(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``document, ids``: the tokens of each text and ``end_id``, in the form that ``token_ids`` describes."""
+    end = np.array([end_id], "<u4").tobytes()
+
+    def encode(batches):
+        encoder = text_encoder(tokenizer)
+        for batch in (b.slice(i, BATCH_TEXTS) for b in batches for i in range(0, b.num_rows, BATCH_TEXTS)):
+            ids = pa.array([encoder.encode(text.as_py() or "") + end for text in batch.column(1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["document", "ids"])
+
+    return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(encode, "document long, ids binary")
+
+
+def count_tokens(encoded: DataFrame) -> DataFrame:
+    """``token, count`` over the column ``ids``."""
 
     def count(batches):
-        encode, total, rows = text_encoder(tokenizer).encode, np.zeros(end_id + 1, np.int64), 0
-        for batch in batches:
-            rows += batch.num_rows
-            for start in range(0, batch.num_rows, 256):
-                texts = batch.column(0)[start : start + 256].to_pylist()
-                found = np.bincount(np.frombuffer(b"".join(encode(t or "") for t in texts), "<u4"), minlength=len(total))
-                found[: len(total)] += total
-                total = found
-        total[end_id] += rows
+        total = np.zeros(0, np.int64)
+        for ids in (b.column(0).slice(i, BATCH_TEXTS) for b in batches for i in range(0, b.num_rows, BATCH_TEXTS)):
+            found = np.bincount(np.frombuffer(b"".join(ids.to_pylist()), "<u4"), minlength=len(total))
+            found[: len(total)] += total
+            total = found
         tokens = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(total[tokens])], ["token", "count"])
 
-    return docs.select(text_column).mapInArrow(count, "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
+    return encoded.select("ids").mapInArrow(count, "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
@@ -113,14 +125,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     ids follow each other in an order that only their texts decide.
     """
     spark = docs.sparkSession
-    counts = count_tokens(docs, tokenizer, end_id, text_column).orderBy("token").toPandas()  # as many rows as the vocabulary at most
+    encoded = stored(encode_texts(docs, tokenizer, end_id, id_column, text_column))
+    counts = count_tokens(encoded).orderBy("token").toPandas()  # as many rows as the vocabulary at most
     tokens, lengths = counts["token"].to_numpy(np.int64), code_lengths(counts["count"].to_numpy(np.int64))
     codes = spark.createDataFrame(pa.table({"token": tokens, "bits": lengths.astype(np.int32)}))
     codes.coalesce(1).write.parquet(f"{path}/codes")
-    end = np.array([end_id], "<u4").tobytes()
 
     def encode_blocks(batches):
-        encode, code, shard = text_encoder(tokenizer).encode, HuffmanCode(tokens, lengths), TaskContext.get().partitionId()
+        code, shard = HuffmanCode(tokens, lengths), TaskContext.get().partitionId()
         start, ids, texts, waiting = 0, [], [], 0
 
         def block():
@@ -134,9 +146,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
-            for document, text in zip(batch.column(0), batch.column(1), strict=True):
+            for document, tokens_of_text in zip(batch.column(0), batch.column(1), strict=True):
                 ids.append(document.as_py())
-                texts.append(encode(text.as_py() or "") + end)
+                texts.append(tokens_of_text.as_py())
                 waiting += len(texts[-1]) // 4
                 if waiting >= BLOCK_IDS:
                     yield block()
@@ -144,9 +156,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
             yield block()
 
     schema = pa.schema([("shard", pa.int32()), ("start", pa.int64()), ("ids", pa.int64()), ("documents", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("checkpoints", pa.binary()), ("bits", pa.binary())])
-    order = [F.col(id_column).cast("long"), F.xxhash64(text_column)]
-    ranged = docs.select(id_column, text_column).repartitionByRange(*order).sortWithinPartitions(*order, text_column)
-    blocks = ranged.select(order[0], text_column).mapInArrow(
+    order = ["document", F.xxhash64("ids")]
+    ranged = encoded.repartitionByRange(*order).sortWithinPartitions(*order, "ids")
+    blocks = ranged.mapInArrow(
         encode_blocks, "shard int, start long, ids long, documents array<long>, sizes array<long>, checkpoints binary, bits binary"
     )
     blocks.write.option("compression", "none").parquet(f"{path}/blocks")
