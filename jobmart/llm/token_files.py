@@ -90,32 +90,41 @@ class HuffmanCode:
         return found.T.ravel()[:count]
 
 
+def to_planes(ids: bytes) -> bytes:
+    """The lowest bytes of all ids, then the next ones, and so on: the upper ones are mostly zero and compress to next to nothing."""
+    return np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(planes: bytes) -> bytes:
+    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.tobytes()
+
+
 def encode_texts(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``document, ids``: the tokens of each text and ``end_id``, in the form that ``token_ids`` describes."""
+    """``document, planes``: the tokens of each text and ``end_id``, as ``to_planes`` arranges them."""
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches):
         encoder = text_encoder(tokenizer)
         for batch in (b.slice(i, BATCH_TEXTS) for b in batches for i in range(0, b.num_rows, BATCH_TEXTS)):
-            ids = pa.array([encoder.encode(text.as_py() or "") + end for text in batch.column(1)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["document", "ids"])
+            planes = pa.array([to_planes(encoder.encode(text.as_py() or "") + end) for text in batch.column(1)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), planes], ["document", "planes"])
 
-    return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(encode, "document long, ids binary")
+    return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(encode, "document long, planes binary")
 
 
 def count_tokens(encoded: DataFrame) -> DataFrame:
-    """``token, count`` over the column ``ids``."""
+    """``token, count`` over the result of ``encode_texts``."""
 
     def count(batches):
         total = np.zeros(0, np.int64)
-        for ids in (b.column(0).slice(i, BATCH_TEXTS) for b in batches for i in range(0, b.num_rows, BATCH_TEXTS)):
-            found = np.bincount(np.frombuffer(b"".join(ids.to_pylist()), "<u4"), minlength=len(total))
+        for planes in (b.column(0).slice(i, BATCH_TEXTS) for b in batches for i in range(0, b.num_rows, BATCH_TEXTS)):
+            found = np.bincount(np.frombuffer(b"".join(map(from_planes, planes.to_pylist())), "<u4"), minlength=len(total))
             found[: len(total)] += total
             total = found
         tokens = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(total[tokens])], ["token", "count"])
 
-    return encoded.select("ids").mapInArrow(count, "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
+    return encoded.select("planes").mapInArrow(count, "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
@@ -146,9 +155,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
-            for document, tokens_of_text in zip(batch.column(0), batch.column(1), strict=True):
+            for document, planes in zip(batch.column(0), batch.column(1), strict=True):
                 ids.append(document.as_py())
-                texts.append(tokens_of_text.as_py())
+                texts.append(from_planes(planes.as_py()))
                 waiting += len(texts[-1]) // 4
                 if waiting >= BLOCK_IDS:
                     yield block()
@@ -156,8 +165,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
             yield block()
 
     schema = pa.schema([("shard", pa.int32()), ("start", pa.int64()), ("ids", pa.int64()), ("documents", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("checkpoints", pa.binary()), ("bits", pa.binary())])
-    order = ["document", F.xxhash64("ids")]
-    ranged = encoded.repartitionByRange(*order).sortWithinPartitions(*order, "ids")
+    order = ["document", F.xxhash64("planes")]
+    ranged = encoded.repartitionByRange(*order).sortWithinPartitions(*order, "planes")
     blocks = ranged.mapInArrow(
         encode_blocks, "shard int, start long, ids long, documents array<long>, sizes array<long>, checkpoints binary, bits binary"
     )
