@@ -11,7 +11,6 @@ automaton reads text.
 from __future__ import annotations
 
 import base64
-from functools import cache
 
 import ahocorasick
 import numpy as np
@@ -20,7 +19,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobmart.llm.token_ids import WordCache
+from jobmart.llm.token_ids import WordCache, kept_in_worker
 
 #: How texts are split before merging: contractions, words, numbers and other signs with the space before them, white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -131,11 +130,15 @@ class BytePairEncoder:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@cache
-def byte_pair_encoder(path: str) -> BytePairEncoder:
-    """The encoder of this worker process for a file of lines with a token in base64 and its rank."""
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Ranks by token, from a file of lines with a token in base64 and its rank."""
     with open(path, "rb") as lines:
-        return BytePairEncoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+def byte_pair_encoder(path: str) -> BytePairEncoder:
+    """The encoder of this worker process for a file of ranks."""
+    return kept_in_worker("ranks", path, lambda: BytePairEncoder(read_ranks(path)))
 
 
 def encode_text(text: Column, ranks_file: str) -> Column:

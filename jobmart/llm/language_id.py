@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.llm.token_ids import WordCache
+from jobmart.llm.token_ids import WordCache, kept_in_worker
 
 UNDETERMINED = "und"
 FEATURES = 1 << 16
@@ -52,9 +52,6 @@ def features(word: str) -> np.ndarray:
     return np.array(found) % FEATURES
 
 
-_KNOWN_WORDS: dict[str, WordCache] = {}
-
-
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -64,15 +61,12 @@ class LanguageModel:
 
     def word_scores(self) -> WordCache:
         """Scores of words as bytes, none for words without letters; a worker process keeps them over tasks."""
-        if self.name not in _KNOWN_WORDS:
-            _KNOWN_WORDS.clear()
-            _KNOWN_WORDS[self.name] = WordCache(self._word, KEPT_WORDS)
-        return _KNOWN_WORDS[self.name]
+        return kept_in_worker("languages", self.name, lambda: WordCache(self._word, KEPT_WORDS))
 
     def _word(self, word: str) -> bytes:
         known = letters(word)
         if known != word:
-            return _KNOWN_WORDS[self.name][known] if known else b""
+            return self.word_scores()[known] if known else b""
         return np.add.reduce(self.weights.take(features(known), axis=0), axis=0).tobytes()
 
     def scores(self, text: str) -> np.ndarray:

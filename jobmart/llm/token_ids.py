@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 import re
 import struct
-from functools import cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -22,6 +21,21 @@ PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARACTERS = dict(zip((b for b in range(256) if b not in PRINTABLE), range(256, 512), strict=False))
 
 
+_KEPT: dict[tuple[str, str], object] = {}
+
+
+def kept_in_worker(kind: str, name: str, make):
+    """``make()``, or what it gave before in this worker process, if nothing else was asked for since.
+
+    Workers last over tasks and operators. As only the latest thing is kept,
+    the memory of operators that follow each other doesn't add up.
+    """
+    if (kind, name) not in _KEPT:
+        _KEPT.clear()
+        _KEPT[kind, name] = make()
+    return _KEPT[kind, name]
+
+
 class WordCache(dict):
     """Results of ``compute(word)``; words that aren't used while ``size`` others arrive are forgotten."""
 
@@ -90,7 +104,6 @@ class TextEncoder:
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-@cache
 def text_encoder(path: str) -> TextEncoder:
     """The encoder of this worker process; it and its words last over tasks."""
-    return TextEncoder(path)
+    return kept_in_worker("tokenizer", path, lambda: TextEncoder(path))
