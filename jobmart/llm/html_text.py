@@ -9,6 +9,7 @@ are menus, adverts and the like. What is left of the article is its text.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from html import unescape
 
 import numpy as np
@@ -24,7 +25,7 @@ TEMPLATE_PAGES = 10
 TEMPLATE_SHARE = 0.05
 
 MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*'|["'])*+)>?)""", re.S)
-NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""", re.I)
+NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 #: Elements whose content isn't markup.
 RAW = frozenset("script style textarea title xmp noembed".split())
@@ -53,15 +54,23 @@ CLOSES = {
     "th": (("td", "th"), ("tr", "table")),
     "option": (("option",), ("select",)),
 }
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPH_SCOPE = ("button", "table", "td", "th", "object")
 
 
+def _slug(text: str) -> list[str]:
+    """The words of a heading, or of an id made from one, without a number at the end."""
+    words = re.findall(r"[^\W_]+", text.lower())
+    return words[:-1] if len(words) > 1 and words[-1].isdecimal() else words
+
+
 class Page:
     """The elements of a page in the order of their start tags, and its text by element and block."""
 
     def __init__(self, html: str):
         self.names, self.parents, self.beside, self.hashes = ["#page"], [-1], [False], [0]
         self.core, self.titled = [False], [False]  # holds or is the article or its title; holds or is a title or main part
+        self.ids: dict[int, str] = {}  # of elements that only their id puts beside the article
         self.texts: list[tuple[int, int, str]] = []
         self.block, self.stack, self.parts = 0, [0], [[]]
         self.open: dict[str, int] = {}
@@ -87,6 +96,24 @@ class Page:
             self._text(html[at:])
         while self.stack:
             self._close()
+        if self.ids:
+            self._keep_headed()
+
+    def _keep_headed(self) -> None:
+        """Parts of an article stay if their id only repeats their heading."""
+        last, inside, heading, written = list(range(len(self.names))), [False] * len(self.names), [-1] * len(self.names), {}
+        for i in range(len(self.names) - 1, 0, -1):
+            last[self.parents[i]] = max(last[self.parents[i]], last[i])
+        for i, name in enumerate(self.names):
+            inside[i] = name in ("article", "main") or i > 0 and inside[self.parents[i]]
+            heading[i] = i if name in HEADINGS else heading[self.parents[i]] if i else -1
+        for element, _, text in self.texts:
+            written.setdefault(heading[element], []).append(text)
+        headings = [i for i, name in enumerate(self.names) if name in HEADINGS]
+        for i, value in self.ids.items():
+            first = bisect_left(headings, i)
+            if inside[i] and first < len(headings) and headings[first] <= last[i]:
+                self.beside[i] = _slug(unescape("".join(written.get(headings[first], [])))) != _slug(value)
 
     def _text(self, text: str) -> None:
         self.texts.append((self.stack[-1], self.block, text))
@@ -132,8 +159,12 @@ class Page:
             return
         beside = name in BOILERPLATE
         if attributes and not beside and name not in ("html", "body"):
-            words = {w for m in NAMES.finditer(attributes) for w in re.findall("[a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-            beside = bool(words & BOILERPLATE_NAMES) or bool(HIDDEN.search(attributes))
+            told = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in NAMES.finditer(attributes)]
+            told = [(kind, value) for kind, value in told if not BOILERPLATE_NAMES.isdisjoint(re.findall("[a-z]+", value.lower()))]
+            hidden = bool(HIDDEN.search(attributes))
+            beside = bool(told) or hidden
+            if told and not hidden and all(kind == "id" for kind, _ in told):
+                self.ids[len(self.names)] = told[0][1]
         core, titled = name in ("h1", "main", "article"), name in ("h1", "main")
         for marks in [self.core] * core + [self.titled] * titled:
             for element in reversed(self.stack):
@@ -178,6 +209,14 @@ class Page:
                 articles.append(i)
         titled = {within[i] for i, name in enumerate(self.names) if name == "h1" and not gone[i] and within[i] >= 0}
         chosen = titled or set(articles)
+        if articles and not titled and any(name == "h1" and not gone[i] for i, name in enumerate(self.names)):
+            # The title is outside: the articles may be cards that lead to other pages, or the title that of the site.
+            sizes = dict.fromkeys([-1, *articles], 0)
+            for element, _, text in self.texts:
+                if not gone[element]:
+                    sizes[within[element]] += len(text.strip())
+            if sizes[-1] >= max(sizes[i] for i in articles):
+                chosen = {-1}
         blocks: dict[int, list[str]] = {}
         for element, block, text in self.texts:
             if not gone[element] and (not chosen or within[element] in chosen):

@@ -23,6 +23,18 @@ def test_odd_pages():
     assert len(Page("<article>" + "<p>word</p>" * 50_000).text()) == 50_000 * 6 - 2
 
 
+def test_ids_that_repeat_a_heading():
+    page = """<article><h1>Paper</h1><section id="related-work"><h2>Related <i>work</i></h2><p>Others</p></section><h2 id='login'>Login</h2><p>How</p>
+    <section id="search"><h3>Search</h3>Trees</section><div id="related"><h3>More to read</h3>Gone</div><div id="share" class="share"><h3>Share</h3></div></article>"""
+    assert Page(page).text() == "Paper\n\nRelated work\n\nOthers\n\nLogin\n\nHow\n\nSearch\n\nTrees"
+
+
+def test_title_outside_of_articles():
+    cards = "".join(f"<article><h2>Card {i}</h2>Read on</article>" for i in range(9))
+    assert Page(f"<div><h1>Title</h1><div>The main text of this page</div></div><div>{cards}</div>").text() == "Title\n\nThe main text of this page"
+    assert Page("<header><h1>Site</h1></header><article><h2>Post</h2><p>Its text</article>").text() == "Post\n\nIts text"
+
+
 def test_templates_of_a_host_go(spark):
     shared = "<div><p>The site's own box</p></div>"
     rows = [(i, f"https://Site.example/{i}", f"<body>{shared}<div><p>Text {i}</p><p>Quoted everywhere</p></div>", "old") for i in range(40)]
