@@ -32,6 +32,8 @@ RAW = frozenset("script style textarea title xmp noembed".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NEVER_TEXT = frozenset("head script style noscript template iframe object svg math canvas audio video select textarea button".split())
 BOILERPLATE = frozenset("nav footer aside form menu dialog".split())
+#: Elements inside an article that are part of the template if they recur and hold no paragraphs.
+CONTAINERS = frozenset("div section ul".split())
 #: Elements that may wrap a whole page, whatever their names say.
 WRAPPERS = frozenset("form div section".split())
 #: Words in class, id or role that mark parts beside the article.
@@ -70,6 +72,7 @@ class Page:
     def __init__(self, html: str):
         self.names, self.parents, self.beside, self.hashes = ["#page"], [-1], [False], [0]
         self.core, self.titled = [False], [False]  # holds or is the article or its title; holds or is a title or main part
+        self.prose = [False]  # holds a paragraph
         self.ids: dict[int, str] = {}  # of elements that only their id puts beside the article
         self.texts: list[tuple[int, int, str]] = []
         self.block, self.stack, self.parts = 0, [0], [[]]
@@ -166,7 +169,7 @@ class Page:
             if told and not hidden and all(kind == "id" for kind, _ in told):
                 self.ids[len(self.names)] = told[0][1]
         core, titled = name in ("h1", "main", "article"), name in ("h1", "main")
-        for marks in [self.core] * core + [self.titled] * titled:
+        for marks in [self.core] * core + [self.titled] * titled + [self.prose] * (name == "p"):
             for element in reversed(self.stack):
                 if marks[element]:
                     break
@@ -177,21 +180,28 @@ class Page:
         self.beside.append(beside)
         self.core.append(core)
         self.titled.append(titled)
+        self.prose.append(name == "p")
         self.hashes.append(0)
         self.parts.append([name + attributes])
         self.open[name] = self.open.get(name, 0) + 1
 
-    def subtrees(self) -> set[int]:
-        """Hashes of the elements that can be part of a template.
+    def _boxed(self, element: int) -> bool:
+        return self.names[element] in CONTAINERS and not self.prose[element]
 
-        Those are the blocks outside the article that don't hold it. An article's
-        own parts are left out: passages that a site repeats are still its text.
+    def subtrees(self) -> dict[int, int]:
+        """Hashes of the elements that can be part of a template, each with that of the article around it, or 0.
+
+        Those are the blocks that don't hold the article, and in an article
+        only containers without paragraphs: passages that a site repeats are
+        still its text.
         """
-        inside, found = [False] * len(self.names), set()
+        article, found = [0] * len(self.names), {}
         for i, name in enumerate(self.names):
-            inside[i] = name in ("article", "main") and not self.beside[i] or i > 0 and inside[self.parents[i]]
-            if i and not inside[i] and not self.core[i] and name not in INLINE and name not in NEVER_TEXT:
-                found.add(self.hashes[i])
+            around = article[i] = article[self.parents[i]] if i else 0
+            if name in ("article", "main") and not self.beside[i]:
+                article[i] = around or self.hashes[i]
+            elif i and not self.core[i] and name not in INLINE and name not in NEVER_TEXT and (not around or self._boxed(i)):
+                found[self.hashes[i]] = around and found.get(self.hashes[i], around)
         return found
 
     def text(self, templates: frozenset[int] = frozenset()) -> str:
@@ -203,7 +213,7 @@ class Page:
             if i:
                 gone[i] = gone[parent] or name in NEVER_TEXT or (self.beside[i] and not (self.titled[i] and name in WRAPPERS))
                 within[i] = within[parent]
-                gone[i] = gone[i] or template[i] and within[i] < 0
+                gone[i] = gone[i] or template[i] and (within[i] < 0 or self._boxed(i))
             if name in ("article", "main") and within[i] < 0 and not gone[i]:
                 within[i] = i
                 articles.append(i)
@@ -233,10 +243,12 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     ``TEMPLATE_SHARE`` of them at least. An earlier column ``text`` is replaced.
     """
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("array<struct<hash: long, article: long>>")
     def subtrees(values: pa.Array) -> pa.Array:
-        found = [np.array(list(Page(v.as_py() or "").subtrees()), np.uint64).view(np.int64) for v in values]
-        return pa.array(found, pa.list_(pa.int64()))
+        found = [Page(v.as_py() or "").subtrees() for v in values]
+        flat = [pa.array(np.array([h for f in found for h in part(f)], np.uint64).view(np.int64)) for part in (dict.keys, dict.values)]
+        ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(flat, ["hash", "article"]))
 
     @F.arrow_udf("string")
     def text(values: pa.Array, templates: pa.Array) -> pa.Array:
@@ -252,8 +264,10 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     pages = pages.drop("text") if "text" not in (url_column, html_column) else pages
     host = F.lower(F.try_parse_url(F.col(url_column), F.lit("HOST")))
     found = pages.select(host.alias("_host"), F.col(html_column).alias("html")).where("_host IS NOT NULL")
-    found = found.select("_host", F.explode(F.array_append(subtrees("html"), F.lit(None).cast("long"))).alias("hash"))  # null counts pages
-    counts = found.groupBy("_host", "hash").agg(F.count("*").alias("n")).where((F.col("n") >= TEMPLATE_PAGES) | F.col("hash").isNull())
+    found = found.select("_host", F.explode(F.array_append(subtrees("html"), F.lit(None))).alias("part")).select("_host", "part.*")  # null counts pages
+    counts = found.groupBy("_host", "hash", "article").agg(F.count("*").alias("n"))
+    # Copies of an article count once, so that its own lists stay.
+    counts = counts.groupBy("_host", "hash").agg(F.sum(F.when(F.col("article") != 0, 1).otherwise(F.col("n"))).alias("n")).where((F.col("n") >= TEMPLATE_PAGES) | F.col("hash").isNull())
     counts = stored(counts)
     hosts = counts.where("hash IS NULL").select("_host", F.col("n").alias("pages"))
     often = counts.where("hash IS NOT NULL").join(hosts, "_host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))

@@ -47,3 +47,11 @@ def test_templates_of_a_host_go(spark):
     assert found[100] == "The site's own box\n\nOwn" and found[101] == "The site's own box" and found[102] == ""
     assert all(found[200 + i] == "Copy\n\nThe site's own box" for i in range(20))  # an article's own text stays
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_recurring_boxes_in_articles_go(spark):
+    box = "<div><a href='/x'>Send to a friend</a></div>"
+    rows = [(i, f"https://site.example/{i}", f"<article><h1>Post {i}</h1>{box}<p>Text {i}</p><div><p>Repeated passage</p></div></article>") for i in range(30)]
+    rows += [(100 + i, f"https://site.example/c{i}", "<article><h1>Copy</h1><ul><li>Own list</ul></article>") for i in range(30)]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Post {i}\n\nText {i}\n\nRepeated passage" and found[100 + i] == "Copy\n\nOwn list" for i in range(30))
