@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from jobmart.llm.storage import small_or_shuffled, stored
 
-#: A subtree is part of the template if it is on this many of a host's pages and on this share of them.
+#: A subtree is part of the template if it is on this many of a host's pages, however many pages the host has.
 TEMPLATE_PAGES = 10
-TEMPLATE_SHARE = 0.05
+#: Most pages whose templates are sent to every executor.
+SENT_PAGES = 100_000
 
 MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*'|["'])*+)>?)""", re.S)
 NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""", re.I)
@@ -239,8 +240,7 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     """``pages`` with the column ``text``: the main text of the whole page, empty if there is none.
 
     A null page counts as empty. Pages whose address has no host aren't compared
-    with others. A host has few templates, however many pages it has: each is on
-    ``TEMPLATE_SHARE`` of them at least. An earlier column ``text`` is replaced.
+    with others. An earlier column ``text`` is replaced.
     """
 
     @F.arrow_udf("array<struct<hash: long, article: long>>")
@@ -252,26 +252,22 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
 
     @F.arrow_udf("string")
     def text(values: pa.Array, templates: pa.Array) -> pa.Array:
-        known = {}
         out = []
         for value, template in zip(values, templates, strict=True):
-            hashes = bytes(template.as_py() or b"")
-            if hashes not in known:
-                known[hashes] = frozenset(np.frombuffer(hashes, ">u8").tolist())
-            out.append(Page(value.as_py() or "").text(known[hashes]))
+            hashes = np.array(template.as_py() or [], np.int64).view(np.uint64)
+            out.append(Page(value.as_py() or "").text(frozenset(hashes.tolist())))
         return pa.array(out, pa.string())
 
     pages = pages.drop("text") if "text" not in (url_column, html_column) else pages
+    columns = pages.columns
     host = F.lower(F.try_parse_url(F.col(url_column), F.lit("HOST")))
-    found = pages.select(host.alias("_host"), F.col(html_column).alias("html")).where("_host IS NOT NULL")
-    found = found.select("_host", F.explode(F.array_append(subtrees("html"), F.lit(None))).alias("part")).select("_host", "part.*")  # null counts pages
+    pages = pages.select("*", host.alias("_host"), F.xxhash64(html_column).alias("_page"))
+    found = stored(pages.where("_host IS NOT NULL").select("_host", "_page", subtrees(html_column).alias("parts")))
+    found = found.select("_host", "_page", F.inline("parts"))
     counts = found.groupBy("_host", "hash", "article").agg(F.count("*").alias("n"))
     # Copies of an article count once, so that its own lists stay.
-    counts = counts.groupBy("_host", "hash").agg(F.sum(F.when(F.col("article") != 0, 1).otherwise(F.col("n"))).alias("n")).where((F.col("n") >= TEMPLATE_PAGES) | F.col("hash").isNull())
-    counts = stored(counts)
-    hosts = counts.where("hash IS NULL").select("_host", F.col("n").alias("pages"))
-    often = counts.where("hash IS NOT NULL").join(hosts, "_host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
-    packed = F.unhex(F.array_join(F.transform(F.sort_array(F.collect_list("hash")), lambda h: F.lpad(F.hex(h), 16, "0")), ""))
-    templates = stored(often.groupBy("_host").agg(packed.alias("_templates")))
-    joined = pages.withColumn("_host", host).join(small_or_shuffled(templates, 10_000), "_host", "left")
-    return joined.withColumn("text", text(html_column, "_templates")).select(*pages.columns, "text")
+    counts = counts.groupBy("_host", "hash").agg(F.sum(F.when(F.col("article") != 0, 1).otherwise(F.col("n"))).alias("n"))
+    often = stored(counts.where(F.col("n") >= TEMPLATE_PAGES).select("_host", "hash"))
+    of_page = found.join(small_or_shuffled(often), ["_host", "hash"]).groupBy("_host", "_page").agg(F.collect_set("hash").alias("_templates"))
+    joined = pages.join(small_or_shuffled(stored(of_page), SENT_PAGES), ["_host", "_page"], "left")
+    return joined.withColumn("text", text(html_column, "_templates")).select(*columns, "text")

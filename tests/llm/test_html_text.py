@@ -55,3 +55,10 @@ def test_recurring_boxes_in_articles_go(spark):
     rows += [(100 + i, f"https://site.example/c{i}", "<article><h1>Copy</h1><ul><li>Own list</ul></article>") for i in range(30)]
     found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(found[i] == f"Post {i}\n\nText {i}\n\nRepeated passage" and found[100 + i] == "Copy\n\nOwn list" for i in range(30))
+
+
+def test_template_of_a_few_pages_of_a_large_host(spark):
+    side = "<div><p>Sidebar of one section</p></div>"
+    rows = [(i, f"https://big.example/{i}", f"<body>{side if i < 12 else ''}<div>Text {i}</div>") for i in range(600)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Text {i}" for i in range(600)}
