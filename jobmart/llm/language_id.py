@@ -36,6 +36,9 @@ BATCH_WORDS = 500_000
 RUN_WORDS, BESIDE_WORDS = 512, 32
 #: Words whose scores a worker keeps, twice this at most.
 KEPT_WORDS = 250_000
+#: Longer words are split at punctuation and into pieces of so many characters, as in scripts without spaces.
+LONGEST_WORD = 24
+_PUNCTUATION = re.compile(r"[\d_!-/:-@\[-`{-~\u00a0-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u2000-\u206f\u3000-\u3004\u3008-\u3020\uff00-\uff20\uff3b-\uff40\uff5b-\uff65]+")
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -44,11 +47,20 @@ def letters(word: str) -> str:
     return word.lower() if word.isalpha() else _NO_LETTERS.sub("", word).lower()
 
 
+def split_words(text: str) -> list[str]:
+    """The text's words, none longer than ``LONGEST_WORD``."""
+    words = text.split()
+    if len(max(words, key=len, default="")) <= LONGEST_WORD:
+        return words
+    parts = (part for word in words for part in ([word] if len(word) <= LONGEST_WORD else _PUNCTUATION.split(word)))
+    return [part[i : i + LONGEST_WORD] for part in parts for i in range(0, len(part), LONGEST_WORD)]
+
+
 def features(word: str) -> np.ndarray:
     """Feature numbers of a word in lower-case letters: the word, its first and last bytes, and all runs of three."""
     marked = f"<{word}>".encode()
     found = [crc32(marked, 1), crc32(marked[:4], 2), crc32(marked[-3:], 3), crc32(marked[-5:], 4)]
-    found += [crc32(marked[i : i + 3]) for i in range(min(len(marked), 60) - 2)]
+    found += [crc32(marked[i : i + 3]) for i in range(len(marked) - 2)]
     return np.array(found) % FEATURES
 
 
@@ -71,7 +83,7 @@ class LanguageModel:
 
     def scores(self, text: str) -> np.ndarray:
         """Scores by word and language; words without letters are left out."""
-        words = map(self.word_scores().__getitem__, text.split())
+        words = map(self.word_scores().__getitem__, split_words(text))
         return np.frombuffer(b"".join(words), np.float32).reshape(-1, len(self.languages))
 
 
@@ -115,7 +127,7 @@ def train(texts: list[tuple[str, str]], seed: int = 7) -> LanguageModel:
     model = LanguageModel(languages, np.zeros((FEATURES, len(languages)), np.float32), np.zeros((len(languages),) * 2))
     random = np.random.default_rng(seed)
     known: dict[str, int] = {}
-    words = [np.array([known.setdefault(w, len(known)) for w in map(letters, text.split()) if w], np.int64) for text, _ in texts]
+    words = [np.array([known.setdefault(w, len(known)) for w in map(letters, split_words(text)) if w], np.int64) for text, _ in texts]
     labels = np.array([languages.index(language) for _, language in texts])
     groups = [g for i in range(len(languages)) if (g := [k for k in np.flatnonzero(labels == i) if len(words[k])])]
     if not groups:

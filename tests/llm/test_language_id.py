@@ -54,6 +54,15 @@ def test_odd_rows_and_mixed_text(spark):
     assert identify_language(labelled.limit(0), model).count() == 0
 
 
+def test_texts_without_spaces_count_whole(spark):
+    rng = random.Random(8)
+    joined = lambda language, words, mark="": mark.join(rng.choice(WORDS[language]) for _ in range(words))
+    model = learn_languages(spark.createDataFrame([(joined(k, 60), k) for k in WORDS for _ in range(30)], "text string, lang string"))
+    rows = [(joined("aa", 20, mark) + mark + joined("bb", 200, mark) + mark + joined("aa", 20, mark),) for mark in ("", ",", "\u3002")]
+    found = identify_language(spark.createDataFrame(rows, "text string"), model).collect()
+    assert all(r.lang_pred == "bb" and 0.7 < r.lang_score < 0.97 for r in found)
+
+
 def test_held_out_accuracy(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").dropna()
