@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.llm.components import connected_components
@@ -149,26 +149,32 @@ def group_fingerprints(docs: DataFrame, id_column: str = "doc_id", max_bits: int
     Rows link when their fingerprints differ in ``max_bits`` bits at most;
     ``component_id`` is the smallest id reachable over links, the row's own
     included. A null id is never the smallest, so a component has a null id
-    only if all its rows do. ``first_of_component`` is true for the rows with
-    the component's id (of those with the smallest fingerprint, if the id is
-    repeated with several). Columns that have one of the two names are replaced.
+    only if all its rows do. ``first_of_component`` is true for one row of
+    each component, which has the component's id. Columns that have one of the two names are replaced.
     """
     new = ["component_id", "first_of_component"]
     docs = docs.drop(*new)
-    prints = stored(docs.groupBy("simhash").agg(F.min(id_column).alias("least_id"), F.count("*").alias("rows")))
+    ids = docs.groupBy("simhash", F.col(id_column).alias("id")).agg(F.count("*").alias("n"))
+    least = F.min(F.struct(F.col("id").isNull(), "id", "n"))
+    prints = ids.groupBy("simhash").agg(least.alias("least"), F.sum("n").alias("rows"))
+    prints = stored(prints.select("simhash", F.col("least.id").alias("least_id"), F.col("least.n").alias("leading"), "rows"))
     roots = connected_components(similar_fingerprints(prints.select("simhash"), max_bits))
     linked = prints.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left").where("rows > 1 OR root IS NOT NULL")
     linked = stored(linked.withColumn("root", F.coalesce("root", "simhash")))
-    order = F.struct(F.col("least_id").isNull(), "least_id", "simhash")
+    order = F.struct(F.col("least_id").isNull(), "least_id", "simhash", "leading")
     first = linked.groupBy("root").agg(F.min(order).alias("first"))
-    groups = stored(linked.join(first, "root").select("simhash", F.struct("first.least_id", "first.simhash").alias("first")))
+    groups = stored(linked.join(first, "root").select("simhash", F.struct("first.least_id", "first.simhash", "first.leading").alias("first")))
     own, single = F.col(id_column), F.col("first").isNull()
     leads = own.eqNullSafe(F.col("first.least_id")) & (F.col("simhash") == F.col("first.simhash"))
-    return (
-        docs.join(small_or_shuffled(groups), "simhash", "left")
-        .withColumns({"component_id": F.when(single, own).otherwise(F.col("first.least_id")), "first_of_component": single | leads})
-        .select(*docs.columns, *new)
+    marked = docs.join(small_or_shuffled(groups), "simhash", "left").withColumns(
+        {"component_id": F.when(single, own).otherwise(F.col("first.least_id")), "first_of_component": single | leads}
     )
+    columns = [*docs.columns, *new]
+    if groups.where("first.leading > 1").isEmpty():
+        return marked.select(columns)
+    tied = F.col("first_of_component") & (F.coalesce("first.leading", F.lit(1)) > 1)
+    one = F.row_number().over(Window.partitionBy("simhash").orderBy("component_id")) == 1
+    return marked.where(~tied).select(columns).unionByName(marked.where(tied).withColumn("first_of_component", one).select(columns))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3, max_bits: int = 2) -> DataFrame:

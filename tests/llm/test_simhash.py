@@ -84,3 +84,10 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(300, 299), (299, 300), (7, 7)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert found == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 150), 100), 299: 299, 300: 299}
+
+
+def test_one_row_of_a_component_leads(spark):
+    rows = [(None, 0), (None, 0), (None, 1), (7, 1 << 40 | 0xFFFF), (7, 1 << 40 | 0xFFFF), (8, 1 << 40 | 0xFFFF), (9, -1), (None, 0xFFFFFF << 20)]
+    found = simhash.group_fingerprints(spark.createDataFrame(rows, "doc_id long, simhash long")).collect()
+    assert len(found) == len(rows)
+    assert sorted(str(r.component_id) for r in found if r.first_of_component) == ["7", "9", "None", "None"]
