@@ -18,7 +18,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from jobmart.llm import byte_bpe, exact_dedup, html_text, language_id, language_model, nearest, packing, simhash, token_files, warc
+from jobmart.llm import (
+    alignment,
+    byte_bpe,
+    exact_dedup,
+    html_text,
+    language_id,
+    language_model,
+    line_dedup,
+    nearest,
+    packing,
+    periodic_runs,
+    simhash,
+    token_files,
+    warc,
+)
 from jobmart.llm.storage import new_folder, stored
 
 SEQUENCE_TOKENS = 1024
@@ -113,3 +127,46 @@ def document_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     """The probability of each document under a language model of the documents outside one fold of five."""
     docs = _table(spark, source_dir, "documents").select("doc_id", (fold("doc_id", 5) == 1).alias("held_out"), "text")
     return language_model.score_texts(docs, language_model.learn_language(docs.where("NOT held_out")))
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document, and how usual its links between them are."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    aligned = alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")).drop("text")
+    linked = stored(
+        aligned.select(
+            F.monotonically_increasing_id().alias("row"),
+            "doc_id",
+            alignment.packed_length("a_ids").alias("n_a"),
+            alignment.packed_length("b_ids").alias("n_b"),
+            alignment.packed_length("a_sizes").alias("n_groups"),
+            F.sha2(alignment.groups_text(*alignment.COLUMNS), 256).alias("groups_sha256"),
+            alignment.links(*alignment.COLUMNS).alias("links"),
+        )
+    )
+    found = alignment.link_totals(linked.withColumn("n_links", F.size("links").cast("long")))
+    digest = F.when(F.col("n_groups") > 0, F.col("groups_sha256")).otherwise("")
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def uncommon_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What stays of each document without the lines that ten documents or more have."""
+    found = line_dedup.drop_common_lines(_table(spark, source_dir, "documents").select("doc_id", "text"), least_documents=10)
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document's words: their number, the one with the most periods, and checksums."""
+    found = periodic_runs.with_runs(docs.select("doc_id", "text"))
+    best = periodic_runs.strongest_run(F.col("runs"))
+    line = lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.floor(F.col("best.length") * 1000 / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda run: F.concat(line(run), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +14,23 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="jobmart-shared-")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
 
-    Where the session names none and runs on this machine only, a new
-    temporary folder is made and set for the session. A cluster has to name one.
+    Where the session names none and runs on this machine only, that is a new
+    temporary folder, the same one as long as the process lasts. A cluster has
+    to name one.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         if not spark.sparkContext.master.startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="jobmart-shared-")
-        spark.conf.set("spark.checkpoint.dir", folder)
+        folder = _local_folder()
     return folder.rstrip("/")
 
 
@@ -51,3 +57,17 @@ def stored(df: DataFrame) -> DataFrame:
 def small_or_shuffled(table: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """A stored table as the side of a join: broadcast if it has at most ``most`` rows, else left to a shuffle join."""
     return F.broadcast(table) if table.count() <= most else table
+
+
+def join_common(rows: DataFrame, table: DataFrame, on: list[str], count: str, most: int = BROADCAST_ROWS) -> DataFrame:
+    """``rows`` joined with a stored table of one row for each key, whose column ``count`` says how common the key is.
+
+    Up to ``most`` rows of the table are broadcast. If it has more, these are its
+    commonest keys, so that the shuffle of the others meets no hot one.
+    """
+    if table.count() <= most:
+        return rows.join(F.broadcast(table), on)
+    common = F.broadcast(stored(table.orderBy(F.desc(count), *on).limit(most)))
+    keys = common.select(on)
+    rare = rows.join(keys, on, "left_anti").join(table.join(keys, on, "left_anti"), on)
+    return rows.join(common, on).unionByName(rare)

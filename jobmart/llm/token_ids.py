@@ -46,11 +46,19 @@ class WordCache(dict):
         found = self.older.get(word)
         if found is None:
             found = self.compute(word)
+        self.put(word, found)
+        return found
+
+    def find(self, word):
+        """What is kept for a word, or None."""
+        found = self.get(word)
+        return self.older.get(word) if found is None else found
+
+    def put(self, word, found) -> None:
         if len(self) >= self.size:
             self.older = dict(self)
             self.clear()
         self[word] = found
-        return found
 
 
 class TextEncoder:
