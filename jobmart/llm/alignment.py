@@ -13,20 +13,22 @@ from __future__ import annotations
 
 import os
 import re
-from itertools import islice
+from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from jobmart.llm.storage import join_common, stored
 from jobmart.llm.token_ids import BYTE_CHARACTERS, WordCache, kept_in_worker
 
 #: Texts whose tokens a worker holds at a time.
 BATCH_TEXTS = 500
-KEPT_WORDS = 150_000
+KEPT_WORDS = 200_000
 COLUMNS = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
 #: New words that are tokenized as one text.
 JOINED_WORDS = 500
@@ -74,21 +76,31 @@ class TokenAligner:
             for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
         ]
         self.a_sizes, self.b_sizes = (np.array([len(t) for t in tokens]) for tokens in (self.a_bytes, self.b_bytes))
+        # Words are kept without a full stop or comma after them, if no token has one together with a letter.
+        apart = [m for m in ".," if not any(m in p and any(map(str.isalpha, p)) for p in map(self.b.id_to_piece, range(self.b.get_piece_size())))]
+        ends = {m: (self.a.encode(f" a{m}", add_special_tokens=False).ids[-1] | LAST, self.b.encode(f"a{m}")[-1] | LAST | OF_B) for m in apart}
+        self.marks = {m: np.array(ids, "<u4").tobytes() for m, ids in ends.items()}
         self.words = WordCache(lambda word: self._align([word])[0], KEPT_WORDS)
 
     def _tokens(self, text: str, data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """Ids and byte ends of A's and B's tokens; None if the tokens' bytes aren't those of the text."""
-        encoded = self.a.encode(text, add_special_tokens=False)
+        single = len(data) == len(text)  # then the bytes of the tokens are their spans, and the libraries needn't make any
+        if single:
+            encoded = self.a.encode_batch_fast([text], add_special_tokens=False)[0]
+            b = np.array(self.b.encode(text[1:]), np.int64)
+        else:
+            encoded = self.a.encode(text, add_special_tokens=False)
+            pieces = [(p.id, p.begin, p.end) for p in self.b.encode(text[1:], return_type="proto").pieces]
+            b, begin, end = np.array(pieces, np.int64).reshape(-1, 3).T
         a = np.array(encoded.ids, np.int64)
-        pieces = [(p.id, p.begin, p.end) for p in self.b.encode(text[1:], return_type="proto").pieces]
-        b, begin, end = np.array(pieces, np.int64).reshape(-1, 3).T
-        if b"".join([self.a_bytes[i] for i in a]) != data or b"".join([self.b_bytes[i] for i in b]) != data:
+        if b"".join([self.a_bytes[i] for i in a.tolist()]) != data or b"".join([self.b_bytes[i] for i in b.tolist()]) != data:
             return None
-        offsets = np.array(encoded.offsets, np.int64).reshape(-1, 2)
-        if len(data) != len(text):  # from characters to bytes
-            codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
-            widths = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
-            offsets = np.r_[0, np.cumsum(widths)][offsets]
+        if single:
+            return a, np.cumsum(self.a_sizes[a]), b, np.cumsum(self.b_sizes[b])
+        offsets = np.fromiter(chain.from_iterable(encoded.offsets), np.int64, 2 * len(a)).reshape(-1, 2)
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        widths = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
+        offsets = np.r_[0, np.cumsum(widths)][offsets]  # from characters to bytes
         # B's spans leave out the space that it puts before the text.
         spans = np.c_[np.r_[0, begin[1:] + 1], end + 1]
         return a, token_ends(offsets, self.a_sizes[a]), b, token_ends(spans, self.b_sizes[b])
@@ -112,15 +124,19 @@ class TokenAligner:
     def align_texts(self, texts: list[str]) -> list[tuple[bytes, bytes, bytes, bytes]]:
         """The columns ``COLUMNS`` of each text."""
         split = [WORD_SPACE.split(t) if t else [] for t in texts]
-        parts = {w: self.words.find(w) for w in set().union(*split)}
+        words = set().union(*split)
+        stems = {w: w[:-1] for w in words if w[-1:] in self.marks and w[:-1].isalpha()}
+        parts = {w: self.words.find(w) for w in (words - stems.keys()).union(stems.values())}
         new = [w for w, part in parts.items() if part is None]
         inner = [w for w in new if w.strip() == w]
+        alike = [[w for w in inner if w.isascii()], [w for w in inner if not w.isascii()]]
         # Other words begin or end a text. Their white space must not meet that of others.
-        joined = [inner[i : i + JOINED_WORDS] for i in range(0, len(inner), JOINED_WORDS)] + [[w] for w in new if w.strip() != w]
+        joined = [some[i : i + JOINED_WORDS] for some in alike for i in range(0, len(some), JOINED_WORDS)] + [[w] for w in new if w.strip() != w]
         for some in joined:
             for word, part in zip(some, self._align(some), strict=True):
                 parts[word] = part
                 self.words.put(word, part)
+        parts |= {w: parts[stem] and parts[stem] + self.marks[w[-1]] for w, stem in stems.items()}
         return [self._columns([parts[w] for w in words]) for words in split]
 
     @staticmethod
@@ -133,50 +149,68 @@ class TokenAligner:
         return tuple(x.astype("<u4").tobytes() for x in (*(ids & np.uint32(LAST - 1) for ids in sides), *sizes))
 
 
-def align_tokens(docs: DataFrame, tokenizer: str, model: str, text_column: str = "text") -> DataFrame:
+def align_tokens(
+    docs: DataFrame,
+    tokenizer: str,
+    model: str,
+    text_column: str = "text",
+    make: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
+    schema: str | None = None,
+) -> DataFrame:
     """``docs`` with the tokens of a space and the text by both tokenizers, cut into groups.
 
     ``a_ids`` and ``b_ids`` have the ids, ``a_sizes`` and ``b_sizes`` the number of
     tokens that each group has of them. ``tokenizer`` is a file of the tokenizers
     library, ``model`` one of sentencepiece. Special tokens' strings are plain text.
 
+    Aligned tokens take several times the space of the text. To keep less of
+    them, ``make`` turns each batch of rows into one of ``schema`` where it arises.
+
     All four are empty for texts that are null or empty or that the tokens of
     one side don't give back byte by byte. Every row is treated on its own, so
     repeated rows all stay. Columns of ``docs`` named like the new ones are replaced.
     """
+    names = [c for c in docs.columns if c not in COLUMNS]
+    given = docs.select(*(F.col(f"`{c}`") for c in names), F.coalesce(text_column, F.lit("")).alias("_text"))
 
-    @F.arrow_udf("struct<a_ids:binary,b_ids:binary,a_sizes:binary,b_sizes:binary>")
-    def align(texts: pa.Array) -> pa.Array:
+    def align(batches):
         aligner = kept_in_worker("aligner", f"{tokenizer} {model}", lambda: TokenAligner(tokenizer, model))
-        found: list[tuple] = []
-        for i in range(0, len(texts), BATCH_TEXTS):
-            found += aligner.align_texts([t or "" for t in texts.slice(i, BATCH_TEXTS).to_pylist()])
-        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], pa.binary()) for i in range(4)], COLUMNS)
+        for batch in (b.slice(i, BATCH_TEXTS) for b in batches for i in range(0, b.num_rows, BATCH_TEXTS)):
+            found = zip(*aligner.align_texts(batch.column(len(names)).to_pylist()), strict=True)
+            aligned = pa.RecordBatch.from_arrays([*batch.columns[: len(names)], *(pa.array(f, pa.binary()) for f in found)], [*names, *COLUMNS])
+            yield make(aligned) if make else aligned
 
-    names = [c for c in docs.columns if c not in COLUMNS]
-    found = docs.select(F.struct("*").alias("_given"), align.asNondeterministic()(F.col(text_column)).alias("_found"))
-    return found.select(*(F.col(f"_given.`{c}`") for c in names), "_found.*")
+    return given.mapInArrow(align, schema or StructType([*given.schema[: len(names)], *(StructField(c, BinaryType()) for c in COLUMNS)]))
+
+
+def unpacked(aligned: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The columns ``COLUMNS`` of each row as numbers."""
+    for packed in zip(*map(aligned.column, COLUMNS), strict=True):
+        yield tuple(np.frombuffer(p.as_py(), "<u4") for p in packed)
 
 
-@F.arrow_udf(StringType())
-def groups_text(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-    """The groups as ``a1,a2|b1;a3|b2,b3``, in decimal ids."""
-    rows = []
-    for packed in zip(a_ids, b_ids, a_sizes, b_sizes, strict=True):
-        a, b, a_size, b_size = (np.frombuffer(p.as_py(), "<u4").tolist() for p in packed)
-        a, b = map(str, a), map(str, b)
-        rows.append(";".join([",".join(islice(a, n)) + "|" + ",".join(islice(b, m)) for n, m in zip(a_size, b_size, strict=True)]))
-    return pa.array(rows, pa.string())
+@cache
+def _written_ids(largest: int) -> list[str]:
+    """All ids in decimal, first followed by a comma, then by a bar, then by a semicolon."""
+    return [f"{i}{mark}" for mark in ",|;" for i in range(largest + 1)]
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def links(a_ids: pa.Array, b_ids: pa.Array, a_sizes: pa.Array, b_sizes: pa.Array) -> pa.Array:
-    """For each group the two tokens that end together, as A's id times 2**32 plus B's id."""
-    rows = []
-    for packed in zip(a_ids, b_ids, a_sizes, b_sizes, strict=True):
-        a, b, a_size, b_size = (np.frombuffer(p.as_py(), "<u4").astype(np.int64) for p in packed)
-        rows.append((a[np.cumsum(a_size) - 1] << 32) + b[np.cumsum(b_size) - 1])
-    return pa.array(rows, pa.list_(pa.int64()))
+def groups_text(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
+    """The groups of a text as ``a1,a2|b1;a3|b2,b3``, in decimal ids."""
+    if not len(a_sizes):
+        return ""
+    largest = (1 << int(max(a_ids.max(), b_ids.max())).bit_length()) - 1
+    marks = [np.zeros(len(ids), np.int64) for ids in (a_ids, b_ids)]
+    marks[0][np.cumsum(a_sizes) - 1], marks[1][np.cumsum(b_sizes) - 1] = 1, 2
+    written = np.r_[a_ids, b_ids] + np.concatenate(marks) * (largest + 1)
+    groups = np.arange(len(a_sizes))
+    order = np.argsort(np.r_[np.repeat(groups, a_sizes) * 2, np.repeat(groups, b_sizes) * 2 + 1], kind="stable")
+    return "".join(map(_written_ids(largest).__getitem__, written[order].tolist()))[:-1]
+
+
+def links(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> np.ndarray:
+    """For each group of a text the two tokens that end together, as A's id times 2**32 plus B's id."""
+    return (a_ids[np.cumsum(a_sizes) - 1].astype(np.int64) << 32) + b_ids[np.cumsum(b_sizes) - 1]
 
 
 def count_links(linked: DataFrame) -> DataFrame:
@@ -201,7 +235,3 @@ def link_totals(linked: DataFrame) -> DataFrame:
     totals = found.groupBy("row").agg(F.count_if("best").alias("n_best"), F.sum("count").alias("count_sum"))
     zero = {c: F.coalesce(c, F.lit(0)) for c in ("n_best", "count_sum")}
     return linked.drop("links").join(totals, "row", "left").withColumns(zero)
-
-
-def packed_length(ids: Column) -> Column:
-    return (F.octet_length(ids) / 4).cast("long")

@@ -129,24 +129,23 @@ def document_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     return language_model.score_texts(docs, language_model.learn_language(docs.where("NOT held_out")))
 
 
+def _alignment_digests(aligned: pa.RecordBatch) -> pa.RecordBatch:
+    """Counts and a checksum of each document's groups, and its links."""
+    texts = list(alignment.unpacked(aligned))
+    digests = [sha256(alignment.groups_text(*t).encode()).hexdigest() if len(t[0]) else "" for t in texts]
+    columns = [*(pa.array([len(t[i]) for t in texts], pa.int64()) for i in range(3)), pa.array(digests, pa.string())]
+    every = pa.array([alignment.links(*t) for t in texts], pa.list_(pa.int64()))
+    return pa.RecordBatch.from_arrays([aligned.column("doc_id"), *columns, every], ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
+
+
 def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """How the tokens of two tokenizers align in each document, and how usual its links between them are."""
-    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
-    aligned = alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")).drop("text")
-    linked = stored(
-        aligned.select(
-            F.monotonically_increasing_id().alias("row"),
-            "doc_id",
-            alignment.packed_length("a_ids").alias("n_a"),
-            alignment.packed_length("b_ids").alias("n_b"),
-            alignment.packed_length("a_sizes").alias("n_groups"),
-            F.sha2(alignment.groups_text(*alignment.COLUMNS), 256).alias("groups_sha256"),
-            alignment.links(*alignment.COLUMNS).alias("links"),
-        )
-    )
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    schema = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>"
+    docs = _table(spark, source_dir, "documents").select(F.col("doc_id").cast("long"), "text")
+    linked = stored(alignment.align_tokens(docs, *files, make=_alignment_digests, schema=schema).withColumn("row", F.monotonically_increasing_id()))
     found = alignment.link_totals(linked.withColumn("n_links", F.size("links").cast("long")))
-    digest = F.when(F.col("n_groups") > 0, F.col("groups_sha256")).otherwise("")
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def uncommon_lines(spark: SparkSession, source_dir: str) -> DataFrame:

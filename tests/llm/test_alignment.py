@@ -1,6 +1,5 @@
 """Aligned tokens against whole texts encoded by both libraries."""
 
-import os
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -50,13 +49,13 @@ def written(groups):
     return ";".join(",".join(map(str, a)) + "|" + ",".join(map(str, b)) for a, b in groups)
 
 
-def test_groups_equal_whole_texts(spark, monkeypatch):
+def test_groups_equal_whole_texts(spark):
     docs = spark.createDataFrame([(i, t, "given") for i, t in enumerate(TEXTS)], "doc_id long, text string, a_ids string")
     found = alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
     assert found.columns == ["doc_id", "text", *alignment.COLUMNS]
-    rows = found.select("doc_id", alignment.groups_text(*alignment.COLUMNS).alias("groups")).collect()
-    assert {r.doc_id: r.groups for r in rows} == {i: written(plain_groups(t)) for i, t in enumerate(TEXTS)}
-    assert rows[10].groups == "" and rows[3].groups
+    texts = {r.doc_id: alignment.groups_text(*(np.frombuffer(r[c], "<u4") for c in alignment.COLUMNS)) for r in found.collect()}
+    assert texts == {i: written(plain_groups(t)) for i, t in enumerate(TEXTS)}
+    assert texts[10] == "" and texts[3]
 
 
 def test_link_counts_equal_brute_force(spark, tmp_path, monkeypatch):
@@ -88,4 +87,3 @@ def test_link_counts_equal_brute_force(spark, tmp_path, monkeypatch):
 def test_no_rows(spark):
     empty = stored(spark.createDataFrame([], "row long, links array<long>"))
     assert alignment.link_totals(empty).count() == 0
-    assert os.path.exists(tokenizer_file("byte_bpe_50k.json"))
