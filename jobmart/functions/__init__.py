@@ -137,11 +137,6 @@ def gt(a: str | Column, b: str | Column) -> Column:
     return F.coalesce(col(a) > col(b), F.lit(False))
 
 
-def below_zero(c: str | Column) -> Column:
-    """Strictly negative; NULL is not negative."""
-    return F.coalesce(col(c) < F.lit(0), F.lit(False))
-
-
 def half_up_ratio(num: str | Column, den: str | Column, scale: int = 2) -> Column:
     """``num / den`` rounded half up to ``scale`` places, as a double.
 
@@ -168,29 +163,26 @@ def percent_half_up(part: str | Column, total: str | Column, scale: int = 2) ->
 # Fixed-point scale for exact sums of money: values are summed as whole
 # millionths, so means round the same way whatever the summation order.
 MICROS = 1_000_000
+#: Values from here on, which no real salary reaches, are summed as doubles; decimals would run over.
+LARGEST_EXACT = 1e18
 
 
-def to_micros(c: str | Column) -> Column:
-    """A double as a whole number of millionths (decimal), for exact sums."""
-    return F.round(col(c) * F.lit(float(MICROS))).cast("decimal(38,0)")
+def sum_money(c: str | Column) -> Column:
+    """Aggregate: the sum of a double column, as an exact part in millionths and the rest as a double (NULL if none)."""
+    c = col(c)
+    small = F.abs(c) < F.lit(LARGEST_EXACT)
+    exact = F.sum(F.when(small, F.round(c * F.lit(float(MICROS))).cast("decimal(38,0)")))
+    return F.struct(F.coalesce(exact, F.lit(0).cast("decimal(38,0)")).alias("exact"), F.sum(F.when(~small, c)).alias("rest"))
 
 
-def mean_half_up(sum_micros: str | Column, count: str | Column, scale: int = 2) -> Column:
-    """Mean from an exact sum of millionths and a count, rounded half up; NULL if count is 0."""
+def mean_half_up(total: str, count: str | Column, scale: int = 2) -> Column:
+    """Mean from a column of ``sum_money`` and a count, rounded half up; NULL if count is 0."""
     c = col(count)
-    return F.when(c > 0, half_up_ratio(col(sum_micros), c * F.lit(MICROS), scale))
-
-
-def mean_double(sum_micros: str | Column, count: str | Column) -> Column:
-    """Unrounded mean as a double from an exact sum of millionths, for ranking."""
-    return col(sum_micros).cast("double") / (col(count).cast("double") * F.lit(float(MICROS)))
-
-
-def asc(c: str | Column) -> Column:
-    """Ascending sort order with NULLs last."""
-    return col(c).asc_nulls_last()
+    exact = half_up_ratio(f"{total}.exact", c * F.lit(MICROS), scale)
+    return F.when(c > 0, F.when(F.col(f"{total}.rest").isNull(), exact).otherwise(F.round(mean_double(total, c), scale)))
 
 
-def desc(c: str | Column) -> Column:
-    """Descending sort order with NULLs last."""
-    return col(c).desc_nulls_last()
+def mean_double(total: str, count: str | Column) -> Column:
+    """Unrounded mean as a double from a column of ``sum_money``, for ranking."""
+    whole = F.col(f"{total}.exact").cast("double") / F.lit(float(MICROS))
+    return (whole + F.coalesce(F.col(f"{total}.rest"), F.lit(0.0))) / col(count).cast("double")

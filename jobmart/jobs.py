@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobmart.plans import analyses as A
 from jobmart.plans import approx as X
 from jobmart.plans import dashboard as D
+from jobmart.plans import incremental as I
 from jobmart.plans import merge as M
 from jobmart.plans import quality as Q
 from jobmart.plans import refresh as R
@@ -24,10 +25,10 @@ from jobmart.plans.layers import RebuiltLayers, SourceLayers, StoredLayers
 from jobmart.schemas import SOURCE_NAMES
 from jobmart.sources import loads
 from jobmart.sources import raw as raw_sources
+from jobmart.sources.stores import Snapshot
 from jobmart.sources.tables import (
     built_from,
     mark_building,
-    read_table,
     source_fingerprint,
     warehouse_root,
     write_table,
@@ -60,19 +61,18 @@ def _served(spark: SparkSession, source_dir: str, named: bool = False) -> Stored
     return None
 
 
-def _publish(spark: SparkSession, source_dir: str, layer: str, name: str, write, named: bool = False) -> DataFrame:
-    """Replace table ``layer.name`` under the warehouse root and return it as written.
+def _publish(spark: SparkSession, source_dir: str, write, named: bool = False) -> DataFrame:
+    """Replace a table under the warehouse root and return it as written.
 
-    ``write(root)`` builds the table from the sources and writes it, on every
-    call. Unless the warehouse was refreshed from the same sources, it is first
+    ``write(root)`` builds the table from the sources, on every call, and returns
+    the path of the version that it wrote. Unless the warehouse was refreshed from the same sources, it is first
     marked as being rebuilt, so that no reader is served a mix of tables built
     from different sources.
     """
     root = warehouse_root(spark)
     if _served(spark, source_dir, named) is None:
         mark_building(spark, root, R.NAMED_MANIFEST if named else R.MAIN_MANIFEST)
-    write(root)
-    return read_table(spark, root, layer, name)
+    return spark.read.parquet(write(root))
 
 
 # Loads (bronze).
@@ -80,10 +80,12 @@ def _publish(spark: SparkSession, source_dir: str, layer: str, name: str, write,
 
 def _bronze(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        def write(root: str) -> None:
-            R.write_load_counts(spark, root, "bronze", [R.load_source(spark, source_dir, root, name)])
+        def write(root: str) -> str:
+            written: dict = {}
+            R.write_load_counts(spark, root, "bronze", [R.load_source(spark, source_dir, root, name, written=written)])
+            return written["bronze", name]
 
-        return _publish(spark, source_dir, "bronze", name, write)
+        return _publish(spark, source_dir, write)
 
     job.__name__ = f"load_{name}"
     job.__doc__ = (
@@ -107,27 +109,25 @@ def load_job_postings_strict(spark: SparkSession, source_dir: str) -> DataFrame:
     """Postings as 27 text columns under their header names, written as the postings
     script's bronze table; a malformed record fails the load before anything is written."""
     bronze = R.NAMED_PREFIX + "bronze"
-    return _publish(
-        spark, source_dir, bronze, "job_postings",
-        lambda root: R.load_strict_postings(spark, source_dir, root, bronze), named=True,
-    )
+
+    def write(root: str) -> str:
+        written: dict = {}
+        R.load_strict_postings(spark, source_dir, root, bronze, written=written)
+        return written[bronze, "job_postings"]
+
+    return _publish(spark, source_dir, write, named=True)
 
 
 def load_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows parsed, loaded and rejected per source."""
-    L = layers(spark, source_dir)
-    if isinstance(L, StoredLayers):
-        return R.read_load_counts(spark, L.root)
+    """Rows parsed, loaded and rejected per source, counted on each call."""
+    L = SourceLayers(spark, source_dir)
     return Q.union_all([loads.load_accounting(L.raw(n), n) for n in SOURCE_NAMES])
 
 
 def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every row a tolerant load rejects, with the first field that failed, written as
     the quarantine table bronze.rejected_rows."""
-    return _publish(
-        spark, source_dir, "bronze", "rejected_rows",
-        lambda root: R.write_rejected(spark, source_dir, root, SOURCE_NAMES),
-    )
+    return _publish(spark, source_dir, lambda root: R.write_rejected(spark, source_dir, root, SOURCE_NAMES))
 
 
 def list_source_files(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -140,10 +140,10 @@ def list_source_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _silver(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        def write(root: str) -> None:
-            RebuiltLayers(spark, source_dir, root).silver(name)
+        def write(root: str) -> str:
+            return RebuiltLayers(spark, source_dir, root).silver_path(name)
 
-        return _publish(spark, source_dir, "silver", name, write)
+        return _publish(spark, source_dir, write)
 
     job.__name__ = f"silver_{name}"
     job.__doc__ = f"Silver {name}: cleaned and deduplicated bronze {name}, written as silver table {name}."
@@ -168,12 +168,11 @@ def silver_job_postings_keep_null_counts(spark: SparkSession, source_dir: str) -
 def silver_job_postings_named(spark: SparkSession, source_dir: str) -> DataFrame:
     """Postings-script clean postings, keeping the raw company field as a name; written
     as the postings script's silver table."""
-    silver = R.NAMED_PREFIX + "silver"
 
-    def write(root: str) -> None:
-        RebuiltLayers(spark, source_dir, root, R.NAMED_PREFIX).silver_named("job_postings")
+    def write(root: str) -> str:
+        return RebuiltLayers(spark, source_dir, root, R.NAMED_PREFIX).silver_path("job_postings", named=True)
 
-    return _publish(spark, source_dir, silver, "job_postings", write, named=True)
+    return _publish(spark, source_dir, write, named=True)
 
 
 # Gold.
@@ -181,10 +180,10 @@ def silver_job_postings_named(spark: SparkSession, source_dir: str) -> DataFrame
 
 def _gold(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        def write(root: str) -> None:
-            write_table(RebuiltLayers(spark, source_dir, root).gold(name), root, "gold", name)
+        def write(root: str) -> str:
+            return write_table(RebuiltLayers(spark, source_dir, root).gold(name), root, "gold", name)
 
-        return _publish(spark, source_dir, "gold", name, write)
+        return _publish(spark, source_dir, write)
 
     job.__name__ = f"gold_{name}"
     job.__doc__ = f"Gold {name}, written as gold table {name}."
@@ -207,10 +206,10 @@ def _gold_named(name: str):
     gold = R.NAMED_PREFIX + "gold"
 
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        def write(root: str) -> None:
-            write_table(RebuiltLayers(spark, source_dir, root, R.NAMED_PREFIX).gold_named(name), root, gold, name)
+        def write(root: str) -> str:
+            return write_table(RebuiltLayers(spark, source_dir, root, R.NAMED_PREFIX).gold_named(name), root, gold, name)
 
-        return _publish(spark, source_dir, gold, name, write, named=True)
+        return _publish(spark, source_dir, write, named=True)
 
     job.__name__ = f"gold_{name}_named"
     job.__doc__ = f"Postings-script gold {name}, written as the postings script's gold table {name}."
@@ -444,10 +443,10 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failing-row counts of every row-level rule, per table and layer, written as
     table checks.quality_report (a refresh counts them on its own writes)."""
 
-    def write(root: str) -> None:
-        write_table(Q.quality_report(layers(spark, source_dir)), root, "checks", "quality_report")
+    def write(root: str) -> str:
+        return write_table(Q.quality_report(layers(spark, source_dir)), root, "checks", "quality_report")
 
-    return _publish(spark, source_dir, "checks", "quality_report", write)
+    return _publish(spark, source_dir, write)
 
 
 # Approximate analyses.
@@ -503,7 +502,20 @@ def _backfill(spark: SparkSession, source_dir: str, spec, name: str, n_batches:
     store = M.VersionStore(spark, store_folder(spark, source_dir, name, version), spec)
     raw = raw_sources.read_source(spark, source_dir, spec.source)
     write = lambda root: write_table(M.backfill(store, raw, n_batches), root, "silver", spec.source)
-    return _publish(spark, source_dir, "silver", spec.source, write)
+    return _publish(spark, source_dir, write)
+
+
+def incremental_refresh(spark: SparkSession, source_dir: str, n_deliveries: int = 3) -> DataFrame:
+    """Bring all bronze, silver and gold tables up to date with each of several deliveries; report their row counts.
+
+    The sources are cut in row order into deliveries. Those already in the
+    tables, from an earlier call that was stopped, are left as they are.
+    """
+    root = store_folder(spark, source_dir, "deliveries", source_fingerprint(spark, source_dir, SOURCE_NAMES), n_deliveries)
+    cut = {n: M.row_order_batches(raw_sources.read_source(spark, source_dir, n), n_deliveries) for n in SOURCE_NAMES}
+    for i in range(n_deliveries):
+        I.apply_delivery(spark, root, {n: parts[i] for n, parts in cut.items()}, i)
+    return Q.check_volumes(I.DeliveredLayers(Snapshot(spark, root)))
 
 
 def merge_posting_versions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,7 +22,6 @@ from jobmart.functions import (
     percent_half_up,
     repair_id,
     size_label,
-    to_micros,
 )
 from jobmart.operators import share_of_total, top_k, top_n_per_group
 
@@ -67,7 +66,7 @@ def top_salaries_by_industry(
         yearly_salaries(postings), "job_id"
     )
     groups = pairs.groupBy("industry_id", "title").agg(
-        F.sum(to_micros("max_salary")).alias("_sum"), _rows().alias("_n")
+        sum_money("max_salary").alias("_sum"), _rows().alias("_n")
     )
     ranked = top_n_per_group(
         groups.withColumn("_mean", mean_double("_sum", "_n")),
@@ -217,9 +216,9 @@ def salary_by_company_size(postings: DataFrame) -> DataFrame:
     yearly = postings.filter(F.col("pay_period") == F.lit("YEARLY"))
     groups = yearly.groupBy("company_size_label").agg(
         _rows().alias("nb_offres"),
-        F.sum(to_micros("min_salary")).alias("_smin"),
+        sum_money("min_salary").alias("_smin"),
         F.count("min_salary").alias("_nmin"),
-        F.sum(to_micros("max_salary")).alias("_smax"),
+        sum_money("max_salary").alias("_smax"),
         F.count("max_salary").alias("_nmax"),
     )
     return groups.select(

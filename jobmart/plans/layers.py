@@ -80,19 +80,23 @@ class RebuiltLayers(SourceLayers):
     def __init__(self, spark: SparkSession, base: str, root: str, named_prefix: str = "postings_"):
         super().__init__(spark, base)
         self.root, self.named_prefix = root, named_prefix
+        self._paths: dict[tuple[str, str], str] = {}
 
-    def _written(self, layer: str, name: str, df: DataFrame) -> DataFrame:
-        write_table(df, self.root, layer, name)
-        return read_table(self.spark, self.root, layer, name)
+    def silver_path(self, name: str, named: bool = False) -> str:
+        """Write a silver table, if this object hasn't yet, and return the path of the version."""
+        key = (self.named_prefix * named + "silver", name)
+        if key not in self._paths:
+            build = super().silver_named if named else super().silver
+            self._paths[key] = write_table(build(name), self.root, *key)
+        return self._paths[key]
 
     def silver(self, name: str) -> DataFrame:
-        return self._memo("written", name, lambda: self._written("silver", name, super(RebuiltLayers, self).silver(name)))
+        return self._memo("written", name, lambda: self.spark.read.parquet(self.silver_path(name)))
 
     def silver_named(self, name: str) -> DataFrame:
         if name != "job_postings":
             return self.silver(name)
-        build = super().silver_named
-        return self._memo("written_named", name, lambda: self._written(self.named_prefix + "silver", name, build(name)))
+        return self._memo("written_named", name, lambda: self.spark.read.parquet(self.silver_path(name, named=True)))
 
 
 class StoredLayers(SourceLayers):
@@ -112,30 +116,36 @@ class StoredLayers(SourceLayers):
         self.root = root
         self.named_prefix = named_prefix
         self.named = named
+        #: Paths of tables, by layer and name, that are read instead of the latest version.
+        self.paths: dict[tuple[str, str], str] = {}
+
+    def table(self, layer: str, name: str) -> DataFrame:
+        path = self.paths.get((layer, name))
+        return self.spark.read.parquet(path) if path else read_table(self.spark, self.root, layer, name)
 
     def bronze(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, "bronze", name)
+        return self.table("bronze", name)
 
     def silver(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, "silver", name)
+        return self.table("silver", name)
 
     def gold(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, "gold", name)
+        return self.table("gold", name)
 
     def bronze_postings_text(self) -> DataFrame:
         if self.named is not None:
             return self.named.bronze_postings_text()
-        return read_table(self.spark, self.root, self.named_prefix + "bronze", "job_postings")
+        return self.table(self.named_prefix + "bronze", "job_postings")
 
     def silver_named(self, name: str) -> DataFrame:
         if self.named is not None:
             return self.named.silver_named(name)
-        return read_table(self.spark, self.root, self.named_prefix + "silver", name)
+        return self.table(self.named_prefix + "silver", name)
 
     def gold_named(self, name: str) -> DataFrame:
         if self.named is not None:
             return self.named.gold_named(name)
-        return read_table(self.spark, self.root, self.named_prefix + "gold", name)
+        return self.table(self.named_prefix + "gold", name)
 
 
 def build_gold(layers: SourceLayers, name: str) -> DataFrame:

@@ -3,16 +3,14 @@
 A ``VersionStore`` keeps, per key, the one source row the clean table is
 built from (for postings: the latest version, valid or not, so that a late
 older version can never bring back a job whose latest version is invalid).
-The store is a Parquet table partitioned into hash buckets of the key. A
-batch touches only the buckets of its own keys: those buckets are read,
-merged with the batch, the choice per key is made again, the result is cut
-from its lineage with ``checkpoint`` and written back by dynamic partition
-overwrite. The clean table is a projection of the store.
+A batch reads and rewrites only the hash buckets that its keys fall in, as new
+files; one record then names them together with the batch (see
+``sources.stores``). The clean table is a projection of the store.
 
 Because the choice per key is a total order over rows, merging is
 associative, commutative and idempotent: any cut of the input into batches,
 and any replay of a batch, yields the clean table of all rows seen. A batch
-id that has committed is skipped outright when replayed.
+that is in the store is skipped outright when replayed.
 """
 
 from __future__ import annotations
@@ -20,27 +18,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobmart.operators import keep_first
 from jobmart.plans import silver as S
 from jobmart.schemas import COMPANIES, JOB_POSTINGS, SOURCES
 from jobmart.sources import loads
-from jobmart.sources.tables import ensure_checkpoint_dir
-
-BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
-BUCKETS_CONF = "jobmart.upsert.buckets"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
+from jobmart.sources.stores import Snapshot, bucket_count, buckets_of
 
 @dataclass(frozen=True)
 class StoreSpec:
@@ -84,116 +69,59 @@ COMPANY_SNAPSHOTS = StoreSpec(
 class VersionStore:
     """One chosen source row per key, kept under ``root`` and updated per batch.
 
-    The number of key buckets bounds how much one batch rewrites: a batch
-    rewrites the buckets its keys fall in. It is ``buckets`` if given, else
-    the session's ``jobmart.upsert.buckets`` (default 64); a store keeps the
-    count it was first written with, so reopening it never re-buckets keys.
+    The number of key buckets bounds how much one batch rewrites. It is
+    ``buckets`` if given, else the session's ``jobmart.upsert.buckets``; a store
+    keeps the number it was first written with, so reopening it never deals
+    keys anew.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: StoreSpec, buckets: int | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.spec = spec
+        self.spark, self.root, self.spec = spark, root.rstrip("/"), spec
         self.columns = SOURCES[spec.source].names
-        recorded = self._recorded_buckets()
-        if recorded is not None:
-            self.buckets = recorded
-        else:
-            self.buckets = buckets or int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
-
-    @property
-    def _buckets_path(self) -> str:
-        return f"{self.root}/_buckets"
-
-    def _recorded_buckets(self) -> int | None:
-        if not path_exists(self.spark, self._buckets_path):
-            return None
-        return int(self.spark.read.parquet(self._buckets_path).first()["buckets"])
-
-    @property
-    def state_path(self) -> str:
-        return f"{self.root}/state"
+        self.buckets = bucket_count(spark, self.root, buckets)
 
-    @property
-    def rejected_path(self) -> str:
-        return f"{self.root}/rejected"
+    def snapshot(self) -> Snapshot:
+        return Snapshot(self.spark, self.root, self.buckets)
 
-    def _commit_path(self, batch_id: int) -> str:
-        return f"{self.root}/_commits/batch_id={batch_id}"
-
-    def committed(self, batch_id: int) -> bool:
-        return path_exists(self.spark, self._commit_path(batch_id))
-
-    def bucket_of(self, expression: str | None = None) -> Column:
-        """The bucket column of rows, from ``expression`` or the store's bucket key."""
-        by = expression or self.spec.bucket_key or self.spec.key
-        return F.expr(f"pmod(xxhash64({by}), {self.buckets})")
-
-    def _bucketed(self, df: DataFrame) -> DataFrame:
-        return df.select(*self.columns, self.bucket_of().alias(BUCKET))
-
-    def merge_raw(self, raw: DataFrame, batch_id: int) -> None:
+    def merge_raw(self, raw: DataFrame, batch_id: int, feed: str = "batches") -> None:
         """Load a batch of raw text rows, quarantine its rejects and merge the rest."""
         source = SOURCES[self.spec.source]
         parsed = loads.parse(raw, source)
-        self.merge(loads.loaded_rows(parsed, source), batch_id, rejected=loads.rejected_rows(parsed, source))
-
-    def merge(self, batch: DataFrame, batch_id: int, rejected: DataFrame | None = None) -> None:
-        """Merge a batch of bronze rows; replaying a committed batch does nothing."""
-        if self.committed(batch_id):
-            return
-        if not path_exists(self.spark, self._buckets_path):
-            self.spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(
-                self._buckets_path
-            )
-        if rejected is not None:
-            (
-                rejected.withColumn("batch_id", F.lit(batch_id))
-                .write.option("partitionOverwriteMode", "dynamic")
-                .mode("overwrite")
-                .partitionBy("batch_id")
-                .parquet(self.rejected_path)
-            )
-        candidates = self._bucketed(self.spec.prepare(batch))
-        if path_exists(self.spark, self.state_path):
-            touched = candidates.select(BUCKET).distinct()
-            current = self.spark.read.parquet(self.state_path).join(touched, BUCKET, "left_semi")
-            rows = current.select(*self.columns, BUCKET).unionByName(candidates)
-        else:
-            rows = candidates
-        ensure_checkpoint_dir(self.spark)
-        chosen = keep_first(rows, self.spec.key, self.spec.order).drop("_key").checkpoint(eager=True)
-        (
-            chosen.write.option("partitionOverwriteMode", "dynamic")
-            .mode("overwrite")
-            .partitionBy(BUCKET)
-            .parquet(self.state_path)
-        )
-        self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("overwrite").parquet(
-            self._commit_path(batch_id)
-        )
-
-    def state(self) -> DataFrame:
-        return self.spark.read.parquet(self.state_path).select(*self.columns)
-
-    def table(self, buckets: DataFrame | None = None) -> DataFrame:
-        """The clean table: the chosen rows, validated and normalised.
-
-        With ``buckets`` (a frame with a ``_bucket`` column), only the rows
-        of those buckets; the state is partitioned by bucket, so the others
-        are not read. Empty before the first row has been merged.
+        self.merge(loads.loaded_rows(parsed, source), batch_id, loads.rejected_rows(parsed, source), feed)
+
+    def merge(self, batch: DataFrame, batch_id: int, rejected: DataFrame | None = None, feed: str = "batches") -> None:
+        """Merge a batch of bronze rows; a batch that the store includes changes nothing.
+
+        The batches of a ``feed`` have to be numbered upwards. If another process
+        changes the store meanwhile, the batch is merged into what it left.
         """
-        if path_exists(self.spark, self.state_path):
-            state = self.spark.read.parquet(self.state_path)
-            if buckets is not None:
-                state = state.join(buckets.select(BUCKET).distinct(), BUCKET, "left_semi")
-            state = state.select(*self.columns)
+        by = self.spec.bucket_key or self.spec.key
+        while not (snapshot := self.snapshot()).includes(feed, batch_id):
+            rows = self.spec.prepare(batch).select(*self.columns)
+            touched = buckets_of(rows, by, self.buckets)
+            if snapshot.has("chosen"):
+                rows = rows.unionByName(snapshot.read("chosen", touched))
+            snapshot.replace("chosen", keep_first(rows, self.spec.key, self.spec.order).drop("_key"), by, touched)
+            if rejected is not None and not rejected.isEmpty():
+                snapshot.append("rejected", rejected.withColumn("batch_id", F.lit(batch_id).cast("long")))
+            if snapshot.commit(feed, batch_id):
+                return
+
+    def table(self, buckets: list[int] | None = None) -> DataFrame:
+        """The clean table, or the given buckets of it: the chosen rows, validated and normalised."""
+        snapshot = self.snapshot()
+        if snapshot.has("chosen"):
+            chosen = snapshot.read("chosen", buckets)
         else:
-            state = self.spark.createDataFrame([], SOURCES[self.spec.source].spark_schema())
-        return self.spec.publish(state.selectExpr("*", f"{self.spec.key} AS {S.KEY}"))
+            chosen = self.spark.createDataFrame([], SOURCES[self.spec.source].spark_schema())
+        return self.spec.publish(chosen.selectExpr("*", f"{self.spec.key} AS {S.KEY}"))
 
     def rejected(self) -> DataFrame:
-        return self.spark.read.parquet(self.rejected_path)
+        """Rows of all batches that didn't load, with the first field that failed."""
+        snapshot = self.snapshot()
+        if snapshot.has("rejected"):
+            return snapshot.read("rejected")
+        return self.spark.createDataFrame([], "table_name string, record_id string, bad_column string, bad_value string, batch_id long")
 
 
 def row_order_batches(raw: DataFrame, n: int) -> list[DataFrame]:

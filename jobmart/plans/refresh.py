@@ -24,11 +24,11 @@ from jobmart.plans.layers import StoredLayers, build_gold, build_gold_named
 from jobmart.schemas import JOB_POSTINGS_TEXT, SOURCE_NAMES, SOURCES
 from jobmart.sources import loads
 from jobmart.sources.raw import read_source
-from jobmart.sources.tables import mark_building, mark_ready, read_table, table_path, write_table
+from jobmart.sources.tables import mark_building, mark_ready, read_table, rewrite_table, write_table
 
 NAMED_PREFIX = "postings_"
-MAIN_MANIFEST = "_manifest_layers.json"
-NAMED_MANIFEST = "_manifest_postings.json"
+MAIN_MANIFEST = "_manifest_layers"
+NAMED_MANIFEST = "_manifest_postings"
 NAMED_SOURCES = ["job_postings", "benefits", "job_skills", "job_industries"]
 LOAD_REPORT_SCHEMA = T.StructType(
     [
@@ -55,10 +55,13 @@ def _run_all(tasks: list, workers: int = PARALLEL_WRITES) -> list:
 
 
 def write_counted(
-    df: DataFrame, root: str, layer: str, name: str, rules: dict[str, Column] | None = None
+    df: DataFrame, root: str, layer: str, name: str, rules: dict[str, Column] | None = None,
+    written: dict | None = None,
 ) -> tuple[int, dict[str, int]]:
     """Replace table ``layer.name`` with ``df``; return its row count and rule failure counts.
 
+    ``written`` gets the path of the new version under ``(layer, name)``.
+
     Rows, and rows failing each of ``rules``, are counted by an observation
     on the write itself, in its final stage, so counting costs no second
     pass over the written table.
@@ -68,20 +71,18 @@ def write_counted(
     metrics = [F.count(F.lit(1)).alias("_rows")] + [
         F.count_if(rule).alias(check) for check, rule in rules.items()
     ]
-    write_table(df.observe(obs, *metrics), root, layer, name)
+    path = write_table(df.observe(obs, *metrics), root, layer, name)
+    if written is not None:
+        written[layer, name] = path
     got = obs.get
     return int(got["_rows"]), {check: int(got[check]) for check in rules}
 
 
 def write_load_counts(spark: SparkSession, root: str, layer: str, rows: list[tuple]) -> None:
-    """Replace the rows of these sources in table ``layer.load_report`` (one partition per source)."""
-    (
-        spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy("table_name")
-        .parquet(table_path(root, layer, "load_report"))
-    )
+    """Replace the rows of these sources in table ``layer.load_report``."""
+    new = spark.createDataFrame(rows, LOAD_REPORT_SCHEMA).coalesce(1)
+    others = ~F.col("table_name").isin([r[0] for r in rows])
+    rewrite_table(spark, root, layer, "load_report", lambda old: new if old is None else old.where(others).unionByName(new).coalesce(1))
 
 
 def read_load_counts(spark: SparkSession, root: str, layer: str = "bronze") -> DataFrame:
@@ -90,13 +91,12 @@ def read_load_counts(spark: SparkSession, root: str, layer: str = "bronze") -> D
 
 def write_volumes(spark: SparkSession, root: str, layer: str, counts: list[tuple[str, str, int]]) -> DataFrame:
     """Write the row counts of a refresh as table ``layer.volumes`` and return it."""
-    write_table(spark.createDataFrame(counts, VOLUMES_SCHEMA), root, layer, "volumes")
-    return read_table(spark, root, layer, "volumes")
+    return spark.read.parquet(write_table(spark.createDataFrame(counts, VOLUMES_SCHEMA), root, layer, "volumes"))
 
 
 def load_source(
     spark: SparkSession, source_dir: str, root: str, name: str, fmt: str = "parquet",
-    layer: str = "bronze", failures: dict | None = None,
+    layer: str = "bronze", failures: dict | None = None, written: dict | None = None,
 ) -> tuple[str, int, int, int]:
     """Load one source into ``layer.name``; return (name, parsed, loaded, rejected).
 
@@ -114,7 +114,7 @@ def load_source(
         F.count_if(F.col(loads.BAD_COLUMN).isNotNull()).alias("rejected"),
     )
     rules = Q.table_rules(name) if failures is not None else None
-    _, failing = write_counted(loads.loaded_rows(observed, source), root, layer, name, rules)
+    _, failing = write_counted(loads.loaded_rows(observed, source), root, layer, name, rules, written)
     if failures is not None:
         failures.update(failing)
     metrics = obs.get
@@ -123,7 +123,8 @@ def load_source(
 
 
 def load_strict_postings(
-    spark: SparkSession, source_dir: str, root: str, layer: str, fmt: str = "parquet"
+    spark: SparkSession, source_dir: str, root: str, layer: str, fmt: str = "parquet",
+    written: dict | None = None,
 ) -> int:
     """Load the postings as 27 text columns into ``layer.job_postings``; return the row count.
 
@@ -135,15 +136,17 @@ def load_strict_postings(
     )
     # Touch every field so the reader parses (and validates) whole records.
     n_text = text.select(F.xxhash64(*text.columns).alias("h")).agg(F.count("h")).collect()[0][0]
-    write_table(text, root, layer, "job_postings")
+    path = write_table(text, root, layer, "job_postings")
+    if written is not None:
+        written[layer, "job_postings"] = path
     return int(n_text)
 
 
 def write_rejected(
     spark: SparkSession, source_dir: str, root: str, names: list[str], fmt: str = "parquet",
     layer: str = "bronze",
-) -> None:
-    """Write every rejected source row, with its first failing field, as ``layer.rejected_rows``.
+) -> str:
+    """Write every rejected source row, with its first failing field, as ``layer.rejected_rows``; returns its path.
 
     One job over narrow scans: a reject needs only the first field and the
     typed fields, so long text columns are never read.
@@ -153,11 +156,11 @@ def write_rejected(
         raw = read_source(spark, source_dir, name, fmt)
         if loads.can_reject(raw, name):
             frames.append(loads.rejected_rows(loads.parse(raw, SOURCES[name]), SOURCES[name]))
-    write_table(Q.union_all(frames), root, layer, "rejected_rows")
+    return write_table(Q.union_all(frames), root, layer, "rejected_rows")
 
 
 def load_all(
-    spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet"
+    spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet", written: dict | None = None
 ) -> tuple[dict[str, int], dict[str, dict[str, int]]]:
     """Load the eight sources and quarantine their rejects; write the load accounting.
 
@@ -166,21 +169,19 @@ def load_all(
     """
     failures: dict[str, dict[str, int]] = {n: {} for n in SOURCE_NAMES}
     tasks = [
-        lambda n=n: load_source(spark, source_dir, root, n, fmt, failures=failures[n]) for n in SOURCE_NAMES
+        lambda n=n: load_source(spark, source_dir, root, n, fmt, failures=failures[n], written=written) for n in SOURCE_NAMES
     ]
-    tasks.append(lambda: write_rejected(spark, source_dir, root, SOURCE_NAMES, fmt))
-    rows = [r for r in _run_all(tasks) if r is not None]
+    *rows, _ = _run_all([*tasks, lambda: write_rejected(spark, source_dir, root, SOURCE_NAMES, fmt)])
     write_load_counts(spark, root, "bronze", rows)
     return {name: loaded for name, _, loaded, _ in rows}, failures
 
 
-def build_silver(spark: SparkSession, root: str) -> tuple[dict[str, int], dict[str, dict[str, int]]]:
+def build_silver(stored: StoredLayers) -> tuple[dict[str, int], dict[str, dict[str, int]]]:
     """Silver tables from the written bronze tables; returns row and rule failure counts."""
-    stored = StoredLayers(spark, root, root)
     written = _run_all(
         [
             lambda n=n: write_counted(
-                S.SILVER_BUILDERS[n](stored.bronze(n)), root, "silver", n, Q.table_rules(n)
+                S.SILVER_BUILDERS[n](stored.bronze(n)), stored.root, "silver", n, Q.table_rules(n), stored.paths
             )
             for n in SOURCE_NAMES
         ]
@@ -191,9 +192,8 @@ def build_silver(spark: SparkSession, root: str) -> tuple[dict[str, int], dict[s
     )
 
 
-def build_gold_layer(spark: SparkSession, root: str) -> dict[str, int]:
+def build_gold_layer(stored: StoredLayers) -> dict[str, int]:
     """Gold tables from silver, then the two wide tables from gold; returns their row counts."""
-    stored = StoredLayers(spark, root, root)
     counts: dict[str, int] = {}
     waves = [
         ["job_postings", "companies", "job_skills", "job_industries"],
@@ -201,7 +201,7 @@ def build_gold_layer(spark: SparkSession, root: str) -> dict[str, int]:
         ["companies_full", "job_postings_full"],
     ]
     for wave in waves:
-        written = _run_all([lambda n=n: write_counted(build_gold(stored, n), root, "gold", n) for n in wave])
+        written = _run_all([lambda n=n: write_counted(build_gold(stored, n), stored.root, "gold", n, written=stored.paths) for n in wave])
         counts.update({n: rows for n, (rows, _) in zip(wave, written)})
     return counts
 
@@ -215,9 +215,10 @@ def full_refresh(spark: SparkSession, source_dir: str, root: str, fmt: str = "pa
     ``checks.quality_report``.
     """
     mark_building(spark, root, MAIN_MANIFEST)
-    bronze_rows, bronze_failing = load_all(spark, source_dir, root, fmt)
-    silver_rows, silver_failing = build_silver(spark, root)
-    layers = {"bronze": bronze_rows, "silver": silver_rows, "gold": build_gold_layer(spark, root)}
+    stored = StoredLayers(spark, root, root)  # reads the versions written here, whatever other jobs write meanwhile
+    bronze_rows, bronze_failing = load_all(spark, source_dir, root, fmt, stored.paths)
+    silver_rows, silver_failing = build_silver(stored)
+    layers = {"bronze": bronze_rows, "silver": silver_rows, "gold": build_gold_layer(stored)}
     failing = {"bronze": bronze_failing, "silver": silver_failing}
     report = [
         (check, n, layer, failing[layer][n][check])
@@ -244,23 +245,23 @@ def postings_refresh_named(
     place.
     """
     bronze, silver, gold = prefix + "bronze", prefix + "silver", prefix + "gold"
-    manifest = f"_manifest_{prefix.rstrip('_')}.json"
+    manifest = f"_manifest_{prefix.rstrip('_')}"
     mark_building(spark, root, manifest)
-    n_text = load_strict_postings(spark, source_dir, root, bronze, fmt)
+    stored = StoredLayers(spark, root, source_dir, named_prefix=prefix)
+    n_text = load_strict_postings(spark, source_dir, root, bronze, fmt, stored.paths)
     bridges = ["benefits", "job_skills", "job_industries"]
     loaded = _run_all(
-        [lambda n=n: load_source(spark, source_dir, root, n, fmt, layer=bronze) for n in bridges]
+        [lambda n=n: load_source(spark, source_dir, root, n, fmt, layer=bronze, written=stored.paths) for n in bridges]
         + [lambda: write_rejected(spark, source_dir, root, bridges, fmt, layer=bronze)]
     )
     counts = {"bronze": {"job_postings": n_text}, "silver": {}, "gold": {}}
     counts["bronze"].update({name: n_loaded for name, _, n_loaded, _ in loaded[: len(bridges)]})
-    stored = StoredLayers(spark, root, source_dir, named_prefix=prefix)
     silver_tables = {"job_postings": S.silver_job_postings_named(stored.bronze_postings_text())}
-    silver_tables.update({n: S.SILVER_BUILDERS[n](read_table(spark, root, bronze, n)) for n in bridges})
-    written = _run_all([lambda n=n, df=df: write_counted(df, root, silver, n) for n, df in silver_tables.items()])
+    silver_tables.update({n: S.SILVER_BUILDERS[n](stored.table(bronze, n)) for n in bridges})
+    written = _run_all([lambda n=n, df=df: write_counted(df, root, silver, n, written=stored.paths) for n, df in silver_tables.items()])
     counts["silver"].update({n: rows for n, (rows, _) in zip(silver_tables, written)})
     names = ["job_postings", "benefits", "job_skills", "job_industries"]
-    written = _run_all([lambda n=n: write_counted(build_gold_named(stored, n), root, gold, n) for n in names])
+    written = _run_all([lambda n=n: write_counted(build_gold_named(stored, n), root, gold, n, written=stored.paths) for n in names])
     counts["gold"].update({n: rows for n, (rows, _) in zip(names, written)})
     write_table(build_gold_named(stored, "job_postings_full"), root, gold, "job_postings_full")
     volumes = write_volumes(

@@ -77,12 +77,15 @@ class Snapshot:
         return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
 
     def replace(self, table: str, rows: DataFrame, key: str, buckets: list[int]) -> None:
-        """Replace the given buckets of a table by ``rows``, which have to hold all that these buckets keep."""
-        places = self._table(table, rows.schema)["places"]
+        """Replace the given buckets of a table by ``rows``, which have to hold all that these buckets keep.
+
+        ``key`` is the SQL expression of the rows' key, or names the column ``_bucket`` if they have their bucket already.
+        """
+        places = self._table(table, rows.drop(BUCKET).schema)["places"]
         if not buckets:
             return
         folder = f"{table}/{uuid.uuid4().hex}"
-        dealt = rows.select("*", bucket_of(key, self.buckets))
+        dealt = rows if key == BUCKET else rows.select("*", bucket_of(key, self.buckets))
         # Small buckets share a task, and large ones are split over several.
         dealt.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(f"{self.root}/{folder}")
         for bucket in buckets:

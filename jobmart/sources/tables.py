@@ -1,9 +1,10 @@
 """Layer tables: where bronze, silver and gold tables live and how they are written.
 
 Each table has a folder ``{root}/{layer}/{name}``. A write puts the whole table
-into a new version folder inside it and then names that version in the file
-``_current``, by one atomic rename: readers see the old table or the new one,
-and a write that stops halfway changes nothing.
+into a new version folder inside it and then adds a numbered record that names
+the version (see ``sources.records``). Readers see the old table or the new one,
+a write that stops halfway changes nothing, and writers and readers at
+the same time don't disturb each other.
 ``root`` must be storage every executor can reach; ``warehouse_root`` reads
 it from the session.
 """
@@ -11,13 +12,16 @@ it from the session.
 from __future__ import annotations
 
 import hashlib
-import json
+import time
 import uuid
+from collections.abc import Callable
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobmart.sources.records import add_record, append_record, create_file, file_system, latest_record, read_file
+
 ROOT_CONF = "jobmart.warehouse.dir"
 
 
@@ -64,63 +68,69 @@ def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
-CURRENT = "_current"
-# Versions that this process has written, by table folder. The latest and the one before stay.
-_written: dict[str, list[str]] = {}
+VERSIONS = "_versions"
+#: How long a replaced version stays readable in the process that wrote it.
+KEPT_SECONDS = 86_400
+# When this process wrote which versions, by table folder.
+_written: dict[str, list[tuple[float, str]]] = {}
 
 
-def write_table(df: DataFrame, root: str, layer: str, name: str) -> str:
-    """Replace table ``layer.name`` under ``root`` with ``df``; returns the path of the new version."""
-    spark, path = df.sparkSession, table_path(root, layer, name)
+def _new_version(df: DataFrame, path: str) -> str:
     version = f"v-{uuid.uuid4().hex}"
     df.write.parquet(f"{path}/{version}")
-    replace_file(spark, f"{path}/{CURRENT}", version)
-    versions = _written.setdefault(path, [])
-    versions.append(version)
-    for old in versions[:-2]:
-        p, fs = _fs(spark, f"{path}/{old}")
-        fs.delete(p, True)
-    del versions[:-2]
+    return version
+
+
+def _drop_old_versions(spark: SparkSession, path: str, version: str) -> None:
+    """Delete what this process wrote and replaced long ago. Versions of other processes are never touched."""
+    now, written = time.time(), _written.setdefault(path, [])
+    written.append((now, version))
+    while len(written) > 1 and now - written[1][0] > KEPT_SECONDS:
+        old, files = file_system(spark, f"{path}/{written.pop(0)[1]}")
+        files.delete(old, True)
+
+
+def write_table(df: DataFrame, root: str, layer: str, name: str) -> str:
+    """Replace table ``layer.name`` under ``root`` with ``df``; returns the path of the new version.
+
+    Read that path to get the rows as written, even if another job has replaced the table since.
+    """
+    path = table_path(root, layer, name)
+    version = _new_version(df, path)
+    append_record(df.sparkSession, f"{path}/{VERSIONS}", {"version": version})
+    _drop_old_versions(df.sparkSession, path, version)
     return f"{path}/{version}"
 
 
-def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
-    """The table as last written; tables kept in partitions have no versions and are read as they are."""
+def rewrite_table(spark: SparkSession, root: str, layer: str, name: str, change: Callable[[DataFrame | None], DataFrame]) -> str:
+    """Replace a table by what ``change`` makes of it (of None, if there is none yet); returns the path of the new version.
+
+    If another writer comes in between, the change is made again to the table that it left.
+    """
     path = table_path(root, layer, name)
-    version = read_file(spark, f"{path}/{CURRENT}")
-    return spark.read.parquet(f"{path}/{version}" if version else path)
+    while True:
+        number, record = latest_record(spark, f"{path}/{VERSIONS}")
+        before = spark.read.parquet(f"{path}/{record['version']}") if record else None
+        version = _new_version(change(before), path)
+        if add_record(spark, f"{path}/{VERSIONS}", number + 1, {"version": version}):
+            return f"{path}/{version}"
 
 
-def table_exists(spark: SparkSession, root: str, layer: str, name: str) -> bool:
-    return read_file(spark, f"{table_path(root, layer, name)}/{CURRENT}") is not None
+def read_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
+    """The table as last written."""
+    path = table_path(root, layer, name)
+    _, record = latest_record(spark, f"{path}/{VERSIONS}")
+    return spark.read.parquet(f"{path}/{record['version']}" if record else path)
 
 
-def replace_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file under another name and rename it over ``path``, which is atomic."""
-    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
-    (new, fs), (target, _) = _fs(spark, f"{path}.{uuid.uuid4().hex}"), _fs(spark, path)
-    out = fs.create(new, True)
-    try:
-        out.write(bytearray(text.encode()))
-    finally:
-        out.close()
-    kind = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
-    options = gateway.new_array(kind, 1)
-    options[0] = kind.OVERWRITE
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(fs.makeQualified(new), fs.makeQualified(target), options)
-
-
-def read_file(spark: SparkSession, path: str) -> str | None:
-    """The text of a small file; None if there is none."""
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
+def feed_name(spark: SparkSession, progress: str) -> str:
+    """A name for the stream whose progress is kept in the folder ``progress``; a new folder gets a new name.
+
+    Batches are numbered from zero in every new progress folder. With this name
+    beside the number, tables tell them from batches that they have seen.
+    """
+    create_file(spark, f"{progress}/feed", uuid.uuid4().hex)
+    return read_file(spark, f"{progress}/feed")
 
 
 # Manifest of a refresh: which sources (and which version of this library's
@@ -130,12 +140,6 @@ def read_file(spark: SparkSession, path: str) -> str | None:
 SERVE_CONF = "jobmart.serve.from.warehouse"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def source_fingerprint(spark: SparkSession, source_dir: str, names: list[str], suffix: str = ".parquet") -> list:
     """(name, path, files, bytes, modification time) of each named source.
 
@@ -145,7 +149,7 @@ def source_fingerprint(spark: SparkSession, source_dir: str, names: list[str], s
     """
     out = []
     for name in names:
-        p, fs = _fs(spark, f"{source_dir.rstrip('/')}/{name}{suffix}")
+        p, fs = file_system(spark, f"{source_dir.rstrip('/')}/{name}{suffix}")
         if not fs.exists(p):
             out.append([name, None, None, None, None])
             continue
@@ -170,15 +174,15 @@ def definitions_fingerprint() -> str:
     return digest.hexdigest()
 
 
-def write_manifest(spark: SparkSession, root: str, name: str, payload: dict) -> None:
-    """Replace the small manifest file ``{root}/{name}``."""
-    replace_file(spark, f"{root.rstrip('/')}/{name}", json.dumps(payload))
+def write_manifest(spark: SparkSession, root: str, name: str, payload: dict | None) -> None:
+    """Make ``payload`` the current manifest ``name``."""
+    append_record(spark, f"{root.rstrip('/')}/{name}", payload)
 
 
 def read_manifest(spark: SparkSession, root: str, name: str) -> dict | None:
-    """The manifest; None if there is none or it can't be read, so that nothing is served by it."""
+    """The current manifest; None if there is none or it can't be read, so that nothing is served by it."""
     try:
-        return json.loads(read_file(spark, f"{root.rstrip('/')}/{name}") or "null")
+        return latest_record(spark, f"{root.rstrip('/')}/{name}")[1]
     except ValueError:
         return None
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobmart.plans.quality import union_all
 from jobmart.schemas import SOURCE_NAMES, SOURCES
 from jobmart.sources import loads
-from jobmart.sources.tables import stream_progress_path
+from jobmart.sources.tables import read_table, stream_progress_path, write_table
 
 
 def stream_load_accounting(
@@ -48,10 +48,9 @@ def stream_load_accounting(
             "rows_rejected",
         )
     )
-    result_path = f"{root}/load_report"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        write_table(batch, root, "results", "load_report")
 
     query = (
         counts.writeStream.outputMode("complete")
@@ -61,4 +60,4 @@ def stream_load_accounting(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(result_path)
+    return read_table(spark, root, "results", "load_report")

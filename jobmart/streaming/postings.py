@@ -9,9 +9,10 @@ from pyspark.sql import types as T
 from jobmart.operators import share_of_total
 from jobmart.plans import gold as G
 from jobmart.plans import silver as S
-from jobmart.plans.merge import BUCKET, POSTINGS, StoreSpec, VersionStore
+from jobmart.plans.merge import POSTINGS, StoreSpec, VersionStore
 from jobmart.schemas import JOB_INDUSTRIES, JOB_POSTINGS, SOURCES
-from jobmart.sources.tables import stream_progress_path
+from jobmart.sources.stores import BUCKET, Snapshot, bucket_of, buckets_of
+from jobmart.sources.tables import feed_name, read_table, stream_progress_path, write_table
 
 INDUSTRY_PAIRS = StoreSpec(
     source="job_industries",
@@ -51,10 +52,9 @@ def stream_into_store(
     """
     store = VersionStore(spark, f"{root}/{spec.source}", spec)
     stream = _stream(spark, path, SOURCES[spec.source].text_schema(), files_per_trigger)
-    _run(
-        stream.writeStream.foreachBatch(lambda df, bid: store.merge_raw(df, bid)),
-        stream_progress_path(spark, root),
-    )
+    progress = stream_progress_path(spark, root)
+    feed = feed_name(spark, progress)
+    _run(stream.writeStream.foreachBatch(lambda df, bid: store.merge_raw(df, bid, feed)), progress)
     return store
 
 
@@ -104,53 +104,38 @@ def stream_postings_by_industry(
         F.lit(None).cast(posting_type).alias("posting"),
         F.struct(*JOB_INDUSTRIES.names).alias("pair"),
     )
-    counts_path, result_path = f"{root}/industry_counts", f"{root}/shares"
+    progress, buckets = stream_progress_path(spark, root), postings_store.buckets
+    feed = feed_name(spark, progress)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         posting_rows = batch.filter("kind = 'posting'").select("posting.*")
         pair_rows = batch.filter("kind = 'pair'").select("pair.*")
-        postings_store.merge_raw(posting_rows, batch_id)
-        pairs_store.merge_raw(pair_rows, batch_id)
-        by_job = postings_store.bucket_of("trim(job_id)").alias(BUCKET)
-        touched = posting_rows.select(by_job).unionByName(pair_rows.select(by_job)).distinct()
-        recount_buckets(postings_store, pairs_store, touched, counts_path)
+        postings_store.merge_raw(posting_rows, batch_id, feed)
+        pairs_store.merge_raw(pair_rows, batch_id, feed)
+        jobs = posting_rows.select("job_id").unionByName(pair_rows.select("job_id"))
+        touched = buckets_of(jobs, "trim(job_id)", buckets)
         batch.unpersist()
-        shares_from_counts(spark.read.parquet(counts_path)).write.mode("overwrite").parquet(result_path)
-
-    _run(postings.unionByName(pairs).writeStream.foreachBatch(apply), stream_progress_path(spark, root))
-    return spark.read.parquet(result_path).orderBy(F.desc("nb_offres"), F.asc("industry_id"))
+        while not (counts := Snapshot(spark, f"{root}/industry_counts", buckets)).includes(feed, batch_id):
+            counts.replace("counts", pair_counts(postings_store, pairs_store, touched), BUCKET, touched)
+            if counts.commit(feed, batch_id):
+                write_table(shares_from_counts(counts.read("counts")), root, "results", "shares")
 
+    _run(postings.unionByName(pairs).writeStream.foreachBatch(apply), progress)
+    return read_table(spark, root, "results", "shares").orderBy(F.desc("nb_offres"), F.asc("industry_id"))
 
-def recount_buckets(
-    postings_store: VersionStore, pairs_store: VersionStore, touched: DataFrame, counts_path: str
-) -> None:
-    """Replace the pair counts of the ``touched`` job buckets, recounted from the stores.
 
-    Each touched bucket also gets a zero row without an industry, so a
-    bucket whose pairs all stopped counting still replaces its old counts.
-    """
+def pair_counts(postings_store: VersionStore, pairs_store: VersionStore, touched: list[int]) -> DataFrame:
+    """Pairs of clean postings for each industry in each of the ``touched`` job buckets."""
     clean_pairs = G.gold_job_industries(pairs_store.table(touched), postings_store.table(touched))
-    counts = clean_pairs.groupBy(
-        postings_store.bucket_of("job_id").alias(BUCKET), "industry_id"
-    ).agg(F.count(F.lit(1)).cast("bigint").alias("nb_offres"))
-    placeholders = touched.select(
-        BUCKET, F.lit(None).cast("string").alias("industry_id"), F.lit(0).cast("bigint").alias("nb_offres")
-    )
-    (
-        counts.unionByName(placeholders)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy(BUCKET)
-        .parquet(counts_path)
-    )
+    by_bucket = clean_pairs.groupBy(bucket_of("job_id", postings_store.buckets), "industry_id")
+    return by_bucket.agg(F.count(F.lit(1)).cast("bigint").alias("nb_offres"))
 
 
 def shares_from_counts(counts: DataFrame) -> DataFrame:
     """Industry shares from per-bucket pair counts."""
     per_industry = (
-        counts.filter(F.col("industry_id").isNotNull())
-        .groupBy("industry_id")
+        counts.groupBy("industry_id")
         .agg(F.sum("nb_offres").cast("bigint").alias("nb_offres"))
     )
     return share_of_total(per_industry, "nb_offres").orderBy(F.desc("nb_offres"), F.asc("industry_id"))

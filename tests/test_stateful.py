@@ -22,6 +22,7 @@ from jobmart.plans import refresh as R
 from jobmart.plans.layers import StoredLayers
 from jobmart.schemas import JOB_INDUSTRIES, JOB_POSTINGS, SOURCE_NAMES
 from jobmart.sources.raw import read_source
+from jobmart.sources.stores import BUCKETS_CONF, Snapshot
 from jobmart.sources.tables import read_table
 from jobmart.streaming.accounting import stream_load_accounting
 from jobmart.streaming.postings import (
@@ -106,18 +107,55 @@ def test_each_upsert_equals_the_table_of_rows_so_far(spark, scratch):
     assert_same_rows(collect(store.table()), collect(expected), "replays")
 
 
+@pytest.mark.parametrize("kind", ["replace", "append", "commit"])
+def test_a_stopped_upsert_loses_nothing(spark, scratch, monkeypatch, kind):
+    """A stop before or after a write leaves the store as it was; the batch then merges as if nothing had happened."""
+    store = M.VersionStore(spark, fresh(scratch, "stopped"), M.POSTINGS, buckets=4)
+    first, second = M.row_order_batches(read_source(spark, data_dir("odd"), "job_postings"), 2)
+    store.merge_raw(first, 0)
+    before = collect(store.table())
+    original = getattr(Snapshot, kind)
+    for late in (False, True):
+
+        def stopping(self, *args, late=late, **more):
+            if late and kind != "commit":
+                original(self, *args, **more)
+            raise InterruptedError("stopped for the test")
+
+        monkeypatch.setattr(Snapshot, kind, stopping)
+        with pytest.raises(InterruptedError):
+            store.merge_raw(second, 1)
+        monkeypatch.setattr(Snapshot, kind, original)
+        assert_same_rows(collect(store.table()), before, "unchanged")
+    store.merge_raw(second, 1)
+    expected = collect(jobs.silver_job_postings(spark, data_dir("odd")))
+    assert_same_rows(collect(store.table()), expected, "merged")
+    rejected = collect(jobs.quarantine_rejected_rows(spark, data_dir("odd")).where("table_name = 'job_postings'"))
+    assert_same_rows([r[:4] for r in collect(store.rejected())], rejected, "rejected")
+
+
+def test_a_new_progress_folder_loses_nothing(spark, scratch, arriving, monkeypatch):
+    """Batches are numbered from zero again, and files that came before arrive once more."""
+    landing, root = fresh(scratch, "landing"), fresh(scratch, "stream")
+    for folder, parts in (("first", [0]), ("second", [1, 2])):
+        monkeypatch.setattr("jobmart.streaming.postings.stream_progress_path", lambda *a, folder=folder: fresh(scratch, folder))
+        _landing_with(spark, arriving, "job_postings", parts, landing)
+        store = stream_clean_postings(spark, f"{landing}/job_postings", root, files_per_trigger=1)
+    assert_same_rows(collect(store.table()), collect(jobs.silver_job_postings(spark, data_dir(SMALL))), "stream")
+
+
 def test_a_store_keeps_the_bucket_count_it_was_written_with(spark, scratch):
     root = fresh(scratch, "buckets")
     raw = read_source(spark, data_dir(SMALL), "job_postings")
     M.VersionStore(spark, root, M.POSTINGS, buckets=4).merge_raw(raw, 0)
-    spark.conf.set(M.BUCKETS_CONF, "16")
+    spark.conf.set(BUCKETS_CONF, "16")
     try:
         assert M.VersionStore(spark, root, M.POSTINGS).buckets == 4
         assert M.VersionStore(spark, fresh(scratch, "buckets"), M.POSTINGS).buckets == 16
     finally:
-        spark.conf.unset(M.BUCKETS_CONF)
-    states = os.listdir(f"{root}/state")
-    assert sorted(d for d in states if d.startswith("_bucket=")) == [f"_bucket={i}" for i in range(4)]
+        spark.conf.unset(BUCKETS_CONF)
+    (written,) = os.listdir(f"{root}/chosen")
+    assert sorted(d for d in os.listdir(f"{root}/chosen/{written}") if d.startswith("_bucket=")) == [f"_bucket={i}" for i in range(4)]
 
 
 @pytest.mark.parametrize(

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from jobmart import jobs
-from jobmart.functions import id_format, repair_id, sql_convert
+from jobmart.functions import id_format, mean_half_up, repair_id, sql_convert, sum_money
 from jobmart.plans import merge as M
 from jobmart.plans import refresh as R
 from jobmart.plans.layers import StoredLayers
 from jobmart.sources import raw
-from jobmart.sources.tables import ROOT_CONF, read_table, replace_file, write_table
+from jobmart.sources.tables import ROOT_CONF, read_manifest, read_table, rewrite_table, write_manifest, write_table
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -53,14 +54,63 @@ def test_a_damaged_table_is_noticed_and_repaired(spark, root):
     assert isinstance(jobs.layers(spark, folder), StoredLayers)
 
 
+def test_writers_and_readers_at_once(spark, scratch):
+    """Every reader gets one whole version, and what it got first stays readable to the end."""
+    folder = os.path.join(scratch, "contended")
+    write_table(spark.range(50).selectExpr("id", "0 AS writer"), folder, "silver", "shared")
+    first = read_table(spark, folder, "silver", "shared")
+
+    def work(i: int) -> None:
+        for n in range(3):
+            if i % 2:
+                path = write_table(spark.range(50 + i).selectExpr("id", f"{i} AS writer"), folder, "silver", "shared")
+                assert spark.read.parquet(path).where(f"writer = {i}").count() == 50 + i
+            else:
+                (found,) = read_table(spark, folder, "silver", "shared").groupBy("writer").count().collect()
+                assert found["count"] == 50 + found["writer"]
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(work, range(16)))
+    assert first.count() == 50
+    assert len(os.listdir(f"{folder}/silver/shared/_versions")) == 1 + 8 * 3
+
+
+def test_changes_of_a_table_at_once_all_count(spark, scratch):
+    folder = os.path.join(scratch, "changed")
+
+    def add(i: int) -> None:
+        row = spark.createDataFrame([(i,)], "i int")
+        rewrite_table(spark, folder, "checks", "list", lambda old: row if old is None else old.unionByName(row).coalesce(1))
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(add, range(6)))
+    assert sorted(r.i for r in read_table(spark, folder, "checks", "list").collect()) == list(range(6))
+
+
+def test_results_of_jobs_stay_readable(spark, root):
+    folder = data_dir(SMALL)
+    clean = jobs.silver_job_postings(spark, folder)
+    for job in (jobs.gold_job_skills, jobs.gold_job_industries, jobs.gold_benefits):
+        job(spark, folder)
+    assert clean.count() > 0
+
+
+def test_means_of_enormous_salaries(spark):
+    """Made-up salaries, one of them of 34 digits, give a mean instead of an error."""
+    pay = spark.createDataFrame([("a", 10.0), ("a", 20.005), ("b", 1e33), ("b", 1.0), ("c", None)], "k string, pay double")
+    found = pay.groupBy("k").agg(sum_money("pay").alias("total"), F.count("pay").alias("n"))
+    means = {r.k: r.m for r in found.select("k", mean_half_up("total", "n").alias("m")).collect()}
+    assert means == {"a": 15.0, "b": 5e32, "c": None}
+
+
 def test_an_empty_manifest_serves_nothing(spark, root):
     folder = data_dir(SMALL)
     expected = rows(jobs.top_skills(spark, folder))
-    manifest = open(os.path.join(root, R.MAIN_MANIFEST)).read()
-    replace_file(spark, f"{root}/{R.MAIN_MANIFEST}", "")
+    manifest = read_manifest(spark, root, R.MAIN_MANIFEST)
+    write_manifest(spark, root, R.MAIN_MANIFEST, None)
     assert not isinstance(jobs.layers(spark, folder), StoredLayers)
     assert rows(jobs.top_skills(spark, folder)) == expected
-    replace_file(spark, f"{root}/{R.MAIN_MANIFEST}", manifest)
+    write_manifest(spark, root, R.MAIN_MANIFEST, manifest)
 
 
 def test_batches_do_not_depend_on_how_files_are_packed(spark, scratch):
