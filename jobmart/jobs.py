@@ -17,12 +17,13 @@ from jobmart.plans import analyses as A
 from jobmart.plans import approx as X
 from jobmart.plans import dashboard as D
 from jobmart.plans import incremental as I
+from jobmart.plans import market
 from jobmart.plans import merge as M
 from jobmart.plans import quality as Q
 from jobmart.plans import refresh as R
 from jobmart.plans import silver as S
 from jobmart.plans.layers import RebuiltLayers, SourceLayers, StoredLayers
-from jobmart.schemas import SOURCE_NAMES
+from jobmart.schemas import LOOKUPS, SOURCE_NAMES
 from jobmart.sources import loads
 from jobmart.sources import raw as raw_sources
 from jobmart.sources.stores import Snapshot
@@ -223,9 +224,45 @@ gold_benefits_named = _gold_named("benefits")
 gold_job_postings_full_named = _gold_named("job_postings_full")
 
 
+def _lookup(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A lookup table, loaded like the CSV sources."""
+    source = LOOKUPS[name]
+    raw = raw_sources.read_text_table(spark, raw_sources.source_path(source_dir, name), source)
+    return loads.loaded_rows(loads.parse(raw, source), source)
+
+
+def _salaries_usd(spark: SparkSession, source_dir: str) -> DataFrame:
+    return market.salaries_usd(layers(spark, source_dir).gold("job_postings"), _lookup(spark, source_dir, "exchange_rates"))
+
+
+def gold_salaries_usd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Salaries of published postings in US dollars, written as gold table salaries_usd."""
+    return _publish(spark, source_dir, lambda root: write_table(_salaries_usd(spark, source_dir), root, "gold", "salaries_usd"))
+
+
 # Analyses.
 
 
+def industry_market_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One readable line for each posting industry: its name, jobs, remote jobs, commonest skill and median pay."""
+    L = layers(spark, source_dir)
+    lookups = (_lookup(spark, source_dir, n) for n in ("industries", "skills"))
+    return market.industry_market_report(
+        L.gold("job_industries"), L.gold("job_postings"), L.gold("job_skills"), _salaries_usd(spark, source_dir), *lookups
+    )
+
+
+def vacancies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Vacancies behind the clean postings: overlapping postings of a company, title and place as one."""
+    return market.vacancies(layers(spark, source_dir).silver("job_postings"))
+
+
+def company_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headcount and followers of published companies, first and latest."""
+    L = layers(spark, source_dir)
+    return market.company_growth(L.bronze("employee_counts"), L.gold("companies"))
+
+
 def top_titles_by_industry(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten most-posted titles in each posting industry."""
     return A.top_titles_by_industry(layers(spark, source_dir).gold("job_industries"))
@@ -486,6 +523,14 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.full_refresh(spark, source_dir, warehouse_root(spark))
 
 
+def full_refresh_from_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rebuild all tables from a landing area of CSV and JSON files and report their row counts.
+
+    A source is ``{landing_dir}/{name}.csv`` or ``.json``, one file or a folder of files.
+    """
+    return R.full_refresh(spark, landing_dir, warehouse_root(spark), fmt="files")
+
+
 def postings_refresh_named(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the postings-only tables and report their row counts."""
     return R.postings_refresh_named(spark, source_dir, warehouse_root(spark))

@@ -18,6 +18,7 @@ from jobmart.functions import (
     id_format,
     mean_double,
     mean_half_up,
+    sum_money,
     non_blank,
     percent_half_up,
     repair_id,

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobmart.functions import half_up_ratio
 from jobmart.operators.temporal import as_of_join, merge_periods
 from jobmart.plans import silver as S
+from jobmart.plans.analyses import nearest_rank_quartiles, top_skills_by_industry
 
 DOLLAR = "USD"
 SALARIES = {"min_usd": "min_salary", "med_usd": "med_salary", "max_usd": "max_salary"}
@@ -35,6 +36,33 @@ def salaries_usd(gold_postings: DataFrame, rates: DataFrame) -> DataFrame:
     return rated.select("job_id", "title", "pay_period", "currency", "usd_rate", *amounts)
 
 
+def code_names(lookup: DataFrame, code: Column, name: str, names: list[str]) -> DataFrame:
+    """One name for each code, under the column names ``names``: the smallest, as codes can have several."""
+    return lookup.groupBy(code.alias(names[0])).agg(F.min(name).alias(names[1]))
+
+
+def industry_market_report(
+    job_industries: DataFrame, gold_postings: DataFrame, job_skills: DataFrame, pay: DataFrame, industries: DataFrame, skills: DataFrame
+) -> DataFrame:
+    """For each posting industry its name, jobs, remote jobs, commonest skill and median yearly pay in US dollars.
+
+    ``pay`` is the table of ``salaries_usd``. Industries whose code has no name, whose
+    jobs need no skill or state no pay keep their row.
+    """
+    pairs = job_industries.select("industry_id", "job_id")
+    jobs = pairs.join(gold_postings.select("job_id", "remote_allowed"), "job_id").groupBy("industry_id")
+    demand = jobs.agg(F.count("*").alias("nb_offres"), F.count_if("remote_allowed").alias("nb_remote"))
+    yearly = pairs.join(pay.where("pay_period = 'YEARLY'").select("job_id", "max_usd"), "job_id")
+    median = nearest_rank_quartiles(yearly, "industry_id", "max_usd").select("industry_id", F.col("p50").alias("median_max_usd"))
+    top = top_skills_by_industry(job_skills, job_industries, n=1).select("industry_id", F.col("skill_abr").alias("top_skill"))
+    industry_names = code_names(industries, F.col("industry_id"), "industry_name", ["industry_id", "industry_name"])
+    skill_names = code_names(skills, F.upper("skill_abr"), "skill_name", ["top_skill", "top_skill_name"])
+    found = demand.join(median, "industry_id", "left").join(top, "industry_id", "left")
+    return found.join(industry_names, "industry_id", "left").join(skill_names, "top_skill", "left").select(
+        "industry_id", "industry_name", "nb_offres", "nb_remote", "median_max_usd", "top_skill", "top_skill_name"
+    )
+
+
 def vacancies(postings: DataFrame) -> DataFrame:
     """Clean postings of the same company, title and place that are open at a common moment, as one vacancy.
 

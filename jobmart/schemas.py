@@ -152,6 +152,16 @@ SOURCES: dict[str, Source] = {
 }
 SOURCE_NAMES: list[str] = list(SOURCES)
 
+# Tables that give names to codes and rates to currencies. They are loaded like the CSV sources.
+LOOKUPS: dict[str, Source] = {
+    s.name: s
+    for s in (
+        Source("industries", "csv", (("industry_id", "string"), ("industry_name", "string"))),
+        Source("skills", "csv", (("skill_abr", "string"), ("skill_name", "string"))),
+        Source("exchange_rates", "csv", (("currency", "string"), ("usd_rate", "double"), ("time_recorded", "bigint"))),
+    )
+}
+
 # The postings file read as 27 text columns under its own header names.
 JOB_POSTINGS_TEXT = Source(
     "job_postings",

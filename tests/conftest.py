@@ -17,6 +17,9 @@ SOURCE_TABLES = [
     "employee_counts",
     "company_industries",
     "company_specialities",
+    "industries",
+    "skills",
+    "exchange_rates",
 ]
 
 
