@@ -28,7 +28,7 @@ from jobmart.llm.token_ids import BYTE_CHARACTERS, WordCache, kept_in_worker
 
 #: Texts whose tokens a worker holds at a time.
 BATCH_TEXTS = 500
-KEPT_WORDS = 200_000
+KEPT_WORDS = 120_000
 COLUMNS = ["a_ids", "b_ids", "a_sizes", "b_sizes"]
 #: New words that are tokenized as one text.
 JOINED_WORDS = 500
@@ -36,6 +36,12 @@ JOINED_WORDS = 500
 OF_B, LAST = 1 << 31, 1 << 30
 #: A space between two other characters. Neither tokenizer has a token across it.
 WORD_SPACE = re.compile(r"(?<=\S) (?=\S)")
+WIDE_SPACE = re.compile(r" \s|\s |\A | \Z")
+
+
+def split_words(text: str) -> list[str]:
+    """The text cut at each space between two other characters."""
+    return WORD_SPACE.split(text) if WIDE_SPACE.search(text) else text.split(" ")
 
 
 def token_ends(spans: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -123,7 +129,7 @@ class TokenAligner:
 
     def align_texts(self, texts: list[str]) -> list[tuple[bytes, bytes, bytes, bytes]]:
         """The columns ``COLUMNS`` of each text."""
-        split = [WORD_SPACE.split(t) if t else [] for t in texts]
+        split = [split_words(t) if t else [] for t in texts]
         words = set().union(*split)
         stems = {w: w[:-1] for w in words if w[-1:] in self.marks and w[:-1].isalpha()}
         parts = {w: self.words.find(w) for w in (words - stems.keys()).union(stems.values())}

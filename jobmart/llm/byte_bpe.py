@@ -25,6 +25,10 @@ from jobmart.llm.token_ids import WordCache, kept_in_worker
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+#: Pairs of tokens of which a worker remembers whether they fit together.
+KEPT_PAIRS = 500_000
+
+
 class BytePairEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.split = ranks, regex.compile(pattern)
@@ -58,6 +62,8 @@ class BytePairEncoder:
         """Whether merging the two tokens' bytes together gives the two tokens."""
         key = (left, right)
         if key not in self.fitting:
+            if len(self.fitting) >= KEPT_PAIRS:
+                self.fitting.clear()
             self.fitting[key] = self._compatible(left, right)
         return self.fitting[key]
 

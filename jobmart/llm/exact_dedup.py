@@ -130,17 +130,17 @@ def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # Grouping by the text itself compares bytes. Copies within a task are counted before the shuffle.
     by_id = suspects.groupBy("same", "id").agg(F.count("*").alias("n"))
     groups = by_id.groupBy("same").agg(
-        F.max("id").alias("keep_id"), F.sum("n").alias("group_size"), F.max_by("n", F.struct(F.col("id").isNotNull(), "id")).alias("tied")
+        F.max("id").alias("keep_id"), F.sum("n").alias("group_size"), F.max_by("n", F.struct(F.col("id").isNotNull(), "id")).alias("_tied_ids")
     )
-    groups = stored(groups.where("group_size > 1").select(F.sha2("same", 256).alias("text_sha256"), "keep_id", "group_size", "tied"))
+    groups = stored(groups.where("group_size > 1").select(F.sha2("same", 256).alias("text_sha256"), "keep_id", "group_size", "_tied_ids"))
     marked = docs.withColumn("text_sha256", F.sha2(same, 256)).join(small_or_shuffled(groups), "text_sha256", "left")
-    marked = marked.withColumn("kept", F.col("tied").isNull() | F.col(id_column).eqNullSafe(F.col("keep_id")))
+    marked = marked.withColumn("kept", F.col("_tied_ids").isNull() | F.col(id_column).eqNullSafe(F.col("keep_id")))
     marked = marked.withColumns(
-        {"keep_id": F.when(F.col("tied").isNull(), F.col(id_column)).otherwise(F.col("keep_id")), "group_size": F.coalesce("group_size", F.lit(1))}
+        {"keep_id": F.when(F.col("_tied_ids").isNull(), F.col(id_column)).otherwise(F.col("keep_id")), "group_size": F.coalesce("group_size", F.lit(1))}
     )
     columns = [*docs.columns, *new]
-    if groups.where("tied > 1").isEmpty():
+    if groups.where("_tied_ids > 1").isEmpty():
         return marked.select(columns)
-    tied = F.col("kept") & (F.coalesce("tied", F.lit(1)) > 1)
+    tied = F.col("kept") & (F.coalesce("_tied_ids", F.lit(1)) > 1)
     first = F.row_number().over(Window.partitionBy("text_sha256").orderBy("keep_id")) == 1
     return marked.where(~tied).select(columns).unionByName(marked.where(tied).withColumn("kept", first).select(columns))

@@ -43,6 +43,9 @@ BOILERPLATE_NAMES = frozenset(
     " alert sidebar menu nav navbar navigation breadcrumb breadcrumbs footer masthead contentinfo complementary comment comments disqus"
     " replies related recommended share sharing social newsletter subscribe signup popup modal overlay widget toolbar pagination pager login search".split()
 )
+#: First words of classes that tell about the page or its subject, as in has-sidebar or tag-search, and last ones, as in comments-open.
+STATE_FIRST = frozenset("has no with without is not hide show category tag topic type format status".split())
+STATE_LAST = frozenset("open closed enabled disabled".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br input".split()
 )
@@ -61,6 +64,16 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPH_SCOPE = ("button", "table", "td", "th", "object")
 
 
+def _marks_beside(names: str) -> bool:
+    """Whether one of the names in a class, id or role says that the element is beside the article."""
+    for name in names.lower().split():
+        words = re.findall("[a-z]+", name)
+        if words and not BOILERPLATE_NAMES.isdisjoint(words) and words[:2] != ["ad", "hoc"]:
+            if len(words) == 1 or words[0] not in STATE_FIRST and words[-1] not in STATE_LAST:
+                return True
+    return False
+
+
 def _slug(text: str) -> list[str]:
     """The words of a heading, or of an id made from one, without a number at the end."""
     words = re.findall(r"[^\W_]+", text.lower())
@@ -164,7 +177,7 @@ class Page:
         beside = name in BOILERPLATE
         if attributes and not beside and name not in ("html", "body"):
             told = [(m[1].lower(), m[2] or m[3] or m[4] or "") for m in NAMES.finditer(attributes)]
-            told = [(kind, value) for kind, value in told if not BOILERPLATE_NAMES.isdisjoint(re.findall("[a-z]+", value.lower()))]
+            told = [(kind, value) for kind, value in told if _marks_beside(value)]
             hidden = bool(HIDDEN.search(attributes))
             beside = bool(told) or hidden
             if told and not hidden and all(kind == "id" for kind, _ in told):
@@ -215,6 +228,7 @@ class Page:
                 gone[i] = gone[parent] or name in NEVER_TEXT or (self.beside[i] and not (self.titled[i] and name in WRAPPERS))
                 within[i] = within[parent]
                 gone[i] = gone[i] or template[i] and (within[i] < 0 or self._boxed(i))
+                gone[i] = gone[i] or name == "header" and within[i] < 0 and not self.core[i]  # of the site
             if name in ("article", "main") and within[i] < 0 and not gone[i]:
                 within[i] = i
                 articles.append(i)
@@ -258,11 +272,12 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
             out.append(Page(value.as_py() or "").text(frozenset(hashes.tolist())))
         return pa.array(out, pa.string())
 
-    pages = pages.drop("text") if "text" not in (url_column, html_column) else pages
-    columns = pages.columns
+    given = [F.col(f"_given.`{c}`") for c in pages.columns if c != "text"]
     host = F.lower(F.try_parse_url(F.col(url_column), F.lit("HOST")))
-    pages = pages.select("*", host.alias("_host"), F.xxhash64(html_column).alias("_page"))
-    found = stored(pages.where("_host IS NOT NULL").select("_host", "_page", subtrees(html_column).alias("parts")))
+    pages = pages.select(F.struct("*").alias("_given"), host.alias("_host"), F.xxhash64(html_column).alias("_page"), F.col(html_column).alias("_html"))
+    found = pages.where("_host IS NOT NULL").select("_host", "_page", subtrees("_html").alias("parts"))
+    # Copies of a page say nothing about the site, so they count once.
+    found = stored(found.groupBy("_host", "_page").agg(F.any_value("parts").alias("parts")))
     found = found.select("_host", "_page", F.inline("parts"))
     counts = found.groupBy("_host", "hash", "article").agg(F.count("*").alias("n"))
     # Copies of an article count once, so that its own lists stay.
@@ -270,4 +285,4 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     often = stored(counts.where(F.col("n") >= TEMPLATE_PAGES).select("_host", "hash"))
     of_page = found.join(small_or_shuffled(often), ["_host", "hash"]).groupBy("_host", "_page").agg(F.collect_set("hash").alias("_templates"))
     joined = pages.join(small_or_shuffled(stored(of_page), SENT_PAGES), ["_host", "_page"], "left")
-    return joined.withColumn("text", text(html_column, "_templates")).select(*columns, "text")
+    return joined.withColumn("_text", text("_html", "_templates")).select(*given, F.col("_text").alias("text"))

@@ -44,7 +44,11 @@ _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 def letters(word: str) -> str:
     """The word's letters in lower case."""
-    return word.lower() if word.isalpha() else _NO_LETTERS.sub("", word).lower()
+    if not word.isalpha():
+        word = _NO_LETTERS.sub("", word)
+        if not word.isalpha():  # such as fractions and raised numbers
+            word = "".join(filter(str.isalpha, word))
+    return word.lower()
 
 
 def split_words(text: str) -> list[str]:
@@ -218,5 +222,5 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_column: str =
         names = np.array([*model.languages, UNDETERMINED], object)
         return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)], ["lang_pred", "lang_score"])
 
-    docs = docs.drop("lang_pred", "lang_score")
-    return docs.withColumn("_language", identify(F.col(text_column))).select(*docs.columns, "_language.lang_pred", "_language.lang_score")
+    given = [F.col(f"_given.`{c}`") for c in docs.columns if c not in ("lang_pred", "lang_score")]
+    return docs.select(F.struct("*").alias("_given"), identify(F.col(text_column)).alias("_found")).select(*given, "_found.lang_pred", "_found.lang_score")

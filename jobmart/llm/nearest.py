@@ -176,7 +176,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, id_column: str = "vec
     own id aren't its neighbours. Rows without an id, and vectors that are null,
     zero, of another length than most or hold null or non-finite numbers take
     no part. Of equal vectors only the ``k + 1`` smallest ids can be among the
-    nearest, so only those are candidates.
+    nearest, so only those are candidates. Repeated rows count once.
     """
     vector = F.col(vector_column).cast("array<double>")
     usable = F.size(vector) > 0
@@ -185,8 +185,10 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, id_column: str = "vec
     rows = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"), F.expr(is_query).alias("asks"))
     length = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     rows = rows.where(F.size("vector") == (length.n if length else 0))
-    repeat = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    candidates = stored(rows.select("id", "vector").withColumn("_repeat", repeat).where(F.col("_repeat") <= k + 1).drop("_repeat"))
+    smallest = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    candidates = rows.select("id", "vector").withColumn("_rank", smallest).where(F.col("_rank") <= k + 1)
+    repeat = F.row_number().over(Window.partitionBy("vector", "id").orderBy("_rank"))
+    candidates = stored(candidates.withColumn("_repeat", repeat).where("_repeat = 1").select("id", "vector"))
     total = candidates.count()
     sample = candidates.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).select("vector").toArrow()
     sample = _unit(_matrix(sample["vector"])) if len(sample) else np.zeros((0, 1), np.float32)

@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from jobmart.llm import (
     alignment,
@@ -36,6 +35,8 @@ from jobmart.llm import (
 from jobmart.llm.storage import new_folder, stored
 
 SEQUENCE_TOKENS = 1024
+#: Texts whose ids a worker holds at a time.
+BATCH_TEXTS = 500
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -94,22 +95,22 @@ def archive_contents(spark: SparkSession, source_dir: str) -> DataFrame:
     return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-@F.arrow_udf(StringType())
-def _ids_sha256(ids: pa.Array) -> pa.Array:
-    """SHA-256 of the decimal ids joined by commas."""
-    return pa.array([sha256(",".join(map(str, np.frombuffer(i.as_py(), "<u4").tolist())).encode()).hexdigest() for i in ids])
-
-
 def byte_bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Checksums of each document's byte-level BPE ids and of the text decoded from them."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    ids = _table(spark, source_dir, "documents").select("doc_id", byte_bpe.encode_text(F.col("text"), ranks).alias("ids"))
-    return ids.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        _ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
-    )
+
+    def digests(batches):
+        coder = byte_bpe.byte_pair_encoder(ranks)
+        written = [str(i) for i in range(max(coder.tokens) + 1)]
+        for batch in (b.slice(i, BATCH_TEXTS) for b in batches for i in range(0, b.num_rows, BATCH_TEXTS)):
+            texts = [coder.encode(text.as_py() or "") for text in batch.column(1)]
+            ids = [",".join(map(written.__getitem__, np.frombuffer(t, "<u4").tolist())) for t in texts]
+            hashes = [[sha256(x).hexdigest() for x in part] for part in (map(str.encode, ids), map(coder.decode, texts))]
+            counts = pa.array([len(t) // 4 for t in texts], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), counts, *map(pa.array, hashes)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    docs = _table(spark, source_dir, "documents").select(F.col("doc_id").cast("long"), "text")
+    return docs.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ CHECKPOINT_IDS = 256
 BLOCK_IDS = 1_000_000
 #: Texts whose ids a worker holds at a time, but for a block's.
 BATCH_TEXTS = 500
+COUNTS = pa.list_(pa.struct([("token", pa.int64()), ("count", pa.int64())]))
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST_CODE) -> np.ndarray:
@@ -100,31 +101,28 @@ def from_planes(planes: bytes) -> bytes:
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``document, planes``: the tokens of each text and ``end_id``, as ``to_planes`` arranges them."""
+    """``document, planes``: the tokens of each text and ``end_id``, as ``to_planes`` arranges them.
+
+    Each task adds a row without ``planes`` that has its ``counts`` of all tokens.
+    """
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches):
-        encoder = text_encoder(tokenizer)
+        encoder, total = text_encoder(tokenizer), np.zeros(0, np.int64)
         for batch in (b.slice(i, BATCH_TEXTS) for b in batches for i in range(0, b.num_rows, BATCH_TEXTS)):
-            planes = pa.array([to_planes(encoder.encode(text.as_py() or "") + end) for text in batch.column(1)], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), planes], ["document", "planes"])
-
-    return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(encode, "document long, planes binary")
-
-
-def count_tokens(encoded: DataFrame) -> DataFrame:
-    """``token, count`` over the result of ``encode_texts``."""
-
-    def count(batches):
-        total = np.zeros(0, np.int64)
-        for planes in (b.column(0).slice(i, BATCH_TEXTS) for b in batches for i in range(0, b.num_rows, BATCH_TEXTS)):
-            found = np.bincount(np.frombuffer(b"".join(map(from_planes, planes.to_pylist())), "<u4"), minlength=len(total))
+            texts = [encoder.encode(text.as_py() or "") + end for text in batch.column(1)]
+            found = np.bincount(np.frombuffer(b"".join(texts), "<u4"), minlength=len(total))
             found[: len(total)] += total
             total = found
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(to_planes, texts), pa.binary()), pa.nulls(len(texts), COUNTS)], names)
         tokens = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(total[tokens])], ["token", "count"])
+        counts = pa.StructArray.from_arrays([pa.array(tokens), pa.array(total[tokens])], ["token", "count"])
+        counts = pa.ListArray.from_arrays(pa.array([0, len(tokens)], pa.int32()), counts)
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), counts], names)
 
-    return encoded.select("planes").mapInArrow(count, "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
+    names = ["document", "planes", "counts"]
+    schema = "document long, planes binary, counts array<struct<token:long,count:long>>"
+    return docs.select(F.col(id_column).cast("long"), text_column).mapInArrow(encode, schema)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
@@ -135,7 +133,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     """
     spark = docs.sparkSession
     encoded = stored(encode_texts(docs, tokenizer, end_id, id_column, text_column))
-    counts = count_tokens(encoded).orderBy("token").toPandas()  # as many rows as the vocabulary at most
+    counts = encoded.where("planes IS NULL").select(F.inline("counts")).groupBy("token").agg(F.sum("count").alias("count"))
+    counts = counts.orderBy("token").toPandas()  # as many rows as the vocabulary at most
     tokens, lengths = counts["token"].to_numpy(np.int64), code_lengths(counts["count"].to_numpy(np.int64))
     codes = spark.createDataFrame(pa.table({"token": tokens, "bits": lengths.astype(np.int32)}))
     codes.coalesce(1).write.parquet(f"{path}/codes")
@@ -166,7 +165,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
 
     schema = pa.schema([("shard", pa.int32()), ("start", pa.int64()), ("ids", pa.int64()), ("documents", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("checkpoints", pa.binary()), ("bits", pa.binary())])
     order = ["document", F.xxhash64("planes")]
-    ranged = encoded.repartitionByRange(*order).sortWithinPartitions(*order, "planes")
+    ranged = encoded.where("planes IS NOT NULL").select("document", "planes").repartitionByRange(*order).sortWithinPartitions(*order, "planes")
     blocks = ranged.mapInArrow(
         encode_blocks, "shard int, start long, ids long, documents array<long>, sizes array<long>, checkpoints binary, bits binary"
     )

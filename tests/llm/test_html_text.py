@@ -29,6 +29,27 @@ def test_ids_that_repeat_a_heading():
     assert Page(page).text() == "Paper\n\nRelated work\n\nOthers\n\nLogin\n\nHow\n\nSearch\n\nTrees"
 
 
+def test_classes_that_tell_about_the_page():
+    for name in ("post has-sidebar", "no-sidebar", "post comments-open", "category-social", "tag-search", "entry-content no-sidebar"):
+        assert Page(f'<article class="{name}"><h1>Title</h1><p>Text</p></article>').text() == "Title\n\nText", name
+    page = '<article><h1>Title</h1><section class="ad-hoc-analysis"><p>Text</p></section><div class="ad-box">Buy</div><div class="post-comments">Nice</div></article>'
+    assert Page(page).text() == "Title\n\nText"
+
+
+def test_headers_of_the_site_go():
+    assert Page("<header><div>Site name</div><p>Tagline</p></header><div><p>Text</p></div>").text() == "Text"
+    assert Page("<header><h1>Title</h1></header><p>Text</p>").text() == "Title\n\nText"
+    assert Page("<article><header><h2>Title</h2></header><p>Text</p></article>").text() == "Title\n\nText"
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<body><h1>Title</h1><div><p>The same text on every copy</p></div>"
+    rows = [(i, f"https://copies.example/{i}", page, "given") for i in range(12)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, _host string"))
+    assert found.columns == ["page_id", "url", "html", "_host", "text"]
+    assert {r.text for r in found.collect()} == {"Title\n\nThe same text on every copy"}
+
+
 def test_title_outside_of_articles():
     cards = "".join(f"<article><h2>Card {i}</h2>Read on</article>" for i in range(9))
     assert Page(f"<div><h1>Title</h1><div>The main text of this page</div></div><div>{cards}</div>").text() == "Title\n\nThe main text of this page"
