@@ -6,6 +6,8 @@ They are plain ``DataFrame -> DataFrame`` functions that compose with
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,14 +94,30 @@ def left_join_spreading_nulls(
     return joined.drop(spread)
 
 
-def widen(base: DataFrame, children: list[DataFrame], key: str) -> DataFrame:
+#: Most combinations of one key that a wide table makes in one task.
+TASK_COMBINATIONS = 1_000_000
+
+
+def widen(base: DataFrame, children: list[DataFrame], key: str, most: int = TASK_COMBINATIONS) -> DataFrame:
     """Left-join several child tables on one key: one row per combination.
 
     A key with a, b and c child rows yields max(1,a)*max(1,b)*max(1,c) rows.
     All joins use the same key, so each input is shuffled once and the joins
-    run back to back on the same partitioning.
+    run back to back on the same partitioning. Keys of more than ``most``
+    combinations are joined apart: before each join their rows so far are dealt
+    to several parts, and every part meets the child's rows.
     """
-    out = base
+    rows = reduce(DataFrame.unionByName, [c.groupBy(key).agg(F.count("*").alias("_rows")) for c in children])
+    large = rows.groupBy(key).agg(F.ceil(F.product("_rows") / most).cast("int").alias("_parts")).where("_parts > 1")
+    if large.isEmpty():
+        return _left_joins(base, children, key)
+    spread = base.join(large, key)
     for child in children:
-        out = out.join(child, key, "left")
-    return out
+        copies = child.join(large, key).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
+        part = F.pmod(F.xxhash64(*spread.columns), "_parts").cast("int")
+        spread = spread.withColumn("_part", part).join(copies, [key, "_part"], "left").drop("_part")
+    return _left_joins(base.join(large, key, "left_anti"), children, key).unionByName(spread.drop("_parts"))
+
+
+def _left_joins(base: DataFrame, children: list[DataFrame], key: str) -> DataFrame:
+    return reduce(lambda joined, child: joined.join(child, key, "left"), children, base)

@@ -107,8 +107,9 @@ def gold_companies_full(
 ) -> DataFrame:
     """Wide company table: one row per company x snapshot x industry x speciality.
 
-    Each child is projected to the key and its own columns before the joins,
-    so only those columns are shuffled. Never sum or average over this table:
+    The children may be silver tables: the joins start from the published
+    companies, so others drop out. Each child is projected to the key and its
+    own columns first, so only those columns are shuffled. Never sum or average over this table:
     a company appears once per combination.
     """
     base = gold_comps.select(

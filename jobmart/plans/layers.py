@@ -169,12 +169,11 @@ def build_gold(layers: SourceLayers, name: str) -> DataFrame:
         return G.gold_company_specialities(s("company_specialities"), g("companies"))
     if name == "companies_full":
         return G.gold_companies_full(
-            g("companies"), g("employee_counts"), g("company_industries"), g("company_specialities")
+            g("companies"), s("employee_counts"), s("company_industries"), s("company_specialities")
         )
     if name == "job_postings_full":
-        return G.gold_job_postings_full(
-            g("job_postings"), g("job_industries"), g("job_skills"), g("benefits")
-        )
+        benefits = s("benefits").withColumnRenamed("type", "benefit_type")
+        return G.gold_job_postings_full(g("job_postings"), s("job_industries"), s("job_skills"), benefits)
     raise KeyError(name)
 
 

@@ -67,3 +67,14 @@ def test_nearest_rank_quartiles_match_brute_force(spark):
     for buckets in (2, 4, 128):
         got = {tuple(r) for r in nearest_rank_quartiles(df, "g", "v", buckets=buckets).collect()}
         assert got == want, buckets
+
+
+def test_widen_spreads_keys_of_many_combinations(spark):
+    from jobmart.operators import widen
+
+    base = spark.createDataFrame([("hot", 1), ("cold", 2), ("none", 3), (None, 4)], "k string, b int")
+    sizes = {"hot": (40, 30, 1), "cold": (1, 2, 0)}
+    rows = [[(k, i) for k, n in sizes.items() for i in range(n[c])] for c in range(3)]
+    children = [spark.createDataFrame(r, f"k string, c{c} int") for c, r in enumerate(rows)]
+    plain, spread = (sorted(map(str, widen(base, children, "k", most).collect())) for most in (10**6, 100))
+    assert plain == spread and len(plain) == 1200 + 2 + 2
