@@ -162,17 +162,17 @@ def group_fingerprints(docs: DataFrame, id_column: str = "doc_id", max_bits: int
     linked = prints.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left").where("rows > 1 OR root IS NOT NULL")
     linked = stored(linked.withColumn("root", F.coalesce("root", "simhash")))
     order = F.struct(F.col("least_id").isNull(), "least_id", "simhash", "leading")
-    first = linked.groupBy("root").agg(F.min(order).alias("first"))
-    groups = stored(linked.join(first, "root").select("simhash", F.struct("first.least_id", "first.simhash", "first.leading").alias("first")))
-    own, single = F.col(id_column), F.col("first").isNull()
-    leads = own.eqNullSafe(F.col("first.least_id")) & (F.col("simhash") == F.col("first.simhash"))
+    first = linked.groupBy("root").agg(F.min(order).alias("_first"))
+    groups = stored(linked.join(first, "root").select("simhash", F.struct("_first.least_id", "_first.simhash", "_first.leading").alias("_first")))
+    own, single = F.col(id_column), F.col("_first").isNull()
+    leads = own.eqNullSafe(F.col("_first.least_id")) & (F.col("simhash") == F.col("_first.simhash"))
     marked = docs.join(small_or_shuffled(groups), "simhash", "left").withColumns(
-        {"component_id": F.when(single, own).otherwise(F.col("first.least_id")), "first_of_component": single | leads}
+        {"component_id": F.when(single, own).otherwise(F.col("_first.least_id")), "first_of_component": single | leads}
     )
     columns = [*docs.columns, *new]
-    if groups.where("first.leading > 1").isEmpty():
+    if groups.where("_first.leading > 1").isEmpty():
         return marked.select(columns)
-    tied = F.col("first_of_component") & (F.coalesce("first.leading", F.lit(1)) > 1)
+    tied = F.col("first_of_component") & (F.coalesce("_first.leading", F.lit(1)) > 1)
     one = F.row_number().over(Window.partitionBy("simhash").orderBy("component_id")) == 1
     return marked.where(~tied).select(columns).unionByName(marked.where(tied).withColumn("first_of_component", one).select(columns))
 

@@ -24,6 +24,8 @@ CHECKPOINT_IDS = 256
 BLOCK_IDS = 1_000_000
 #: Texts whose ids a worker holds at a time, but for a block's.
 BATCH_TEXTS = 500
+#: Words whose ids a worker keeps, twice this at most. Nothing else here needs memory, and each new word costs time.
+KEPT_WORDS = 500_000
 COUNTS = pa.list_(pa.struct([("token", pa.int64()), ("count", pa.int64())]))
 
 
@@ -108,7 +110,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, end_id: int, id_column: str =
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches):
-        encoder, total = text_encoder(tokenizer), np.zeros(0, np.int64)
+        encoder, total = text_encoder(tokenizer, KEPT_WORDS), np.zeros(0, np.int64)
         for batch in (b.slice(i, BATCH_TEXTS) for b in batches for i in range(0, b.num_rows, BATCH_TEXTS)):
             texts = [encoder.encode(text.as_py() or "") + end for text in batch.column(1)]
             found = np.bincount(np.frombuffer(b"".join(texts), "<u4"), minlength=len(total))

@@ -71,7 +71,7 @@ class TextEncoder:
     encoded whole, because there the tokenizer's split depends on the run.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept_words: int = KEPT_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -82,7 +82,7 @@ class TextEncoder:
         self.lead = " ".translate(BYTE_CHARACTERS) * self.spaces
         self.marks = {mark: self.whole(mark) for mark in (".", ",")}
         self.plain = all(self._letters(w) == self.whole(" " * self.spaces + w) for w in ("a", "tokens", "été"))
-        self.words = WordCache(self._word)
+        self.words = WordCache(self._word, kept_words)
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -112,6 +112,6 @@ class TextEncoder:
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, kept_words: int = KEPT_WORDS) -> TextEncoder:
     """The encoder of this worker process; it and its words last over tasks."""
-    return kept_in_worker("tokenizer", path, lambda: TextEncoder(path))
+    return kept_in_worker("tokenizer", path, lambda: TextEncoder(path, kept_words))
