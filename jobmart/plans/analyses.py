@@ -18,14 +18,15 @@ from jobmart.functions import (
     id_format,
     mean_double,
     mean_half_up,
-    sum_money,
     non_blank,
     percent_half_up,
     repair_id,
     size_label,
+    sum_money,
 )
 from jobmart.operators import share_of_total, top_k, top_n_per_group
 
+
 def _rows() -> Column:
     """Row count as bigint."""
     return F.count(F.lit(1)).cast("bigint")
