@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from jobmart.plans import analyses as A
 from jobmart.plans import approx as X
 from jobmart.plans import dashboard as D
+from jobmart.plans import history
 from jobmart.plans import incremental as I
 from jobmart.plans import market
 from jobmart.plans import merge as M
+from jobmart.plans import named_reports, pay_estimates
 from jobmart.plans import quality as Q
 from jobmart.plans import refresh as R
 from jobmart.plans import silver as S
@@ -263,6 +265,42 @@ def company_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return market.company_growth(L.bronze("employee_counts"), L.gold("companies"))
 
 
+def estimate_missing_salaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated yearly pay in US dollars of postings that state none, and of held-out postings that do."""
+    L = layers(spark, source_dir)
+    return pay_estimates.estimate_missing_salaries(
+        L.gold("job_postings"), _salaries_usd(spark, source_dir), L.silver("job_skills"), L.silver("job_industries")
+    )
+
+
+def posting_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state of each posting with its period, written as silver table posting_history."""
+    build = lambda: history.posting_history(layers(spark, source_dir).bronze("job_postings"))
+    return _publish(spark, source_dir, lambda root: write_table(build(), root, "silver", "posting_history"))
+
+
+def open_postings_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Postings that open, end and stay open, per posting industry and day."""
+    L = layers(spark, source_dir)
+    return history.open_postings_by_day(L.silver("job_postings"), L.silver("job_industries"))
+
+
+def industry_keywords(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten words that set each posting industry's job descriptions apart from all others."""
+    L = layers(spark, source_dir)
+    return A.industry_keywords(L.silver("job_postings"), L.gold("job_industries"))
+
+
+def postings_report_named(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The postings script's five analyses over its own gold tables, in one table."""
+    return named_reports.postings_report(layers(spark, source_dir))
+
+
+def quality_report_named(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failing rows per check of the postings script's silver and gold tables."""
+    return named_reports.quality_report(layers(spark, source_dir))
+
+
 def top_titles_by_industry(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten most-posted titles in each posting industry."""
     return A.top_titles_by_industry(layers(spark, source_dir).gold("job_industries"))

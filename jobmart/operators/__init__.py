@@ -94,6 +94,19 @@ def left_join_spreading_nulls(
     return joined.drop(spread)
 
 
+def left_join_values(rows: DataFrame, table: DataFrame, on: list[str], count: str, parts: int = 1000) -> DataFrame:
+    """``rows LEFT JOIN table USING (on)``, where no value gathers its rows in one task.
+
+    ``table`` has one row for each value, with its number of rows in ``count``. Values that
+    hold more than one of ``parts`` equal shares of all rows, of which there are fewer than
+    ``parts``, are broadcast; the others are joined by a shuffle. Nothing in ``on`` is null.
+    """
+    share = (table.agg(F.sum(count)).first()[0] or 0) / parts
+    hot = F.broadcast(table.where(F.col(count) > share))
+    rest = rows.join(hot.select(on), on, "left_anti").join(table.where(F.col(count) <= share), on, "left")
+    return rows.join(hot, on).unionByName(rest)
+
+
 #: Most combinations of one key that a wide table makes in one task.
 TASK_COMBINATIONS = 1_000_000
 

@@ -59,3 +59,28 @@ def merge_periods(periods: DataFrame, key: list[str], start: str, end: str, coun
     latest = begins.groupBy(*place).agg(F.max("_begun").alias("_begun")).select(*place, F.max("_begun").over(earlier).alias("_carried"))
     merged = begins.join(latest, place).groupBy(*key, F.coalesce("_begun", "_carried").alias("_first"))
     return merged.agg(F.max(end).alias(end), F.sum(count).alias(count)).select(*key, F.col("_first").alias(start), end, count)
+
+
+def merge_states(versions: DataFrame, key: list[str], at: str, values: list[str], until: str, count: str, chunk: int = DAY_MS) -> DataFrame:
+    """Consecutive versions of a key that agree in ``values`` (nulls are equal), merged into one state.
+
+    Returns ``key``, ``at`` (the time of the state's first version), ``until`` (that of the
+    next state, null for the last), ``count`` (its versions) and ``values``. Versions with a
+    null in ``key`` or ``at`` take no part; a key has one version at a time.
+    """
+    place = [*key, "_chunk"]
+    by_chunk = Window.partitionBy(*key).orderBy("_chunk")
+    within = Window.partitionBy(*place).orderBy(at)
+    earlier, later = by_chunk.rowsBetween(Window.unboundedPreceding, -1), by_chunk.rowsBetween(1, Window.unboundedFollowing)
+    rows = versions.dropna(subset=[*key, at]).select(*key, at, F.struct(*values).alias("_state"), F.floor(F.col(at) / chunk).alias("_chunk"))
+    ends = rows.groupBy(*place).agg(F.max_by("_state", at).alias("_last")).select(*place, F.lag("_last").over(by_chunk).alias("_before"))
+    previous = F.coalesce(F.lag("_state").over(within), "_before")
+    begins = rows.join(ends, place).withColumn("_begin", F.when(~previous.eqNullSafe(F.col("_state")), F.col(at))).drop("_before")
+    begins = begins.withColumn("_begun", F.max("_begin").over(within.rowsBetween(Window.unboundedPreceding, 0)))
+    # What a chunk has to know of the others: the latest state begun before it, and the first one begun after it.
+    around = begins.groupBy(*place).agg(F.max("_begin").alias("_latest"), F.min("_begin").alias("_first"))
+    around = around.select(*place, F.max("_latest").over(earlier).alias("_carried"), F.min("_first").over(later).alias("_next"))
+    following = F.min("_begin").over(within.rowsBetween(1, Window.unboundedFollowing))
+    states = begins.withColumn("_following", following).join(around, place).groupBy(*key, F.coalesce("_begun", "_carried").alias("_from"))
+    found = states.agg(F.max_by(F.coalesce("_following", "_next"), at).alias(until), F.count("*").alias(count), F.min_by("_state", at).alias("_state"))
+    return found.select(*key, F.col("_from").alias(at), until, count, "_state.*")

@@ -491,3 +491,26 @@ def postings_by_listing_month(postings: DataFrame) -> DataFrame:
         .agg(_rows().alias("nb_offres"), F.count_if(F.col("remote_allowed")).cast("bigint").alias("nb_remote"))
         .orderBy("listing_month")
     )
+
+
+#: A word: letters and their combining marks.
+WORD = r"\p{L}[\p{L}\p{M}]*"
+
+
+def industry_keywords(postings: DataFrame, job_industries: DataFrame, n: int = 10) -> DataFrame:
+    """The words that are commoner in an industry's job descriptions than in all, by the difference of their shares.
+
+    A posting counts once for each word of its description. Ranked by the exact
+    difference, which within an industry orders like ``count * all - count in all * size``.
+    """
+    found = F.array_distinct(F.transform(F.regexp_extract_all("description", F.lit(WORD), F.lit(0)), F.lower))
+    words = postings.where("description IS NOT NULL").select("job_id", F.explode(found).alias("word"))
+    links = job_industries.select("job_id", "industry_id")
+    sizes = _count_by(links, ["industry_id"], "_size")
+    overall = _count_by(words, ["word"], "_total").crossJoin(F.broadcast(postings.agg(_rows().alias("_all"))))
+    counts = _count_by(words.join(links, "job_id"), ["industry_id", "word"], "nb_offres").join(sizes, "industry_id").join(overall, "word")
+    exact = lambda c: F.col(c).cast("decimal(19,0)")
+    lead = counts.withColumn("_lead", exact("nb_offres") * exact("_all") - exact("_total") * exact("_size")).where("_lead > 0")
+    ranked = top_n_per_group(lead, ["industry_id"], [F.desc("_lead"), F.asc("word")], n)
+    shares = percent_half_up("nb_offres", "_size").alias("pourcentage"), percent_half_up("_total", "_all").alias("pourcentage_total")
+    return ranked.select("industry_id", "word", "nb_offres", *shares, "rang")

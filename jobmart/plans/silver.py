@@ -12,6 +12,7 @@ passed to ``selectExpr`` in one call each.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobmart.functions import q, sql_convert, sql_repair_id, sql_str
 from jobmart.operators import keep_first
@@ -121,6 +122,14 @@ def silver_job_postings(bronze: DataFrame, keep_null_counts: bool = False) -> Da
     return postings_from_versions(latest_posting_versions(bronze), keep_null_counts)
 
 
+def posting_versions(bronze: DataFrame) -> DataFrame:
+    """All versions of each job with a time, one for each ``listed_time``, written as clean postings but not validated."""
+    rows = bronze.filter(f"{all_non_blank(REQUIRED['job_postings'])} AND listed_time IS NOT NULL")
+    order = _tie_order(JOB_POSTINGS.columns, ("job_id", "listed_time")) + [asc("job_id")]
+    versions = keep_first(rows, "struct(trim(job_id) AS job_id, listed_time)", order, "_version").withColumn(KEY, F.col("_version.job_id"))
+    return versions.selectExpr(*_normalised(JOB_POSTINGS.columns, "company_id", False))
+
+
 def silver_job_postings_named(text: DataFrame) -> DataFrame:
     """Postings-script cleaning over the 27 text columns of the strict load.
 
