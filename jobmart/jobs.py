@@ -20,12 +20,12 @@ from jobmart.plans import history
 from jobmart.plans import incremental as I
 from jobmart.plans import market
 from jobmart.plans import merge as M
-from jobmart.plans import named_reports, pay_estimates
+from jobmart.plans import named_reports, pay_estimates, profile
 from jobmart.plans import quality as Q
 from jobmart.plans import refresh as R
 from jobmart.plans import silver as S
 from jobmart.plans.layers import RebuiltLayers, SourceLayers, StoredLayers
-from jobmart.schemas import LOOKUPS, SOURCE_NAMES
+from jobmart.schemas import LOOKUPS, SOURCE_NAMES, SOURCES
 from jobmart.sources import loads
 from jobmart.sources import raw as raw_sources
 from jobmart.sources.stores import Snapshot
@@ -233,6 +233,22 @@ def _lookup(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return loads.loaded_rows(loads.parse(raw, source), source)
 
 
+def _source_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The sources and lookup tables as text, exactly as given."""
+    every = {**SOURCES, **LOOKUPS}
+    return {n: raw_sources.read_text_table(spark, raw_sources.source_path(source_dir, n), source) for n, source in every.items()}
+
+
+def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each source column its missing, different and numeric values, and the most frequent one."""
+    return profile.profile_columns(_source_tables(spark, source_dir))
+
+
+def find_join_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which source columns share values, and which would once numbers are written alike."""
+    return profile.find_join_keys(_source_tables(spark, source_dir))
+
+
 def _salaries_usd(spark: SparkSession, source_dir: str) -> DataFrame:
     return market.salaries_usd(layers(spark, source_dir).gold("job_postings"), _lookup(spark, source_dir, "exchange_rates"))
 
