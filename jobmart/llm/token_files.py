@@ -134,8 +134,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     ids follow each other in an order that only their texts decide.
     """
     spark = docs.sparkSession
-    encoded = stored(encode_texts(docs, tokenizer, end_id, id_column, text_column))
-    counts = encoded.where("planes IS NULL").select(F.inline("counts")).groupBy("token").agg(F.sum("count").alias("count"))
+    # With their hash beside them, neither the counts nor the search for ranges has to read the ids.
+    encoded = stored(encode_texts(docs, tokenizer, end_id, id_column, text_column).withColumn("hash", F.xxhash64("planes")))
+    counts = encoded.where("counts IS NOT NULL").select(F.inline("counts")).groupBy("token").agg(F.sum("count").alias("count"))
     counts = counts.orderBy("token").toPandas()  # as many rows as the vocabulary at most
     tokens, lengths = counts["token"].to_numpy(np.int64), code_lengths(counts["count"].to_numpy(np.int64))
     codes = spark.createDataFrame(pa.table({"token": tokens, "bits": lengths.astype(np.int32)}))
@@ -166,8 +167,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
             yield block()
 
     schema = pa.schema([("shard", pa.int32()), ("start", pa.int64()), ("ids", pa.int64()), ("documents", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("checkpoints", pa.binary()), ("bits", pa.binary())])
-    order = ["document", F.xxhash64("planes")]
-    ranged = encoded.where("planes IS NOT NULL").select("document", "planes").repartitionByRange(*order).sortWithinPartitions(*order, "planes")
+    order = ["document", "hash"]
+    ranged = encoded.where("counts IS NULL").select("document", "planes", "hash").repartitionByRange(*order).sortWithinPartitions(*order, "planes")
     blocks = ranged.mapInArrow(
         encode_blocks, "shard int, start long, ids long, documents array<long>, sizes array<long>, checkpoints binary, bits binary"
     )

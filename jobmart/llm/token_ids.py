@@ -16,6 +16,8 @@ import numpy as np
 
 #: Words whose ids a worker keeps, twice this at most.
 KEPT_WORDS = 200_000
+#: Marks after a word, which no token has together with letters before them, and how many sequences of them a worker keeps.
+MARKS, KEPT_MARKS = ".,;:!?*#$%&", 10_000
 #: Byte-level vocabularies write each byte as a character: itself if it is printable, else the next one from 256 on.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARACTERS = dict(zip((b for b in range(256) if b not in PRINTABLE), range(256, 512), strict=False))
@@ -80,7 +82,7 @@ class TextEncoder:
         self.spaces = self.whole("a b") != self.whole("a") + self.whole("b")
         self.folds = self.whole("A") == self.whole("a")
         self.lead = " ".translate(BYTE_CHARACTERS) * self.spaces
-        self.marks = {mark: self.whole(mark) for mark in (".", ",")}
+        self.marks = WordCache(self.whole, KEPT_MARKS)
         self.plain = all(self._letters(w) == self.whole(" " * self.spaces + w) for w in ("a", "tokens", "été"))
         self.words = WordCache(self._word, kept_words)
 
@@ -95,12 +97,14 @@ class TextEncoder:
 
     def _word(self, word: str) -> bytes:
         if word.isalpha():
-            if self.folds and not word.islower() and word.isascii():
-                return self.words[word.lower()]
-            if self.plain and (not self.folds or word.isascii() or word == word.lower() and is_normalized("NFC", word)):
+            if self.folds and not word.islower() and (lower := word.lower()) != word:
+                # Some letters' lower case depends on their place, or is more than a letter.
+                if word.isascii() or "Σ" not in word and lower.isalpha() and is_normalized("NFC", word) and is_normalized("NFC", lower):
+                    return self.words[lower]
+            elif self.plain and (not self.folds or word.isascii() or is_normalized("NFC", word)):
                 return self._letters(word)
-        elif word[-1:] in self.marks and word[:-1].isalpha():  # a split comes before the mark
-            return self.words[word[:-1]] + self.marks[word[-1]]
+        elif (stem := word.rstrip(MARKS)) != word and stem.isalpha():  # a split comes before the marks
+            return self.words[stem] + self.marks[word[len(stem) :]]
         return self.whole(" " + word) if self.spaces else self.whole(word) if word else b""
 
     def encode(self, text: str) -> bytes:

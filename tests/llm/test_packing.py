@@ -16,6 +16,7 @@ from jobmart.llm.token_ids import TextEncoder
 ODD_TEXTS = [
     "", " ", "a", "Word. word, WORD it's we'll", "a  b   c \n d\n\n e \nf", "tab\there\x1cand   there", "naïve ÉCOLE Straße İ Σας 中文字 🙂🙂",
     "<|endoftext|> is text", "x" * 3000, "one two " * 2000, "3.14, 2,000. end.", "été ́",
+    "wow!! what?! É!! ,, a** b$$$ c.%%% 日本!! dogs' ***", "ΑΣ ΑΣΑ Σ İx IİI ǅ ẞ K Å Ω Ǎ J̌ ǰ ﬁ ÉÁ",
 ]
 
 
@@ -29,7 +30,7 @@ def test_encoding_word_by_word_equals_the_tokenizer(name):
     tokenizer.encode_special_tokens = True
     encoder = TextEncoder(tokenizer_file(name))
     rng = random.Random(4)
-    mixed = ["".join(rng.choice("aB é.,'s \n\t ́ß1") for _ in range(60)) for _ in range(300)]
+    mixed = ["".join(rng.choice("aB é.,'s \n\t ́ß1!$ÉΣ") for _ in range(60)) for _ in range(300)]
     for text in ODD_TEXTS + mixed:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
