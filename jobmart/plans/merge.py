@@ -101,7 +101,7 @@ class VersionStore:
             touched = buckets_of(rows, by, self.buckets)
             if snapshot.has("chosen"):
                 rows = rows.unionByName(snapshot.read("chosen", touched))
-            snapshot.replace("chosen", keep_first(rows, self.spec.key, self.spec.order).drop("_key"), by, touched)
+            snapshot.replace("chosen", keep_first(rows, self.spec.key, self.spec.order).drop("_key"), by, touched, shuffle=False)
             if rejected is not None and not rejected.isEmpty():
                 snapshot.append("rejected", rejected.withColumn("batch_id", F.lit(batch_id).cast("long")))
             if snapshot.commit(feed, batch_id):
@@ -130,6 +130,7 @@ def row_order_batches(raw: DataFrame, n: int) -> list[DataFrame]:
     A row's place is its number in its file after all rows of the files before.
     That doesn't depend on how Spark packs files into tasks, so batches read at
     different times, on more or fewer cores, never overlap or leave rows out.
+    Only the files' numbers of rows are sent around; the rows stay where they are read.
     """
     placed = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
     files = placed.groupBy("_file").agg((F.max("_index") + 1).alias("_rows"))
@@ -137,7 +138,7 @@ def row_order_batches(raw: DataFrame, n: int) -> list[DataFrame]:
     total = F.sum("_rows").over(Window.partitionBy())
     starts = files.select("_file", F.coalesce(before, F.lit(0)).alias("_before"), total.alias("_total"))
     batch = F.floor((F.col("_before") + F.col("_index")) * n / F.col("_total"))
-    numbered = placed.join(starts, "_file").withColumn("_batch", batch)
+    numbered = placed.join(F.broadcast(starts), "_file").withColumn("_batch", batch)
     return [numbered.filter(F.col("_batch") == i).select(raw.columns) for i in range(n)]
 
 

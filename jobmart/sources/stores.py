@@ -22,6 +22,8 @@ from jobmart.sources.records import add_record, entries, latest_record
 BUCKET = "_bucket"
 BUCKETS_CONF = "jobmart.upsert.buckets"
 DEFAULT_BUCKETS = 32
+#: Tables are rewritten bucket by bucket and are mostly text, so they are packed more tightly than by default.
+PACKED = {"compression": "zstd"}
 
 
 def bucket_count(spark: SparkSession, root: str, wanted: int | None = None) -> int:
@@ -72,22 +74,25 @@ class Snapshot:
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table that only grows; returns them as written."""
         folder = f"{table}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        rows.write.options(**PACKED).parquet(f"{self.root}/{folder}")
         self._table(table, rows.schema)["places"][folder] = folder
         return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{folder}")
 
-    def replace(self, table: str, rows: DataFrame, key: str, buckets: list[int]) -> None:
+    def replace(self, table: str, rows: DataFrame, key: str, buckets: list[int], shuffle: bool = True) -> None:
         """Replace the given buckets of a table by ``rows``, which have to hold all that these buckets keep.
 
         ``key`` is the SQL expression of the rows' key, or names the column ``_bucket`` if they have their bucket already.
+        Without ``shuffle`` each task writes the rows that it holds, as a file for each of their buckets. That suits wide
+        rows that lie in tasks of even size, as after a shuffle or straight from buckets of the same key.
         """
         places = self._table(table, rows.drop(BUCKET).schema)["places"]
         if not buckets:
             return
         folder = f"{table}/{uuid.uuid4().hex}"
         dealt = rows if key == BUCKET else rows.select("*", bucket_of(key, self.buckets))
-        # Small buckets share a task, and large ones are split over several.
-        dealt.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(f"{self.root}/{folder}")
+        if shuffle:  # small buckets share a task, and large ones are split over several
+            dealt = dealt.hint("rebalance", F.col(BUCKET))
+        dealt.write.options(**PACKED).partitionBy(BUCKET).parquet(f"{self.root}/{folder}")
         for bucket in buckets:
             places.pop(str(bucket), None)
         for name in entries(self.spark, f"{self.root}/{folder}"):

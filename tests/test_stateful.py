@@ -281,3 +281,25 @@ def test_stream_of_snapshots_restarts_to_the_batch_table(spark, scratch, arrivin
     )
     expected = collect(jobs.silver_employee_counts(spark, data_dir(SMALL)))
     assert_same_rows(collect(store.table()), expected, "snapshots")
+
+
+def test_cutting_into_batches_leaves_rows_where_they_are_read(spark, scratch):
+    path = fresh(scratch, "rows")
+    spark.range(100, numPartitions=4).write.parquet(path)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for sources whose size Spark takes for large
+    try:
+        batches = M.row_order_batches(spark.read.parquet(path), 3)
+        assert all("BroadcastHashJoin" in b._jdf.queryExecution().executedPlan().toString() for b in batches)
+        assert sorted(r.id for b in batches for r in b.collect()) == list(range(100))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_merged_rows_are_shuffled_once(spark, scratch, monkeypatch):
+    plans, write = [], type(spark.range(1)).write
+    monkeypatch.setattr(type(spark.range(1)), "write", property(lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write.fget(df)))
+    store = M.VersionStore(spark, fresh(scratch, "once"), M.POSTINGS)
+    for batch in range(2):
+        store.merge(jobs.layers(spark, data_dir(SMALL)).bronze("job_postings"), batch)
+    assert len(plans) == 2 and all("Window" in p and p.count("Exchange ") == 1 for p in plans)
