@@ -93,9 +93,9 @@ def _clean(snapshot: Snapshot, name: str, new: DataFrame) -> list[int]:
         buckets = buckets_of(rows, spec.key, snapshot.buckets)
         if snapshot.has(kept):
             rows = rows.unionByName(snapshot.read(kept, buckets))
-        snapshot.replace(kept, keep_first(rows, spec.key, spec.order).drop("_key"), spec.key, buckets)
+        snapshot.replace(kept, keep_first(rows, spec.key, spec.order).drop("_key"), spec.key, buckets, shuffle=False)
         chosen = snapshot.read(kept, buckets).selectExpr("*", f"{spec.key} AS {S.KEY}")
-        snapshot.replace(silver, spec.publish(chosen), key, buckets)
+        snapshot.replace(silver, spec.publish(chosen), key, buckets, shuffle=False)
         return buckets
     rows = S.SILVER_BUILDERS[name](new)
     buckets = buckets_of(rows, key, snapshot.buckets)

@@ -104,3 +104,12 @@ def test_two_processes_that_deliver_at_once(spark, root, monkeypatch):
     monkeypatch.setattr(stores.Snapshot, "commit", interrupted)
     I.apply_delivery(spark, root, deliveries[1], 2)
     same_tables(Snapshot(spark, root), SourceLayers(spark, data_dir("sf0.001")))
+
+
+def test_postings_are_shuffled_once_on_their_way_to_silver(spark, tmp_path, monkeypatch):
+    shuffled, replace = {}, Snapshot.replace
+    monkeypatch.setattr(Snapshot, "replace", lambda self, table, *a, shuffle=True: shuffled.update({table: shuffle}) or replace(self, table, *a, shuffle=shuffle))
+    snapshot = Snapshot(spark, f"{tmp_path}/store")
+    I._clean(snapshot, "job_postings", SourceLayers(spark, data_dir("sf0.001")).bronze("job_postings"))
+    assert shuffled == {"chosen/job_postings": False, "silver/job_postings": False}
+    assert_same_rows(collect(snapshot.read("silver/job_postings")), collect(SourceLayers(spark, data_dir("sf0.001")).silver("job_postings")), "silver")
